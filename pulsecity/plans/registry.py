@@ -329,3 +329,82 @@ def run_device_registry_reconcile(spark: SparkSession, data_dir: str) -> DataFra
 def run_registry_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_reference_check(load_clean_readings(spark, data_dir),
                                     radar_registry_clean(load(spark, data_dir, "radar_registry")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the products return.
+
+_TRIM = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
+_SQUISH_UPPER = r"regexp_replace(regexp_replace(upper({}), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')"
+
+
+def _t(c: str) -> str:
+    return _TRIM.format(c)
+
+
+def _su(c: str) -> str:
+    return _SQUISH_UPPER.format(c)
+
+
+RADAR_REGISTRY_CLEAN_SQL = f"""
+SELECT upper(regexp_replace(locequiP45, '\\s+', '', 'g')) AS codigo_ponto_coleta,
+       left({_t('codCET')}, 3) AS codigo_contrato,
+       {_t('codCET')} AS codcet,
+       {_su('locequip')} AS local, {_su('bairro')} AS bairro,
+       CASE WHEN regexp_full_match({_t('latitude')}, '[+-]?[0-9]+(\\.[0-9]+)?')
+            THEN CAST({_t('latitude')} AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_full_match({_t('longitude')}, '[+-]?[0-9]+(\\.[0-9]+)?')
+            THEN CAST({_t('longitude')} AS DOUBLE) END AS longitude,
+       {_su('logradouro')} AS logradouro, {_su('sentido')} AS sentido,
+       CASE lower({_t('suspenso')}) WHEN 'true' THEN true WHEN 'false' THEN false END AS suspenso,
+       upper({_t('status')}) AS status,
+       CASE WHEN regexp_full_match({_t('inicioOperacao')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN try_cast({_t('inicioOperacao')} AS DATE) END AS inicio_operacao,
+       CASE WHEN regexp_full_match({_t('fimContrato')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN try_cast({_t('fimContrato')} AS DATE) END AS fim_contrato,
+       {_su('empresa')} AS empresa
+FROM radar_registry
+WHERE try_cast(left({_t('codCET')}, 3) AS INTEGER) >= 48
+"""
+
+DEVICE_ALIAS_MAP_SQL = "SELECT DISTINCT codcet, camera_numero FROM device_aliases"
+
+CAMERAS_CLEAN_SQL = f"""
+WITH t AS (
+  SELECT {_t('CameraCode')} AS codigo,
+         nullif(regexp_replace({_t('CameraName')}, '\\s+', ' ', 'g'), '') AS nome,
+         {_t('CameraZone')} AS zona,
+         CASE WHEN regexp_full_match({_t('Latitude')}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST({_t('Latitude')} AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match({_t('Longitude')}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST({_t('Longitude')} AS DOUBLE) END AS lon,
+         nullif({_t('Streamming')}, '') AS stream_url
+  FROM city_cameras
+)
+SELECT codigo, nome, zona,
+       CASE WHEN abs(lat) > 90 THEN lat / 10000 ELSE lat END AS latitude,
+       CASE WHEN abs(lon) > 180 THEN lon / 10000 ELSE lon END AS longitude,
+       stream_url, stream_url IS NOT NULL AS has_stream
+FROM t
+"""
+
+_HAVERSINE = ("2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+              "cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))")
+
+RADAR_NEAREST_CAMERAS_SQL = f"""
+WITH radars AS ({RADAR_REGISTRY_CLEAN_SQL}),
+pts AS (
+  SELECT codcet, min((latitude, longitude)) AS p FROM radars
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1
+), cams AS (SELECT * FROM ({CAMERAS_CLEAN_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT pts.codcet, cams.codigo, cams.nome,
+         {_HAVERSINE.format(lat1='pts.p[1]', lon1='pts.p[2]', lat2='cams.latitude', lon2='cams.longitude')} AS d
+  FROM pts, cams
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY codcet ORDER BY d, codigo) AS rank
+  FROM pairs WHERE d <= 100000
+)
+SELECT codcet, codigo AS codigo_camera, nome AS nome_camera, CAST(rank AS INT) AS rank, d AS distance_m
+FROM ranked WHERE rank <= 5 AND nome IS NOT NULL
+"""
