@@ -4,11 +4,11 @@ import time
 
 import pytest
 
+from pulsecity.session import build_session
+
 os.environ.setdefault("TZ", "UTC")
 time.tzset()
 
-from pulsecity.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
