@@ -15,6 +15,7 @@ from pulsecity.functions.text import trim_ws
 from pulsecity.functions.timecols import (from_local, hours_between, local_date,
                                           seconds_between, to_local)
 from pulsecity.operators.dedup import latest_per_key
+from pulsecity.operators.incremental import read_or_none, since_watermark
 from pulsecity.operators.joins import broadcast_if_small, date_spine
 from pulsecity.session import LOCAL_TZ, scratch_path
 from pulsecity.sources.tables import load, read_back, write_table
@@ -318,6 +319,81 @@ def previous_next(clean: DataFrame, start: str = INACTIVITY_START, end: str = IN
     return readings.unionByName(silent)
 
 
+# --------------------------------------------------------------------------- both networks
+
+RADAR_NETWORK = "radar"
+LPR_NETWORK = "lpr"
+ALL_READINGS_COLUMNS = ["datahora_captura", "placa", "tipoveiculo", "velocidade", "datahora",
+                        "camera_numero", "id_ponto_coleta", "camera_latitude", "camera_longitude",
+                        "localidade", "district", "sentido", "empresa", "rede"]
+
+
+def radar_network_readings(raw: DataFrame, types: DataFrame, aliases: DataFrame,
+                           quarantine: DataFrame) -> DataFrame:
+    """Radar readings: as :func:`clean_readings`, but re-sends are judged per operator too."""
+    valid = filter_valid_readings(raw.select(*[c for c in CLEAN_COLUMNS if c != "codcet"]))
+    latest = latest_per_key(valid, READING_KEY + ["empresa"], ["datahora_captura"])
+    out = resolve_device_id(normalize_readings(latest, types), aliases)
+    return drop_quarantined(out, quarantine).select(
+        *[c for c in CLEAN_COLUMNS if c not in ("camera_numero", "codcet")],
+        F.col("codcet").alias("device"), F.lit(RADAR_NETWORK).alias("rede"))
+
+
+def lpr_network_readings(raw: DataFrame, blocked=BLOCKED_PLATES, skew_s: int = SKEW_LIMIT_S) -> DataFrame:
+    """Plate-reader readings: only the clock-skew and blocked-plate filters, newest re-send."""
+    delay = seconds_between(F.col("datahora"), F.col("datahora_captura"))
+    valid = raw.filter((delay > -skew_s) & ~F.col("placa").isin(*blocked))
+    latest = latest_per_key(valid.select(*[c for c in CLEAN_COLUMNS if c != "codcet"]),
+                            READING_KEY, ["datahora_captura"])
+    return latest.select(*[c for c in CLEAN_COLUMNS if c not in ("camera_numero", "codcet")],
+                         F.col("camera_numero").alias("device"), F.lit(LPR_NETWORK).alias("rede"))
+
+
+def all_readings(radar: DataFrame, lpr: DataFrame | None, bridge: DataFrame,
+                 site_rows: DataFrame) -> DataFrame:
+    """Both networks in one table with the attributes of each device's collection site.
+
+    ``bridge`` maps device code to site id (with the site key), ``site_rows`` holds one row
+    per site.  Site coordinates win over the ones a reading carries.  Readings of a
+    device without a site are kept, with NULL site attributes.  The site dimension is
+    registry-sized and joined by broadcast, so a device sending a third of all rows costs
+    no shuffle.
+    """
+    feed = radar if lpr is None else radar.unionByName(lpr)
+    dim = (bridge.join(site_rows.withColumnRenamed("origem", "_o"),
+                       [bridge["origem"].eqNullSafe(F.col("_o")),
+                        bridge["codigo_ponto_coleta"].eqNullSafe(site_rows["codigo_ponto_coleta"]),
+                        bridge["sentido"].eqNullSafe(site_rows["sentido"])])
+           .select(bridge["codcet"].alias("device"), "id_ponto_coleta",
+                   site_rows["latitude"].alias("_site_lat"), site_rows["longitude"].alias("_site_lon"),
+                   site_rows["local"].alias("localidade"), site_rows["district"].alias("district"),
+                   bridge["sentido"].alias("sentido")))
+    out = feed.join(broadcast_if_small(dim), "device", "left")
+    return out.select(
+        "datahora_captura", "placa", "tipoveiculo", "velocidade", "datahora",
+        F.col("device").alias("camera_numero"), "id_ponto_coleta",
+        F.coalesce("_site_lat", "camera_latitude").alias("camera_latitude"),
+        F.coalesce("_site_lon", "camera_longitude").alias("camera_longitude"),
+        "localidade", "district", "sentido", "empresa", "rede")
+
+
+# --------------------------------------------------------------------------- incremental latency
+
+def append_latency_base(spark: SparkSession, clean: DataFrame, target: str, tz: str = LOCAL_TZ) -> DataFrame:
+    """One rerunnable run: latency rows of readings that arrived after the stored mark.
+
+    The mark is the target's greatest ``datahora_captura`` (strictly greater is new); a
+    missing or empty target takes everything.  Rows at or below the mark that arrive
+    late are not added.  Returns the stored table.
+    """
+    stored = read_or_none(spark, target)
+    fresh = since_watermark(clean, stored, "datahora_captura")
+    base = latency_base(fresh, tz)
+    write_table(base.withColumn("dia", F.to_date("data")), target, partition_by=["dia"],
+                sort_by=["empresa", "data"], mode="append")
+    return read_back(spark, target, base)
+
+
 # --------------------------------------------------------------------------- jobs
 
 def run_clean_readings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -351,6 +427,19 @@ def run_latency_base(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_back(spark, path, df)
 
 
+INCREMENTAL_FIRST_CUT_UTC = "2024-01-16 00:00:00"
+
+
+def run_latency_base_incremental(spark: SparkSession, data_dir: str, target: str | None = None,
+                                 first_cut_utc: str = INCREMENTAL_FIRST_CUT_UTC) -> DataFrame:
+    """Two runs into one target: readings that arrived before the cut, then all of them."""
+    clean = load_clean_readings(spark, data_dir)
+    path = target or scratch_path(spark, "latency_base_incremental")
+    append_latency_base(spark, clean.filter(F.col("datahora_captura") < F.to_timestamp(F.lit(first_cut_utc))),
+                        path)
+    return append_latency_base(spark, clean, path)
+
+
 def run_hourly_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_latency_percentiles(latency_rows(load_clean_readings(spark, data_dir)))
 
@@ -513,3 +602,20 @@ SELECT empresa, codcet, count(*) AS readings,
        CAST(quantile_disc(trunc((epoch_us(datahora_captura) - epoch_us(datahora)) / 1e6), 0.5) AS BIGINT) AS median_delay
 FROM clean WHERE datahora_captura >= datahora GROUP BY 1, 2
 """
+
+_LATENCY_SELECT = """
+SELECT DISTINCT empresa, date_trunc('hour', timezone('America/Sao_Paulo', datahora)) AS data,
+       datahora_captura, datahora,
+       CAST(trunc((epoch_us(datahora_captura) - epoch_us(datahora)) / 1e6) AS BIGINT) AS latencia_segundos
+FROM clean
+WHERE year(timezone('UTC', datahora)) >= 2024 AND datahora_captura >= datahora"""
+
+LATENCY_BASE_INCREMENTAL_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+first_rows AS ({_LATENCY_SELECT} AND datahora_captura < TIMESTAMPTZ '2024-01-16 00:00:00+00'),
+second_rows AS ({_LATENCY_SELECT}
+  AND datahora_captura > coalesce((SELECT max(datahora_captura) FROM first_rows), TIMESTAMPTZ '-infinity'))
+SELECT *, max(datahora_captura) OVER () AS max_datahora_captura FROM first_rows
+UNION
+SELECT *, max(datahora_captura) OVER () AS max_datahora_captura FROM second_rows
+"""

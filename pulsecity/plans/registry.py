@@ -14,6 +14,7 @@ from pulsecity.functions.text import blank_to_null, squish, strip_accents, strip
 from pulsecity.operators.dedup import latest_per_key
 from pulsecity.operators.joins import broadcast_if_small
 from pulsecity.operators.spatial import assign_region, nearest
+from pulsecity.plans import readings as R
 from pulsecity.plans.readings import REPORT_NOW_UTC, load_clean_readings
 from pulsecity.session import scratch_path
 from pulsecity.sources.tables import load, read_back, write_table
@@ -307,6 +308,19 @@ def run_site_id_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_gaps(_stored_site_ids(spark, data_dir))
 
 
+def run_all_readings(spark: SparkSession, data_dir: str, lpr_raw: DataFrame | None = None) -> DataFrame:
+    """The radar feed (and a plate-reader feed when one is given) with site attributes."""
+    radar = R.radar_network_readings(load(spark, data_dir, "plate_readings"),
+                                     load(spark, data_dir, "vehicle_types"),
+                                     load(spark, data_dir, "device_aliases"),
+                                     load(spark, data_dir, "quarantine_devices"))
+    devices = load_devices(spark, data_dir)
+    ids = _stored_site_ids(spark, data_dir)
+    bridge = device_sites(devices, ids)
+    lpr = R.lpr_network_readings(lpr_raw) if lpr_raw is not None else None
+    return R.all_readings(radar, lpr, bridge, sites(devices))
+
+
 def run_cameras_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cameras_clean(load(spark, data_dir, "city_cameras"))
 
