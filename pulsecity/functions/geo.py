@@ -132,3 +132,46 @@ def area_centroid(shape: Column) -> Column:
     poly = F.struct((cx / (3 * a2)).alias("x"), (cy / (3 * a2)).alias("y"))
     return F.when(is_area(shape) & (a2 != 0), poly).otherwise(
         F.struct(ring[0]["x"].alias("x"), ring[0]["y"].alias("y")))
+
+
+def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterations: int = 15) -> Column:
+    """Distance in metres on the WGS84 ellipsoid (Vincenty's inverse formula).
+
+    The longitude on the auxiliary sphere is refined a fixed number of times inside one
+    ``aggregate``; for points that are not nearly antipodal it converges to well under a
+    millimetre in a handful of steps.  Identical points give 0.
+    """
+    a, f = WGS84_A, WGS84_F
+    b = a * (1 - f)
+    big_l = F.radians(lon2 - lon1)
+    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
+    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
+
+    def terms(lmb):
+        sin_sigma = F.sqrt(F.pow(cu2 * F.sin(lmb), 2) + F.pow(cu1 * su2 - su1 * cu2 * F.cos(lmb), 2))
+        cos_sigma = su1 * su2 + cu1 * cu2 * F.cos(lmb)
+        sigma = F.atan2(sin_sigma, cos_sigma)
+        sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lmb) / sin_sigma)
+        cos2_alpha = 1 - sin_alpha * sin_alpha
+        cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(cos_sigma - 2 * su1 * su2 / cos2_alpha)
+        return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
+
+    def step(lmb, _i):
+        _, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(lmb)
+        sin_sigma = F.sin(sigma)
+        c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
+        return big_l + (1 - c) * f * sin_alpha * (
+            sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)))
+
+    def finish(lmb):
+        sin_sigma, cos_sigma, sigma, _, cos2_alpha, cos_2sm = terms(lmb)
+        u_sq = cos2_alpha * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        d_sigma = big_b * sin_sigma * (cos_2sm + big_b / 4 * (
+            cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)
+            - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma * sin_sigma) * (-3 + 4 * cos_2sm * cos_2sm)))
+        return F.when(sin_sigma == 0, F.lit(0.0)).otherwise(b * big_a * (sigma - d_sigma))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), big_l.cast("double"), step, finish)

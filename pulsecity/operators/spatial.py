@@ -153,3 +153,24 @@ def _empty_result(left, left_key, right, right_key, right_cols, spark):
         [right.schema[c] for c in right_cols] + \
         [StructField("rank", IntegerType()), StructField("distance_m", DoubleType())]
     return spark.createDataFrame([], StructType(fields))
+
+
+# --------------------------------------------------------------------------- within a distance
+
+# Lower bounds of the length of one degree (metres), so a margin in degrees never falls short.
+_M_PER_DEG_LAT = 110_000.0
+_M_PER_DEG_LON_EQUATOR = 111_000.0
+
+
+def cover_cells(minx, maxx, miny, maxy, margin_m, cell_deg: float):
+    """Grid cells (``array<struct<_cx, _cy>>``) of a lon/lat box grown by ``margin_m`` metres."""
+    dlat = margin_m / _M_PER_DEG_LAT
+    worst = F.least(F.greatest(F.abs(miny), F.abs(maxy)) + dlat, F.lit(89.0))
+    dlon = margin_m / (_M_PER_DEG_LON_EQUATOR * F.cos(F.radians(worst)))
+    xs = F.sequence(_cell(minx - dlon, cell_deg), _cell(maxx + dlon, cell_deg))
+    ys = F.sequence(_cell(miny - dlat, cell_deg), _cell(maxy + dlat, cell_deg))
+    return F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(x.alias("_cx"), y.alias("_cy")))))
+
+
+def point_cell(df: DataFrame, lat: str, lon: str, cell_deg: float) -> DataFrame:
+    return df.withColumn("_cx", _cell(F.col(lon), cell_deg)).withColumn("_cy", _cell(F.col(lat), cell_deg))
