@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsecity.operators.dedup import latest_batch
+from pulsecity.operators.joins import broadcast_if_small
 from pulsecity.sources.tables import write_table
 
 
@@ -103,3 +105,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def merge_partitions(spark: SparkSession, fresh: DataFrame, target_path: str, keys: Sequence[str],
+                     version: str, partition_by: Sequence[str], stage_path: str) -> DataFrame:
+    """Merge a batch into a partitioned table, rewriting only the partitions it touches.
+
+    Per key, every row of the greatest ``version`` is kept (old and new rows compete).
+    Keys must determine the partition values, so a key's versions meet in one partition.
+    The merged partitions are first committed to ``stage_path`` and then copied over
+    the target; if ``stage_path`` already holds a committed result (a retried batch),
+    that result is reused, so replaying a batch after a failure gives the same table.
+    Returns the merged rows of the touched partitions.
+    """
+    parts = list(partition_by)
+    staged = read_or_none(spark, stage_path, fresh.schema)
+    if staged is None:
+        stored = read_or_none(spark, target_path, fresh.schema)
+        both = fresh
+        if stored is not None:
+            touched = broadcast_if_small(fresh.select(*parts).distinct())
+            both = stored.select(*fresh.columns).join(touched, parts, "left_semi").unionByName(fresh)
+        merged = latest_batch(both, keys, [version])
+        write_table(merged, stage_path, partition_by=parts)
+        staged = spark.read.schema(fresh.schema).parquet(stage_path)
+    staged = staged.select(*fresh.columns)
+    overwrite_partitions(staged, target_path, parts)
+    return staged
