@@ -101,6 +101,18 @@ def upsert(spark: SparkSession, delta: DataFrame, target_path: str, keys: Sequen
     return spark.read.schema(delta.schema).parquet(target_path).select(*delta.columns)
 
 
+def mark_done(spark: SparkSession, stage_path: str) -> None:
+    """Record that the partitions staged at ``stage_path`` were copied over their target.
+
+    The marker lives in ``_done`` under the stage, which Parquet readers skip.
+    """
+    spark.range(1).write.mode("overwrite").parquet(f"{stage_path}/_done")
+
+
+def is_done(spark: SparkSession, stage_path: str) -> bool:
+    return read_or_none(spark, f"{stage_path}/_done") is not None
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
