@@ -101,6 +101,37 @@ def upsert(spark: SparkSession, delta: DataFrame, target_path: str, keys: Sequen
     return spark.read.schema(delta.schema).parquet(target_path).select(*delta.columns)
 
 
+def update_matched(spark: SparkSession, target_path: str, patch: DataFrame, keys: Sequence[str],
+                   cols: Sequence[str], stamp: tuple[str, Column] | None = None,
+                   partition_by: Sequence[str] = (), staging_root: str | None = None) -> DataFrame:
+    """Update-only merge: rows whose key is in ``patch`` take its values of ``cols``.
+
+    ``patch`` holds one row per key; its keys missing from the table are ignored.
+    ``stamp`` = (column, value) also sets that column on the updated rows, such as the
+    time of the patch.  The patch is broadcast when small, so the table is not shuffled;
+    the table is rewritten through a staging folder.  Returns the stored table.
+    """
+    keys, cols = list(keys), list(cols)
+    target = spark.read.parquet(target_path)
+    new = patch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
+    joined = target.join(broadcast_if_small(new), keys, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    out = []
+    for f in target.schema.fields:
+        if f.name in cols:
+            out.append(F.when(hit, F.col(f"_new_{f.name}")).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name))
+        elif stamp is not None and f.name == stamp[0]:
+            out.append(F.when(hit, stamp[1]).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name))
+        else:
+            out.append(F.col(f.name))
+    merged = joined.select(*out)
+    stage = f"{staging_root or target_path + '_staging'}/{uuid.uuid4().hex}"
+    write_table(merged, stage, partition_by=partition_by)
+    staged = spark.read.schema(target.schema).parquet(stage).select(*target.columns)
+    write_table(staged, target_path, partition_by=partition_by, mode="overwrite")
+    return spark.read.schema(target.schema).parquet(target_path)
+
+
 def mark_done(spark: SparkSession, stage_path: str) -> None:
     """Record that the partitions staged at ``stage_path`` were copied over their target.
 

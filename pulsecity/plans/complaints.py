@@ -7,6 +7,8 @@ back, never a sort of a whole id group in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from pulsecity.operators.incremental import append_new, upsert
 from pulsecity.operators.spatial import inside_any
 from pulsecity.plans.incidents import REPORT_COLUMNS, TIPO_SUBTIPO
 from pulsecity.session import LOCAL_TZ, scratch_path
+from pulsecity.sources.staged import read_date_partitions, write_date_partitions
 from pulsecity.sources.tables import load
+from pulsecity.sources.xml import read_complaint_xml
 
 COMPLAINT_DATE_FORMAT = "dd/MM/yyyy HH:mm"
 # Address parts that carry no information, compared ignoring case.
@@ -126,14 +130,16 @@ FLAT_COLUMNS = ["id", "file_name", "orgao_id", "orgao_nome", "xpto_id", "xpto_no
                 "ass_principal", "status", "env_cd", "env_nome"]
 
 
-def complaint_flat_rows(feed: DataFrame) -> DataFrame:
+def complaint_flat_rows(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Distinct rows of the cross product of each staged row's five child lists.
 
     Each list is pruned to the fields kept and de-duplicated before it is exploded,
-    and an empty list contributes one all-NULL element.
+    and an empty list contributes one all-NULL element.  ``carry`` names further
+    columns of the staged row to keep on each of its flat rows.
     """
+    carry = list(carry)
     small = feed.select(
-        "id", "file_name",
+        "id", "file_name", *carry,
         F.array_distinct(F.transform("orgaos", lambda o: F.struct(o["id"].alias("orgao_id"),
                                                                   o["nome"].alias("orgao_nome")))).alias("_o"),
         F.array_distinct(F.transform("xptos", lambda x: F.struct(x["id"].alias("xpto_id"),
@@ -149,20 +155,36 @@ def complaint_flat_rows(feed: DataFrame) -> DataFrame:
            .withColumn("_e", F.explode_outer("_e")))
     return out.select("id", "file_name", "_o.orgao_id", "_o.orgao_nome", "_x.xpto_id", "_x.xpto_nome",
                       "_a.cla_cd", "_a.tpa_cd", "_a.ass_principal", "status", "_e.env_cd",
-                      "_e.env_nome").distinct()
+                      "_e.env_nome", *carry).distinct()
 
 
 EXPORT_COLUMNS = ["id", "file_name", "orgao_id", "cla_cd", "tpa_cd", "status", "env_cd"]
 
 
-def with_complaint_date_parts(flat: DataFrame, feed: DataFrame) -> DataFrame:
-    """Flat rows plus year, month and date of the complaint (NULL when it does not parse)."""
-    dates = (feed.select("id", "file_name",
-                         parse_wall(F.col("data_denuncia"), COMPLAINT_DATE_FORMAT).alias("_d"))
-             .distinct())
-    return (flat.select(*EXPORT_COLUMNS).join(dates, ["id", "file_name"], "left")
-            .select(*EXPORT_COLUMNS, F.year("_d").alias("ano"), F.month("_d").alias("mes"),
-                    F.to_date("_d").alias("data")))
+def complaint_export_rows(feed: DataFrame) -> DataFrame:
+    """Flat rows plus year, month and date of the complaint (NULL when it does not parse).
+
+    The complaint date rides along the explode, so no join back to the feed is needed.
+    """
+    flat = complaint_flat_rows(feed, carry=["data_denuncia"])
+    d = parse_wall(F.col("data_denuncia"), COMPLAINT_DATE_FORMAT)
+    return flat.select(*EXPORT_COLUMNS, F.year(d).alias("ano"), F.month(d).alias("mes"),
+                       F.to_date(d).alias("data"))
+
+
+def stage_export_rows(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
+    """Write a feed's export rows as CSV under ano=/mes=/data= folders and read the folders back."""
+    rows = complaint_export_rows(feed)
+    write_date_partitions(rows, path, ["ano", "mes", "data"])
+    return read_date_partitions(spark, path, rows)
+
+
+def ingest_complaints_xml(spark: SparkSession, xml_path: str, staging_path: str) -> DataFrame:
+    """Parse the XML exports under ``xml_path`` and stage their flat rows under date folders.
+
+    Returns the staged rows as read back from ``staging_path``.
+    """
+    return stage_export_rows(spark, read_complaint_xml(spark, xml_path), staging_path)
 
 
 # --------------------------------------------------------------------------- addresses
@@ -244,12 +266,8 @@ def run_complaint_flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_complaint_staging_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write flat rows as CSV under ano=/mes=/data= folders and read the folders back."""
-    from pulsecity.sources.staged import read_date_partitions, write_date_partitions
     feed = load(spark, data_dir, "complaint_feed")
-    rows = with_complaint_date_parts(complaint_flat_rows(feed), feed)
-    path = out or scratch_path(spark, "complaint_staging")
-    write_date_partitions(rows, path, ["ano", "mes", "data"])
-    return read_date_partitions(spark, path, rows)
+    return stage_export_rows(spark, feed, out or scratch_path(spark, "complaint_staging"))
 
 
 def split_feed(feed: DataFrame, split_local: str = UPSERT_SPLIT_LOCAL) -> tuple[DataFrame, DataFrame]:
