@@ -271,9 +271,10 @@ def previous_next(clean: DataFrame, start: str = INACTIVITY_START, end: str = IN
                   tz: str = LOCAL_TZ) -> DataFrame:
     """Previous and next reading time of every reading; silent days get a midnight row.
 
-    Readings are ordered by time within small (device, UTC hour) buckets; the first
+    Readings are ordered by time within small (device, minute) buckets; the first
     and last reading of a bucket take their outer neighbour from a window over the
-    bucket aggregates.  A day without readings gets a row at local midnight whose
+    bucket aggregates.  A device sending a tenth of all rows thus sorts one minute of
+    its readings per window partition, never an hour or a day of them.  A day without readings gets a row at local midnight whose
     previous reading is the last one before that day and whose next reading is the
     first one after it.
     """
@@ -283,19 +284,19 @@ def previous_next(clean: DataFrame, start: str = INACTIVITY_START, end: str = IN
             .select(*device, "datahora")
             .withColumn("date", local_date(F.col("datahora"), tz))
             .filter((F.col("date") >= s) & (F.col("date") <= e))
-            .withColumn("_hour", F.date_trunc("hour", F.col("datahora"))))
+            .withColumn("_minute", F.date_trunc("minute", F.col("datahora"))))
 
-    buckets = (rows.groupBy(*device, "date", "_hour")
+    buckets = (rows.groupBy(*device, "date", "_minute")
                .agg(F.min("datahora").alias("_first"), F.max("datahora").alias("_last")))
-    wb = Window.partitionBy(*device).orderBy("date", "_hour")
-    buckets = buckets.select(*device, "date", "_hour",
+    wb = Window.partitionBy(*device).orderBy("date", "_minute")
+    buckets = buckets.select(*device, "date", "_minute",
                              F.lag("_last").over(wb).alias("_prev_bucket"),
                              F.lead("_first").over(wb).alias("_next_bucket"))
 
-    wr = Window.partitionBy(*device, "date", "_hour").orderBy("datahora")
+    wr = Window.partitionBy(*device, "date", "_minute").orderBy("datahora")
     readings = (rows.withColumn("_p", F.lag("datahora").over(wr))
                 .withColumn("_n", F.lead("datahora").over(wr))
-                .join(buckets, device + ["date", "_hour"])
+                .join(buckets, device + ["date", "_minute"])
                 .select(*device, "date", "datahora",
                         F.coalesce("_p", "_prev_bucket").alias("ultima_leitura_anterior"),
                         F.coalesce("_n", "_next_bucket").alias("proxima_leitura_futura"),

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from pulsecity.plans import readings as R
@@ -35,3 +37,45 @@ def test_latency_summary_matches_reference_sql(spark, request, which):
     df = R.run_device_latency_summary(spark, data_dir).drop("median_delay")
     sql = f"SELECT * EXCLUDE (median_delay) FROM ({R.DEVICE_LATENCY_SUMMARY_SQL})"
     assert_same(df, sql, data_dir)
+
+
+def _previous_next_by_hand(clean_rows, start, end):
+    """Sorted readings per device; silent days get local midnight with the outer neighbours."""
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    tz = ZoneInfo(R.LOCAL_TZ)
+    local = lambda t: t.replace(tzinfo=dt.timezone.utc).astimezone(tz)
+    lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    per_device = {}
+    for r in clean_rows:
+        if r["codcet"] is None or not lo <= local(r["datahora"]).date() <= hi:
+            continue
+        per_device.setdefault((r["codcet"], r["empresa"]), []).append(r["datahora"])
+    out = []
+    for dev, times in per_device.items():
+        times.sort()
+        for i, t in enumerate(times):
+            out.append((*dev, local(t).date(), t, times[i - 1] if i else None,
+                        times[i + 1] if i + 1 < len(times) else None, True))
+        days = {local(t).date() for t in times}
+        day = lo
+        while day <= hi:
+            if day not in days:
+                midnight = dt.datetime.combine(day, dt.time(), tz).astimezone(dt.timezone.utc).replace(tzinfo=None)
+                before = [t for t in times if local(t).date() < day]
+                after = [t for t in times if local(t).date() > day]
+                out.append((*dev, day, midnight, max(before) if before else None,
+                            min(after) if after else None, False))
+            day += dt.timedelta(days=1)
+    return Counter(out)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_previous_next_matches_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = R.run_previous_next(spark, data_dir)
+    cols = ["codcet", "empresa", "date", "datahora", "ultima_leitura_anterior", "proxima_leitura_futura", "leitura"]
+    want = _previous_next_by_hand(R.load_clean_readings(spark, data_dir).collect(),
+                                  R.INACTIVITY_START, R.INACTIVITY_END)
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == want
