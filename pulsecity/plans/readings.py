@@ -153,6 +153,18 @@ def daily_flow(clean: DataFrame, start_utc: str = FLOW_START_UTC, tz: str = LOCA
                     "max_datahora_captura"))
 
 
+def daily_measurements(clean: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Readings per local day, operator and device over the whole feed.
+
+    The local date keeps the name ``datahora`` of the table it replaces; grouping is on
+    the date itself, never on the instant.  A NULL device code forms its own group.
+    """
+    return (clean.withColumn("_day", local_date(F.col("datahora"), tz))
+            .groupBy("_day", "empresa", "codcet")
+            .agg(F.count(F.lit(1)).alias("medicoes"))
+            .select(F.col("_day").alias("datahora"), "empresa", "codcet", "medicoes"))
+
+
 def latency_rows(clean: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Distinct non-negative delays from 2024 on, with the local hour they fall in."""
     return (clean.filter((F.year("datahora") >= 2024)
@@ -419,6 +431,15 @@ def run_daily_flow(spark: SparkSession, data_dir: str, out: str | None = None) -
     return read_back(spark, path, df)
 
 
+def run_daily_measurements(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Readings per local day, operator and device, stored partitioned by day."""
+    df = daily_measurements(load_clean_readings(spark, data_dir))
+    path = out or scratch_path(spark, "daily_measurements")
+    write_table(df.withColumn("dia", F.col("datahora")), path, partition_by=["dia"],
+                sort_by=["empresa", "codcet"])
+    return read_back(spark, path, df)
+
+
 def run_latency_base(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Latency base stored partitioned by local day of its hour."""
     df = latency_base(load_clean_readings(spark, data_dir))
@@ -525,6 +546,14 @@ FROM clean WHERE datahora >= TIMESTAMPTZ '2024-01-01 03:00:00+00'
 GROUP BY 1, 2, 3
 """
 
+DAILY_MEASUREMENTS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT CAST(timezone('America/Sao_Paulo', datahora) AS DATE) AS datahora, empresa, codcet,
+       count(*) AS medicoes
+FROM clean
+GROUP BY 1, 2, 3
+"""
+
 LATENCY_ROWS_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL})
 SELECT DISTINCT empresa, date_trunc('hour', timezone('America/Sao_Paulo', datahora)) AS data,

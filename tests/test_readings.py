@@ -9,6 +9,7 @@ CASES = [
     ("run_clean_readings", R.CLEAN_READINGS_SQL),
     ("run_device_id_resolution", R.DEVICE_ID_RESOLUTION_SQL),
     ("run_daily_flow", R.DAILY_FLOW_SQL),
+    ("run_daily_measurements", R.DAILY_MEASUREMENTS_SQL),
     ("run_latency_base", R.LATENCY_BASE_SQL),
     ("run_hourly_latency_percentiles", R.HOURLY_LATENCY_PERCENTILES_SQL),
     ("run_device_liveness", R.DEVICE_LIVENESS_SQL),
