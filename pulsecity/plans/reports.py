@@ -282,3 +282,93 @@ def run_feed_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_media_text_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return media_text_chunks(media_messages(load(spark, data_dir, "media_items")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables (one view per table) that state what the
+# products above return; the tests compare each product with its statement.
+
+TICKET_REPORTS_SQL = """
+WITH latest AS (
+  SELECT * FROM service_tickets
+  QUALIFY row_number() OVER (PARTITION BY id_chamado ORDER BY data_inicio DESC NULLS LAST,
+          data_fim DESC NULLS LAST, id_tipo DESC NULLS LAST, tipo DESC NULLS LAST, id_subtipo DESC NULLS LAST, subtipo DESC NULLS LAST,
+          categoria DESC NULLS LAST, descricao DESC NULLS LAST, nome_unidade_organizacional DESC NULLS LAST,
+          id_logradouro DESC NULLS LAST, numero_logradouro DESC NULLS LAST, latitude DESC NULLS LAST,
+          longitude DESC NULLS LAST) = 1
+)
+SELECT '1746' || id_chamado AS id_report, '1746' AS id_source, id_chamado AS id_report_original,
+       timezone('America/Sao_Paulo', data_inicio) AS data_report,
+       [coalesce(nome_unidade_organizacional, '')] AS orgaos, categoria,
+       [{'tipo': tipo, 'subtipo': [subtipo]}] AS tipo_subtipo, descricao, id_logradouro AS logradouro,
+       CAST(numero_logradouro AS VARCHAR) AS numero_logradouro, latitude, longitude,
+       CAST(NULL AS TIMESTAMPTZ) AS updated_at
+FROM latest
+WHERE (tipo, subtipo) IN (('Ordem pública', 'Ambulante irregular'), ('Poluição sonora', 'Som alto'),
+                          ('Trânsito', 'Sinal de trânsito apagado'))
+"""
+
+_NUMBER_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$'"
+
+MEDIA_MESSAGES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM media_items WHERE text IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY feed, id ORDER BY timestamp_insercao DESC NULLS LAST) = 1
+), trimmed AS (
+  SELECT *, regexp_replace(latitude, '^\\s+|\\s+$', '', 'g') AS lat_t,
+            regexp_replace(longitude, '^\\s+|\\s+$', '', 'g') AS lon_t
+  FROM latest
+)
+SELECT feed, id,
+       CASE WHEN feed = 'news' THEN 'Título: ' || coalesce(title, '') || chr(10) || 'Subtítulo: '
+                                    || coalesce(subtitle, '') || chr(10) || text || chr(10) || 'Autoria: '
+                                    || coalesce(authors, '')
+            WHEN feed IN ('press', 'radio', 'television') THEN 'Título: ' || coalesce(title, '') || chr(10) || text
+            ELSE text END AS texto,
+       is_relevant, tags, datetime, locations, main_location_city, main_location_neighborhood,
+       main_location_street,
+       CASE WHEN regexp_full_match(lat_t, {_NUMBER_SQL}) THEN CAST(lat_t AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_full_match(lon_t, {_NUMBER_SQL}) THEN CAST(lon_t AS DOUBLE) END AS longitude,
+       timestamp_insercao
+FROM trimmed
+"""
+
+_REPORT_TAIL_SQL = """
+       texto AS descricao, coalesce(main_location_street, main_location_neighborhood) AS logradouro,
+       CAST(NULL AS VARCHAR) AS numero_logradouro,
+       CASE WHEN main_location_street IS NULL AND main_location_neighborhood IS NULL THEN NULL
+            ELSE latitude END AS latitude,
+       CASE WHEN main_location_street IS NULL AND main_location_neighborhood IS NULL THEN NULL
+            ELSE longitude END AS longitude,
+       timestamp_insercao AS updated_at
+"""
+
+MEDIA_REPORTS_SQL = f"""
+WITH m AS ({MEDIA_MESSAGES_SQL}), src AS (
+  SELECT * FROM (VALUES ('news', 'notícia online'), ('press', 'notícia impressa'), ('radio', 'rádio'),
+                        ('television', 'televisão'), ('twitter', 'twitter'), ('whatsapp', 'whatsapp'))
+         AS s(feed, label)
+)
+SELECT src.label || m.id AS id_report, src.label AS id_source, m.id AS id_report_original,
+       datetime AS data_report, CAST(NULL AS VARCHAR[]) AS orgaos, CAST(NULL AS VARCHAR) AS categoria,
+       [{{'tipo': lower(t), 'subtipo': CAST([] AS VARCHAR[])}} FOR t IN tags] AS tipo_subtipo,
+       {_REPORT_TAIL_SQL}
+FROM m JOIN src USING (feed)
+WHERE is_relevant AND len(tags) > 0 AND main_location_city = 'Porto Serena'
+"""
+
+CHAT_REPORTS_SQL = f"""
+WITH m AS ({MEDIA_MESSAGES_SQL})
+SELECT 'telegram' || id AS id_report, 'telegram' AS id_source, id AS id_report_original,
+       datetime AS data_report, CAST(NULL AS VARCHAR[]) AS orgaos, CAST(NULL AS VARCHAR) AS categoria,
+       CAST(NULL AS STRUCT(tipo VARCHAR, subtipo VARCHAR[])[]) AS tipo_subtipo,
+       {_REPORT_TAIL_SQL}
+FROM m
+WHERE feed = 'telegram' AND is_relevant AND main_location_city = 'Porto Serena'
+"""
+
+FEED_CURSORS_SQL = """
+SELECT feed, max(datetime) AS last_datetime, max(datetime) + INTERVAL 1 SECOND AS next_from,
+       count(DISTINCT id) AS items
+FROM media_items GROUP BY feed
+"""
