@@ -310,3 +310,20 @@ def run_complaint_reports(spark: SparkSession, data_dir: str, target: str | None
     reports = complaint_reports(load_complaints(spark, data_dir), load(spark, data_dir, "districts"))
     path = target or scratch_path(spark, "complaint_reports")
     return upsert(spark, reports, path, ["id_report"])
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statement over the landed tables that states what complaint_flat_rows returns:
+# an empty child list contributes one element with NULL fields.
+
+COMPLAINT_FLAT_ROWS_SQL = """
+SELECT DISTINCT f.id, f.file_name, o.o.id AS orgao_id, o.o.nome AS orgao_nome, x.x.id AS xpto_id,
+       x.x.nome AS xpto_nome, a.a.cla_cd, a.a.tpa_cd, a.a.ass_principal, s.s AS status, e.e.env_cd,
+       e.e.nome AS env_nome
+FROM complaint_feed f
+LEFT JOIN LATERAL (SELECT unnest(f.orgaos) AS o) o ON true
+LEFT JOIN LATERAL (SELECT unnest(f.xptos) AS x) x ON true
+LEFT JOIN LATERAL (SELECT unnest(f.assuntos) AS a) a ON true
+LEFT JOIN LATERAL (SELECT unnest(f.status) AS s) s ON true
+LEFT JOIN LATERAL (SELECT unnest(f.envolvidos) AS e) e ON true
+"""

@@ -251,3 +251,31 @@ def next_alert_cursor(outbox: DataFrame) -> DataFrame:
 
 def run_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_reports(load_incidents(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the products above return.
+
+KEPT_INCIDENTS_SQL = """
+SELECT *, timezone('America/Sao_Paulo', date) AS data_ocorrencia
+FROM gunfire_incidents
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp_insercao) = 1
+    AND NOT (timezone('America/Sao_Paulo', date) > timestamp_insercao)
+"""
+
+INCIDENT_VICTIMS_SQL = f"""
+WITH kept AS ({KEPT_INCIDENTS_SQL})
+SELECT id AS id_ocorrencia, v.id AS id_vitima, data_ocorrencia, neighborhood.name AS bairro,
+       v.situation AS situacao, v.age AS idade, v.ageGroup.name AS faixa_etaria, v.genre.name AS genero,
+       v.race AS raca, v.agentPosition IS NOT NULL AS agente, len(v.circumstances) AS n_circunstancias
+FROM kept, UNNEST(victims) AS t(v)
+"""
+
+TOP_INCIDENT_REASONS_SQL = f"""
+WITH kept AS ({KEPT_INCIDENTS_SQL}),
+counts AS (SELECT contextInfo.mainReason.name AS motivo_principal, count(*) AS incidents FROM kept GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY incidents DESC, motivo_principal ASC NULLS FIRST) AS INTEGER) AS rank,
+       motivo_principal, incidents
+FROM counts
+QUALIFY rank <= 5
+"""
