@@ -279,3 +279,47 @@ SELECT CAST(row_number() OVER (ORDER BY incidents DESC, motivo_principal ASC NUL
 FROM counts
 QUALIFY rank <= 5
 """
+
+ALERT_DELAY_TEXT_SQL = f"""
+WITH kept AS ({KEPT_INCIDENTS_SQL}),
+d AS (
+  SELECT id AS id_ocorrencia,
+         CAST(trunc((epoch_us(TIMESTAMP '2024-02-01 00:00:00') - epoch_us(data_ocorrencia)) / 1e6) AS BIGINT) AS s
+  FROM kept
+),
+parts AS (
+  SELECT id_ocorrencia, s,
+         list_filter([
+           CASE WHEN s // 86400 > 0 THEN (s // 86400) || CASE WHEN s // 86400 = 1 THEN ' dia' ELSE ' dias' END END,
+           CASE WHEN s % 86400 // 3600 > 0 THEN (s % 86400 // 3600)
+                || CASE WHEN s % 86400 // 3600 = 1 THEN ' hora' ELSE ' horas' END END,
+           CASE WHEN s % 3600 // 60 > 0 THEN (s % 3600 // 60)
+                || CASE WHEN s % 3600 // 60 = 1 THEN ' minuto' ELSE ' minutos' END END,
+           CASE WHEN s % 60 > 0 THEN (s % 60) || CASE WHEN s % 60 = 1 THEN ' segundo' ELSE ' segundos' END END
+         ], lambda x: x IS NOT NULL) AS p
+  FROM d
+)
+SELECT id_ocorrencia, s AS segundos,
+       CASE WHEN s < 0 THEN NULL
+            WHEN s = 0 THEN '0 segundos'
+            WHEN len(p) = 1 THEN p[1]
+            ELSE array_to_string(p[1:len(p) - 1], ', ') || ' e ' || p[len(p)] END AS atraso
+FROM parts
+"""
+
+INCIDENT_BATCH_GATE_SQL = """
+WITH days AS (
+  SELECT CAST(timestamp_insercao AS DATE) AS dia, count(*) AS rows,
+         max(TRY_CAST(documentNumber AS BIGINT)) AS max_document
+  FROM gunfire_incidents GROUP BY 1
+)
+SELECT dia, rows, max_document,
+       coalesce(rows > 0 AND max_document > coalesce(max(max_document) OVER (
+           ORDER BY dia ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), false) AS passed
+FROM days
+"""
+
+LAND_INCIDENTS_SQL = """
+SELECT id, documentNumber, date, timestamp_insercao, strftime(timestamp_insercao, '%Y-%m') AS ano_mes
+FROM gunfire_incidents
+"""

@@ -9,6 +9,9 @@ from tests.oracle import assert_same
 CASES = [
     (I.run_incident_victims, I.INCIDENT_VICTIMS_SQL),
     (I.run_top_incident_reasons, I.TOP_INCIDENT_REASONS_SQL),
+    (I.run_alert_delay_text, I.ALERT_DELAY_TEXT_SQL),
+    (I.run_incident_batch_gate, I.INCIDENT_BATCH_GATE_SQL),
+    (I.run_land_incidents, I.LAND_INCIDENTS_SQL),
     (C.run_complaint_flat_rows, C.COMPLAINT_FLAT_ROWS_SQL),
 ]
 
