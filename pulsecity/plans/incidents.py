@@ -323,3 +323,49 @@ LAND_INCIDENTS_SQL = """
 SELECT id, documentNumber, date, timestamp_insercao, strftime(timestamp_insercao, '%Y-%m') AS ano_mes
 FROM gunfire_incidents
 """
+
+_TRIM_SQL = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
+
+INCIDENTS_NESTED_SQL = f"""
+WITH kept AS ({KEPT_INCIDENTS_SQL}),
+shaped AS (
+  SELECT *,
+         [{{'id': v.id, 'situacao': v.situation, 'idade': v.age, 'genero': v.genre.name, 'local': v.place.name,
+            'circunstancias': [c.name FOR c IN coalesce(v.circumstances, [])]}}
+          FOR v IN coalesce(victims, [])] AS _v
+  FROM kept
+)
+SELECT id AS id_ocorrencia, documentNumber AS numero, address AS endereco, state.name AS estado,
+       city.name AS cidade, neighborhood.name AS bairro, latitude, longitude, data_ocorrencia,
+       CASE lower({_TRIM_SQL.format('policeAction')}) WHEN 'true' THEN true WHEN 'false' THEN false END
+         AS acao_policial,
+       CASE lower({_TRIM_SQL.format('agentPresence')}) WHEN 'true' THEN true WHEN 'false' THEN false END
+         AS presenca_agente,
+       contextInfo.mainReason.name AS motivo_principal,
+       list_sort(list_distinct([r.name FOR r IN coalesce(contextInfo.complementaryReasons, [])]))
+         AS motivos_complementares,
+       list_filter(_v, lambda x, i: list_position(_v, x) = i) AS vitimas,
+       CAST(len(list_filter(_v, lambda x, i: list_position(_v, x) = i)) AS INTEGER) AS n_vitimas,
+       CAST(len(list_filter(list_filter(_v, lambda x, i: list_position(_v, x) = i),
+                            lambda x: x.situacao = 'Morto')) AS INTEGER) AS n_mortos,
+       timestamp_insercao
+FROM shaped
+"""
+
+INCIDENT_REPORTS_SQL = f"""
+WITH n AS ({INCIDENTS_NESTED_SQL}),
+r AS (
+  SELECT *, list_transform(list_filter(list_prepend(motivo_principal, motivos_complementares),
+                                       lambda x: x IS NOT NULL), lambda x: lower(x)) AS _r
+  FROM n
+)
+SELECT 'FC' || id_ocorrencia AS id_report, 'FC' AS id_source, id_ocorrencia AS id_report_original,
+       timezone('America/Sao_Paulo', data_ocorrencia) AS data_report, ['Fogo Cruzado'] AS orgaos,
+       'Tiroteio' AS categoria,
+       [{{'tipo': lower(motivo_principal), 'subtipo': list_filter(_r, lambda x, i: list_position(_r, x) = i)}}]
+         AS tipo_subtipo,
+       '' AS descricao, {_TRIM_SQL.format("regexp_extract(endereco, '^([^,\\-]*)', 1)")} AS logradouro,
+       '' AS numero_logradouro, latitude, longitude,
+       timezone('America/Sao_Paulo', timestamp_insercao) AS updated_at
+FROM r
+"""

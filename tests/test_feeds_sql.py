@@ -12,6 +12,8 @@ CASES = [
     (I.run_alert_delay_text, I.ALERT_DELAY_TEXT_SQL),
     (I.run_incident_batch_gate, I.INCIDENT_BATCH_GATE_SQL),
     (I.run_land_incidents, I.LAND_INCIDENTS_SQL),
+    (I.run_incidents_nested, I.INCIDENTS_NESTED_SQL),
+    (I.run_incident_reports, I.INCIDENT_REPORTS_SQL),
     (C.run_complaint_flat_rows, C.COMPLAINT_FLAT_ROWS_SQL),
 ]
 
