@@ -63,3 +63,13 @@ def strip_accents(c: Column) -> Column:
 def rx_escape(text: str) -> str:
     """Escape a literal for a Java regular expression."""
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/-" else ch for ch in text)
+
+
+def account_name(c: Column) -> Column:
+    """The account name in an ``@name``, ``name`` or profile-URL form (the last path part).
+
+    ``'@canal'``, ``'canal'`` and ``'https://t.me/canal'`` all give ``'canal'``; blank
+    text gives NULL.  Distinct names of a column are ``df.select(account_name(c)).distinct()``.
+    """
+    name = trim_ws(F.regexp_extract(F.regexp_replace(trim_ws(c), "^@", ""), "([^/]+)/*$", 1))
+    return F.when(name != "", name)

@@ -128,6 +128,7 @@ def assign_stable_ids(keys: DataFrame, key_cols: list[str], existing: DataFrame
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
     ordered = Window.partitionBy("_b").orderBy("_fp", *key_cols)
+    # One offset row per hash bucket: at most ``buckets`` rows, so the broadcast is bounded.
     numbered = (new.join(F.broadcast(offsets), "_b")
                 .withColumn("_id", F.lit(base) + F.coalesce(F.col("_off"), F.lit(0))
                             + F.row_number().over(ordered))
