@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecity.operators.enrich import ClientFactory, comma_list, infer, joined, parse_response, render_prompt
@@ -59,13 +59,23 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def classify_safety(reports: DataFrame, factory: ClientFactory, **call) -> DataFrame:
-    """``id_report, is_safety_related, reason, error``; blank text or a failed call gives false."""
+USAGE_COLUMNS = ("finish_reason", "input_tokens", "output_tokens", "attempts")
+
+
+def _usage(keep: bool) -> list[str]:
+    return list(USAGE_COLUMNS) if keep else []
+
+
+def classify_safety(reports: DataFrame, factory: ClientFactory, keep_usage: bool = False, **call) -> DataFrame:
+    """``id_report, is_safety_related, reason, error``; blank text or a failed call gives false.
+
+    ``keep_usage`` adds the call's finish reason, token counts and attempts.
+    """
     prompt = F.when(~_blank(F.col("descricao")), render_prompt(SAFETY_PROMPT, {"text": F.col("descricao")}))
     out = infer(reports, ["id_report"], prompt, factory, **call)
     ans = parse_response(F.col("response"), SAFETY_SCHEMA)
     return out.select("id_report", F.coalesce(ans["is_related"], F.lit(False)).alias("is_safety_related"),
-                      ans["reason"].alias("reason"), "error")
+                      ans["reason"].alias("reason"), "error", *_usage(keep_usage))
 
 
 def _examples_text(examples: Sequence[tuple[str, Sequence[str]]], labels: Sequence[str]) -> str:
@@ -79,7 +89,7 @@ def _examples_text(examples: Sequence[tuple[str, Sequence[str]]], labels: Sequen
 
 def classify_labels(reports: DataFrame, factory: ClientFactory, labels: Sequence[str] = CATEGORIES,
                     fallback: str = FALLBACK_CATEGORY, examples: Sequence[tuple[str, Sequence[str]]] = (),
-                    **call) -> DataFrame:
+                    keep_usage: bool = False, **call) -> DataFrame:
     """``id_report, categorias, error``: known labels only, the fallback when none is left."""
     prompt = render_prompt(LABELS_PROMPT, {"labels": F.lit(", ".join(labels)),
                                            "examples": F.lit(_examples_text(examples, labels)),
@@ -91,10 +101,10 @@ def classify_labels(reports: DataFrame, factory: ClientFactory, labels: Sequence
                                                F.array().cast("array<string>")),
                                     lambda c: F.array_contains(allowed, c)))
     return out.select("id_report", F.when(F.size(got) > 0, got).otherwise(F.array(F.lit(fallback)))
-                      .alias("categorias"), "error")
+                      .alias("categorias"), "error", *_usage(keep_usage))
 
 
-def extract_entities(reports: DataFrame, factory: ClientFactory, **call) -> DataFrame:
+def extract_entities(reports: DataFrame, factory: ClientFactory, keep_usage: bool = False, **call) -> DataFrame:
     """``id_report, event_types, places, people`` (clean arrays), ``event_time, reasoning, error``."""
     prompt = F.when(~_blank(F.col("descricao")), render_prompt(
         ENTITIES_PROMPT, {"date": F.date_format("data_report", "yyyy-MM-dd HH:mm"), "text": F.col("descricao")}))
@@ -105,7 +115,7 @@ def extract_entities(reports: DataFrame, factory: ClientFactory, **call) -> Data
     return out.select("id_report", comma_list(ans["event_types"]).alias("event_types"),
                       comma_list(ans["places"]).alias("places"), comma_list(ans["people"]).alias("people"),
                       text_or_null(ans["event_time"]).alias("event_time"),
-                      text_or_null(ans["reasoning"]).alias("reasoning"), "error")
+                      text_or_null(ans["reasoning"]).alias("reasoning"), "error", *_usage(keep_usage))
 
 
 def assess_reports(reports: DataFrame, factory: ClientFactory, assessed: DataFrame | None = None,
@@ -203,3 +213,56 @@ def backfill_complaint_coordinates(spark: SparkSession, batch: DataFrame, table_
              .select("id_denuncia", found["latitude"], found["longitude"]))
     return update_matched(spark, table_path, patch, ["id_denuncia"], ["latitude", "longitude"],
                           stamp=("loaded_at", patched_at))
+
+
+# --------------------------------------------------------------------------- run statistics
+
+def usage_stats(results: DataFrame, price_in_per_1k: float = 0.0, price_out_per_1k: float = 0.0) -> DataFrame:
+    """One row for a run kept with ``keep_usage``: requests, failures, tokens and cost.
+
+    Prices are per thousand input and output tokens.  Calls that report no token use
+    count as zero tokens.
+    """
+    tin, tout = F.coalesce(F.sum("input_tokens"), F.lit(0)), F.coalesce(F.sum("output_tokens"), F.lit(0))
+    return results.agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("error").isNotNull()).alias("failed"),
+        F.sum("attempts").alias("attempts"),
+        tin.alias("input_tokens"), tout.alias("output_tokens"),
+        F.avg(F.coalesce(F.col("input_tokens"), F.lit(0)) + F.coalesce(F.col("output_tokens"), F.lit(0)))
+        .alias("mean_tokens"),
+        (tin * F.lit(price_in_per_1k / 1000) + tout * F.lit(price_out_per_1k / 1000)).alias("cost"))
+
+
+def top_labels(labelled: DataFrame, col: str = "categorias", n: int = 5) -> DataFrame:
+    """The ``n`` most frequent labels of a multi-label column, ranked 1..n (ties by label).
+
+    Labels are counted with a partial aggregate; only the (small) table of label counts
+    is ordered.
+    """
+    counts = labelled.select(F.explode(col).alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("reports"))
+    top = counts.orderBy(F.desc("reports"), F.asc("label")).limit(n)
+    rank = F.row_number().over(Window.orderBy(F.desc("reports"), F.asc("label")))
+    return top.select(rank.cast("int").alias("rank"), "label", "reports")
+
+
+def classification_summary(safety: DataFrame, entities: DataFrame) -> DataFrame:
+    """Statistics of a classification run, one row per statistic (``statistic``, ``value``).
+
+    Reports classified, share flagged as safety related, distinct event types found, and
+    mean places, people and event types per report.
+    """
+    stat = lambda name, agg: agg.alias("value").cast("double")
+    parts = [
+        safety.agg(F.lit("reports").alias("statistic"), stat("reports", F.count(F.lit(1)))),
+        safety.agg(F.lit("safety_related_share").alias("statistic"),
+                   stat("share", F.avg(F.col("is_safety_related").cast("int")))),
+        entities.select(F.explode("event_types").alias("_e"))
+        .agg(F.lit("distinct_event_types").alias("statistic"), stat("events", F.count_distinct("_e"))),
+    ]
+    for c in ("places", "people", "event_types"):
+        parts.append(entities.agg(F.lit(f"{c}_per_report").alias("statistic"), stat(c, F.avg(F.size(c)))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

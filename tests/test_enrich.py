@@ -118,3 +118,27 @@ def test_geocoder_looks_up_each_address_once_and_fills_gaps(spark):
     zero = {r["address"]: r["latitude"] for r in
             E.geocode_addresses(df, "address", Count, miss_as_zero=True, wait_s=0).collect()}
     assert zero == {"Rua A": -22.9, "Beco": 0.0}
+
+
+def test_run_statistics(spark):
+    # Made-up run results.
+    usage = spark.createDataFrame(
+        [("a", None, "stop", 100, 10, 1), ("b", "TimeoutError: down", None, None, None, 5), ("c", None, "stop", 50, 30, 2)],
+        "id_report string, error string, finish_reason string, input_tokens bigint, output_tokens bigint, attempts int")
+    u = E.usage_stats(usage, price_in_per_1k=1.0, price_out_per_1k=2.0).first()
+    assert (u["requests"], u["failed"], u["attempts"], u["input_tokens"], u["output_tokens"]) == (3, 1, 8, 150, 40)
+    assert abs(u["cost"] - (0.150 + 0.080)) < 1e-9 and abs(u["mean_tokens"] - 190 / 3) < 1e-9
+
+    labelled = spark.createDataFrame([("a", ["x", "y"]), ("b", ["y"]), ("c", ["z", "y", "x"]), ("d", ["w"])],
+                                     "id_report string, categorias array<string>")
+    assert [tuple(r) for r in E.top_labels(labelled, n=3).orderBy("rank").collect()] == \
+        [(1, "y", 3), (2, "x", 2), (3, "w", 1)]
+
+    safety = spark.createDataFrame([("a", True), ("b", False), ("c", True), ("d", False)],
+                                   "id_report string, is_safety_related boolean")
+    entities = spark.createDataFrame([("a", ["tiro"], ["rua"], []), ("b", ["tiro", "roubo"], [], ["idoso"])],
+                                     "id_report string, event_types array<string>, places array<string>, "
+                                     "people array<string>")
+    stats = {r["statistic"]: r["value"] for r in E.classification_summary(safety, entities).collect()}
+    assert stats == {"reports": 4.0, "safety_related_share": 0.5, "distinct_event_types": 2.0,
+                     "places_per_report": 0.5, "people_per_report": 0.5, "event_types_per_report": 1.5}
