@@ -97,3 +97,37 @@ def test_complaints_nested_matches_plain_python(spark, request, which):
     bad = [k for k in want if got[k] != want[k]]
     diff = [(i, g, w) for i, (g, w) in enumerate(zip(got[bad[0]], want[bad[0]])) if g != w] if bad else []
     assert not bad, (len(bad), diff)
+
+
+def _fold(s):
+    import unicodedata
+    return "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c)).upper()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_complaint_reports_null_points_outside_the_city(spark, request, which):
+    from tests.test_registry import _inside, _rings
+
+    data_dir = request.getfixturevalue(which)
+    nested = {r["id_denuncia"]: r for r in C.load_complaints(spark, data_dir).collect()}
+    districts = [_rings(r["geometry"]) for r in load(spark, data_dir, "districts").collect()]
+    got = {r["id_report_original"]: r for r in
+           C.complaint_reports(C.load_complaints(spark, data_dir), load(spark, data_dir, "districts")).collect()}
+    assert got.keys() == nested.keys()
+    three_hours = dt.timedelta(hours=3)
+    for cid, n in nested.items():
+        r = got[cid]
+        claims_city = n["municipio"] is not None and _fold(n["municipio"].strip(" \t\n\r")) == _fold(C.CITY)
+        inside = (n["latitude"] is not None and n["longitude"] is not None
+                  and any(_inside(n["longitude"], n["latitude"], rings) for rings in districts))
+        if claims_city and not inside:
+            assert (r["latitude"], r["longitude"]) == (None, None), cid
+        else:
+            assert (r["latitude"], r["longitude"]) == (n["latitude"], n["longitude"]), cid
+        assert r["id_report"] == "DD" + cid and r["descricao"] == n["relato"]
+        assert r["orgaos"] == [o["nome"] for o in n["orgaos"]]
+        assert [(t["tipo"], t["subtipo"]) for t in r["tipo_subtipo"]] == \
+            [(a["classe"], [x["tipo"] for x in a["tipos"]]) for a in n["assuntos"]]
+        if n["data_denuncia"] is not None:
+            assert r["data_report"] == n["data_denuncia"] + three_hours
+        assert r["updated_at"] == n["loaded_at"] + three_hours
