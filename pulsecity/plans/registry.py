@@ -423,3 +423,11 @@ pairs AS (
 SELECT codcet, codigo AS codigo_camera, nome AS nome_camera, CAST(rank AS INT) AS rank, d AS distance_m
 FROM ranked WHERE rank <= 5 AND nome IS NOT NULL
 """
+
+REGISTRY_REFERENCE_CHECK_SQL = f"""
+WITH clean AS ({R.CLEAN_READINGS_SQL}), radars AS ({RADAR_REGISTRY_CLEAN_SQL})
+SELECT codcet, count(*) AS readings
+FROM clean
+WHERE codcet IS NOT NULL AND NOT EXISTS (SELECT 1 FROM radars WHERE radars.codcet = clean.codcet)
+GROUP BY codcet
+"""

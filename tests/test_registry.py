@@ -11,6 +11,7 @@ CASES = [
     ("run_device_alias_map", G.DEVICE_ALIAS_MAP_SQL),
     ("run_cameras_clean", G.CAMERAS_CLEAN_SQL),
     ("run_radar_nearest_cameras", G.RADAR_NEAREST_CAMERAS_SQL),
+    ("run_registry_reference_check", G.REGISTRY_REFERENCE_CHECK_SQL),
 ]
 
 
@@ -118,3 +119,54 @@ def test_reconcile_prefers_registry(spark, sf001):
         assert out[r.codcet].in_registry
     clean_codes = {r.codcet for r in R.run_clean_readings(spark, sf001).collect() if r.codcet}
     assert {c for c, r in out.items() if r.observed} == clean_codes
+
+
+def _none_low(values):
+    return tuple((v is not None, v if v is not None else "") for v in values)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sites_and_activity_match_plain_python(spark, request, which):
+    import datetime as dt
+
+    data_dir = request.getfixturevalue(which)
+    devices = [r for r in G.load_devices(spark, data_dir).collect() if r["codigo_ponto_coleta"] is not None]
+    groups = {}
+    for d in devices:
+        groups.setdefault((d["origem"], d["codigo_ponto_coleta"], d["sentido"]), []).append(d)
+    got = {(r["origem"], r["codigo_ponto_coleta"], r["sentido"]): r for r in G.sites(G.load_devices(spark, data_dir)).collect()}
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        r = got[key]
+        top = max(((d["codcet"], d["local"], d["district"]) for d in rows), key=_none_low)
+        assert (r["local"], r["district"]) == top[1:]
+        for c in ("latitude", "longitude"):
+            vals = [d[c] for d in rows if d[c] is not None]
+            assert (r[c] is None) == (not vals)
+            if vals:
+                assert abs(r[c] - sum(vals) / len(vals)) <= 5.0001e-7
+        assert r["ativo"] == any(d["status"] == "ATIVO" for d in rows)
+        assert r["devices"] == len({d["codcet"] for d in rows if d["codcet"] is not None})
+
+    ids = G.run_site_ids(spark, data_dir)
+    bridge = G.device_sites(G.load_devices(spark, data_dir), ids)
+    links = {(d["codcet"], d["origem"], d["codigo_ponto_coleta"], d["sentido"]) for d in devices}
+    id_of = {(r["origem_equipamento"], r["codigo_ponto_coleta"], r["sentido"]): r["id_ponto_coleta"]
+             for r in ids.collect()}
+    assert {tuple(r) for r in bridge.collect()} == {(c, id_of[(o, s, d)], o, s, d) for c, o, s, d in links}
+
+    per_device = {}
+    for r in R.load_clean_readings(spark, data_dir).collect():
+        if r["codcet"] is not None:
+            last, n = per_device.get(r["codcet"], (None, 0))
+            per_device[r["codcet"]] = (max(last, r["datahora"]) if last else r["datahora"], n + 1)
+    activity = {r["id_ponto_coleta"]: r for r in
+                G.site_activity(ids, bridge, R.load_clean_readings(spark, data_dir)).collect()}
+    assert activity.keys() == set(id_of.values())
+    now = dt.datetime.fromisoformat(R.REPORT_NOW_UTC)
+    for key, sid in id_of.items():
+        seen = [per_device[c] for c, o, s, d in links if (o, s, d) == key and c in per_device]
+        last = max((x[0] for x in seen), default=None)
+        r = activity[sid]
+        assert r["ultima_leitura"] == last and r["total_leituras"] == sum(x[1] for x in seen)
+        assert r["ativo_24h"] == (last is not None and last >= now - dt.timedelta(hours=24))
