@@ -131,3 +131,36 @@ def test_complaint_reports_null_points_outside_the_city(spark, request, which):
         if n["data_denuncia"] is not None:
             assert r["data_report"] == n["data_denuncia"] + three_hours
         assert r["updated_at"] == n["loaded_at"] + three_hours
+
+
+def _part(s):
+    if s is None:
+        return None
+    t = re.sub(f"^{WS}+|{WS}+$", "", s)
+    return t if t != "" and t.lower() not in C.ADDRESS_PLACEHOLDERS else None
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_addresses_and_keyword_alerts_match_plain_python(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    feed = load(spark, data_dir, "complaint_feed")
+    wide = {r["id_denuncia"]: r for r in C.complaints_wide(feed).collect()}
+    got = {r["id_denuncia"]: r for r in C.complaint_addresses(C.complaints_wide(feed)).collect()}
+    assert got.keys() == wide.keys()
+    for cid, w in wide.items():
+        street = _part(w["logradouro"])
+        first = " ".join(p for p in (_part(w["logradouro_tipo"]), street) if p) if street else None
+        parts = [p for p in (first, _part(w["numero_logradouro"]), _part(w["bairro"]), _part(w["municipio"]),
+                             _part(w["estado"])) if p]
+        has_xy = w["latitude"] not in (None, 0) and w["longitude"] not in (None, 0)
+        want = (", ".join(parts) if parts else None, has_xy, street is not None, street is not None and not has_xy)
+        r = got[cid]
+        assert (r["endereco"], r["has_coordinates"], r["valid_address"], r["geocodable"]) == want, cid
+
+    cursor = dt.datetime.fromisoformat(C.KEYWORD_CURSOR_LOCAL)
+    pattern = re.compile("|".join(C.ALERT_KEYWORDS))
+    nested = C.complaints_nested(feed).collect()
+    want_ids = {n["id_denuncia"] for n in nested
+                if n["loaded_at"] > cursor and n["relato"] is not None and pattern.search(n["relato"].lower())}
+    alerts = C.keyword_alerts(C.complaints_nested(feed)).collect()
+    assert sorted(r["id_denuncia"] for r in alerts) == sorted(want_ids)
