@@ -158,11 +158,15 @@ def merge_partitions(spark: SparkSession, fresh: DataFrame, target_path: str, ke
     Keys must determine the partition values, so a key's versions meet in one partition.
     The merged partitions are first committed to ``stage_path`` and then copied over
     the target; if ``stage_path`` already holds a committed result (a retried batch),
-    that result is reused, so replaying a batch after a failure gives the same table.
+    that result is reused, so replaying a batch after a failure gives the same table.  A
+    stage whose copy finished is merged anew from the current table instead.
     Returns the merged rows of the touched partitions.
     """
     parts = list(partition_by)
     staged = read_or_none(spark, stage_path, fresh.schema)
+    if staged is not None and is_done(spark, stage_path):
+        # The copy of this stage finished before: the table is consistent, merge anew.
+        stage_path, staged = f"{stage_path}-{uuid.uuid4().hex}", None
     if staged is None:
         stored = read_or_none(spark, target_path, fresh.schema)
         both = fresh
@@ -174,4 +178,5 @@ def merge_partitions(spark: SparkSession, fresh: DataFrame, target_path: str, ke
         staged = spark.read.schema(fresh.schema).parquet(stage_path)
     staged = staged.select(*fresh.columns)
     overwrite_partitions(staged, target_path, parts)
+    mark_done(spark, stage_path)
     return staged
