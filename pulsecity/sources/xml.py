@@ -6,8 +6,8 @@ are child lists; the address and the GPS point are child elements.  Each export
 named after its load time (``yyyyMMdd_HHmmss_ffffff...``), which becomes the staged
 ``file_name`` of its complaints.
 
-Spark's XML source splits the files into ``<denuncia>`` records on the executors, so an
-export of any size is read in parallel under a fixed schema (no inference pass).
+Spark's XML source parses the export files into ``<denuncia>`` records on the
+executors, many files in parallel, under a fixed schema (no inference pass).
 """
 
 from __future__ import annotations
