@@ -55,13 +55,18 @@ def latest_batch(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """Keep every row of the newest version per key (a dense-rank-1 filter).
 
     The newest version is found with a partial ``max`` aggregate per key and joined
-    back on (key, version), so no task has to hold a whole key group.
+    back on the key alone, keeping rows whose version is not below it, so no task has
+    to hold a whole key group.  The result stays hash-partitioned by the key, so a
+    following aggregate by the key adds no shuffle.
     """
     keys = list(keys)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     versioned = df.withColumn("_version", F.struct(*order_cols))
-    newest = versioned.groupBy(*keys).agg(F.max("_version").alias("_version"))
-    return versioned.join(newest, keys + ["_version"], "left_semi").drop("_version")
+    renamed = [f"_newest_key{i}" for i in range(len(keys))]
+    newest = (versioned.groupBy(*keys).agg(F.max("_version").alias("_newest"))
+              .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_newest"))
+    cond = [F.col(k) == F.col(r) for k, r in zip(keys, renamed)] + [F.col("_version") >= F.col("_newest")]
+    return versioned.join(newest, cond, "left_semi").drop("_version")
 
 
 def mutual_latest(df: DataFrame, a: str, b: str, order: str) -> DataFrame:
