@@ -37,6 +37,12 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
+def in_fold(id_col: str, folds: int, fold: int) -> Column:
+    """Whether a row is in one of ``folds`` by the CRC-32 of its id as text; a null id is empty."""
+    text = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
+    return F.crc32(text.cast("binary")) % folds == fold
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
