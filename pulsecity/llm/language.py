@@ -13,10 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecity.llm.texts import CHUNK_BYTES, Backoff, batch, range_hashes
+from pulsecity.llm.texts import CHUNK_BYTES, Backoff, batch, in_fold, range_hashes
 from pulsecity.sources.tables import load
 
 ORDER = 5
@@ -222,14 +222,9 @@ def name_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id"
                  "rejected boolean").withColumnRenamed("id", id_col)
 
 
-def _held_out(divisor: int, remainder: int) -> Column:
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    return F.crc32(key.cast("binary")) % divisor == remainder
-
-
 def run_name_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled ones that are not held out."""
     docs = load(spark, data_dir, "documents")
-    model = learn_languages(docs.where(~_held_out(4, 2)))
-    out = name_languages(docs, model).withColumn("held_out", _held_out(4, 2))
+    model = learn_languages(docs.where(~in_fold("doc_id", 4, 2)))
+    out = name_languages(docs, model).withColumn("held_out", in_fold("doc_id", 4, 2))
     return out.select("doc_id", "held_out", "lang_pred", "score", "nats", "rejected")
