@@ -95,7 +95,8 @@ class _Encoder:
         ids = self.flat[_ragged(begin[full], self.size[full])]
         tokens = np.bincount(np.insert(rows, ends, np.arange(len(texts))),
                              weights=self.size[full], minlength=len(texts)).astype(np.int64)
-        return ids, np.append(0, np.cumsum(tokens)), rows, np.unique(word, return_inverse=True)[1]
+        number = np.cumsum(np.bincount(word, minlength=1) > 0) - 1  # of the words in this block
+        return ids, np.append(0, np.cumsum(tokens)), rows, number[word]
 
 
 _encoders: dict[str, _Encoder] = {}
