@@ -3,8 +3,9 @@
 Of each hash function's minimum over a document's word shingles only two bits are kept, packed into
 a short signature.  Bands of whole minima bring up candidates; comparing the packed bits estimates
 their similarity, corrected for chance agreement; the full shingle sets then confirm each link.
-Equal sets are one node, and a bucket's documents are compared with its centre first, so a large
-group of copies never forms all its pairs.
+Equal sets are one node, and a bucket's documents are compared with its centre first.  Only those of
+a cluster that this leaves apart are compared with the rest, in blocks that look up full sets in an
+index, so a large group of copies never forms all its pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ WORDS, SIMILARITY = 5, 0.8
 MINIMA, BAND = 128, 5
 #: Standard errors by which an estimate may fall short before a candidate is dropped.
 SLACK = 3.5
+#: Estimated similarity to a centre from which on a document is in its cluster.
+CLUSTER = 0.5
+#: Documents of a cluster that share an index.
+BLOCK = 2000
 _SEEDS = mix(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64)).reshape(2, -1)
 
 
@@ -93,6 +98,34 @@ def _confirm(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield b.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+def _compare(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between a block's documents and those asked about, one for each other group."""
+    per_cent = round(100 * similarity)
+    table = table.combine_chunks()
+    asks = table["asks"].to_numpy()
+    ids, labels = table["id"].to_numpy(), table["label"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["shingles"]]
+    size = np.array([len(x) for x in sets])
+    members = np.flatnonzero(~asks)
+    out: list[tuple[int, int]] = []
+    if len(members) and asks.any():
+        every = np.concatenate([sets[i] for i in members])
+        owner = np.repeat(np.arange(len(members)), size[members])
+        by = np.argsort(every, kind="stable")
+        every, owner = every[by], owner[by]
+        for i in np.flatnonzero(asks):
+            begin, end = (np.searchsorted(every, sets[i], side) for side in ("left", "right"))
+            n = end - begin
+            at = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
+            both = np.bincount(owner[at], minlength=len(members))
+            like = members[100 * both >= per_cent * (size[i] + size[members] - both)]
+            like = like[labels[like] != labels[i]]
+            _, one = np.unique(labels[like], return_index=True)
+            out += [(ids[i], ids[j]) for j in like[one]]
+    return pa.table({"a": pa.array([x for x, _ in out], pa.int64()),
+                     "b": pa.array([y for _, y in out], pa.int64())})
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, label)`` for every id in links ``(a, b)``: the smallest id that it can reach."""
     edges = stored(links.union(links.select("b", "a")).distinct(), "edges")
@@ -135,8 +168,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .agg(F.max_by("id", F.struct("pull", -F.col("id"))).alias("centre")))
     bits = stored(heads.join(pull, heads["doc_id"] == pull["id"], "left_semi")
                   .select(F.col("doc_id").alias("id"), "bits").dropDuplicates(["id"]), "bits")
-    sets = stored(_full_sets(rows.join(bits, rows["doc_id"] == bits["id"], "left_semi"), words),
-                  "sets")
+    # The list of candidates grows with the input, so it is never broadcast.
+    sets = stored(_full_sets(rows.join(bits.hint("merge"), rows["doc_id"] == bits["id"], "left_semi"),
+                             words), "sets")
     least = similarity - SLACK * ((0.25 + 0.75 * similarity) * 0.75 * (1 - similarity)
                                   / MINIMA) ** 0.5 / 0.75
 
@@ -146,29 +180,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             lambda batches: _confirm(batches, similarity), "a bigint, b bigint"), "links")
 
     bits_a, bits_b = (bits.select(F.col("id").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    pairs = (crowded.join(centre, "band").where("id <> centre")
-             .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-             .join(bits_a, "a").join(bits_b, "b").where(_estimate("bits_a", "bits_b") >= least))
-    found = links(pairs.select("a", "b"))
-    while True:
-        # Whoever is not yet with a bucket's centre is compared with all others of the bucket, and
-        # the most similar one of every other group is tried, until that brings no new link.
-        label = components(found)
-        marked = (crowded.join(label, "id", "left").join(bits, "id")
-                  .select("band", "id", "bits", F.coalesce("label", "id").alias("label")))
-        main = centre.join(label, centre["centre"] == label["id"], "left").select(
-            "band", F.coalesce("label", "centre").alias("main"))
-        marked = stored(marked.join(main, "band"), "marked")
-        a, b = (marked.select("band", "main", *[F.col(c).alias(f"{c}_{x}") for c in
-                                                ("id", "label", "bits")]) for x in "ab")
-        new = (a.where("label_a <> main").drop("main").join(b.drop("main"), "band")
-               .where("label_a <> label_b").where(_estimate("bits_a", "bits_b") >= least)
-               .groupBy(F.col("id_a").alias("a"), "label_b")
-               .agg(F.max_by("id_b", F.struct(_estimate("bits_a", "bits_b"), "id_b")).alias("b")))
-        more = links(new.select("a", "b"))
-        if more.isEmpty():
-            break
-        found = found.union(more)
+    stars = stored(
+        crowded.join(centre, "band").where("id <> centre")
+        .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+        .join(bits_a, "a").join(bits_b, "b")
+        .select("a", "b", _estimate("bits_a", "bits_b").alias("like")), "stars")
+    found = links(stars.where(F.col("like") >= least))
+    found = found.union(_strays(stars, components(found), sets, similarity))
+    label = components(found)
     whole = (full.select("doc_id", "same", "n_shingles").join(groups, ["same", "n_shingles"])
              .join(label.withColumnRenamed("id", "head"), "head", "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("label", "head")).alias("component_id")))
@@ -178,6 +197,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def _strays(stars: DataFrame, label: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that the centres missed: compare whoever is not in a cluster's largest group."""
+    near = components(stars.where(F.col("like") >= CLUSTER).select("a", "b"))
+    near = stored(near.withColumnRenamed("label", "cluster").join(label, "id", "left")
+                  .select("id", "cluster", F.coalesce("label", "id").alias("label")), "clusters")
+    main = (near.groupBy("cluster", "label").agg(F.count("*").alias("n")).groupBy("cluster")
+            .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"),
+                 F.count("*").alias("groups")).where("groups > 1"))
+    mixed = near.join(main, "cluster").withColumn(
+        "blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    members = mixed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    asking = mixed.where("label <> main").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = (members.withColumn("asks", F.lit(False)).union(asking.withColumn("asks", F.lit(True)))
+            .join(sets, "id").select("cluster", "block", "id", "label", "asks", "shingles"))
+    return stored(rows.groupBy("cluster", "block").applyInArrow(
+        lambda table: _compare(table, similarity), "a bigint, b bigint"), "links")
+
+
 def _full_sets(rows: DataFrame, words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("id", pa.int64()), ("shingles", pa.binary())])
