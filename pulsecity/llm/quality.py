@@ -78,7 +78,7 @@ def _vector() -> dict[str, Column]:
 
     Repeats are left to the base rules: one repeated line is far from the rule, yet no fault.
     """
-    return {"x0": F.log(F.greatest(F.col("word_chars") / F.col("n_words"), F.lit(1))),
+    return {"x0": F.log(F.greatest(F.col("word_chars") / F.greatest("n_words", F.lit(1)), F.lit(1))),
             "x1": _share("n_symbols", "word_chars"), "x2": _share("n_capitals", "word_chars"),
             "x3": _share("n_marks", "word_chars")}
 
