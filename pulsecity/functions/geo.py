@@ -116,22 +116,50 @@ def distance_to_shape_m(shape: Column, lat: Column, lon: Column) -> Column:
     return F.when(contains(shape, lon, lat), F.lit(0.0)).otherwise(closest)
 
 
-def area_centroid(shape: Column) -> Column:
-    """struct(x, y): the point itself, or the shoelace area centroid of the outer ring."""
-    ring = shape["rings"][0]
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _ring_moments(ring: Column, origin: Column, sign: Column) -> Column:
+    """struct(a, x, y): twice the area and its first moments about ``origin``, times six."""
     n = F.size(ring)
 
-    def term(i):
-        a, b = ring[i], ring[(i + 1) % n]
-        return a["x"] * b["y"] - b["x"] * a["y"]
-
-    idx = F.sequence(F.lit(0), n - 1)
-    a2 = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + term(i))
-    cx = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + (ring[i]["x"] + ring[(i + 1) % n]["x"]) * term(i))
-    cy = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + (ring[i]["y"] + ring[(i + 1) % n]["y"]) * term(i))
-    poly = F.struct((cx / (3 * a2)).alias("x"), (cy / (3 * a2)).alias("y"))
-    return F.when(is_area(shape) & (a2 != 0), poly).otherwise(
-        F.struct(ring[0]["x"].alias("x"), ring[0]["y"].alias("y")))
+    def add(acc, k):
+        a, b = ring[k], ring[(k + 1) % n]
+        ax, ay, bx, by = (a["x"] - origin["x"], a["y"] - origin["y"],
+                          b["x"] - origin["x"], b["y"] - origin["y"])
+        return _let(ax * by - bx * ay, lambda cross: F.struct(
+            (acc["a"] + cross).alias("a"), (acc["x"] + (ax + bx) * cross).alias("x"),
+            (acc["y"] + (ay + by) * cross).alias("y")))
+
+    zero = F.struct(*[F.lit(0.0).alias(c) for c in "axy"])
+    return F.aggregate(F.sequence(F.lit(0), n - 1), zero, add, lambda t: F.struct(
+        *[(t[c] * F.signum(t["a"]) * sign).alias(c) for c in "axy"]))
+
+
+def area_centroid(shape: Column) -> Column:
+    """struct(x, y): the point itself, or the area centroid of all parts without their holes.
+
+    Sums run over offsets from the first vertex, so a shape of a few metres loses no precision.
+    A ring whose first vertex lies inside an odd number of other rings is a hole.
+    """
+    def centre(s):
+        rings, origin = s["rings"], s["rings"][0][0]
+
+        def part(ring, i):
+            around = F.aggregate(
+                F.sequence(F.lit(0), F.size(rings) - 1), F.lit(0), lambda acc, j: acc + F.when(
+                    j == i, 0).otherwise(_ring_crossings(rings[j], ring[0]["x"], ring[0]["y"]) % 2))
+            return _ring_moments(ring, origin, F.when(around % 2 == 1, -1.0).otherwise(1.0))
+
+        total = F.aggregate(F.transform(rings, part), F.struct(*[F.lit(0.0).alias(c) for c in "axy"]),
+                            lambda t, m: F.struct(*[(t[c] + m[c]).alias(c) for c in "axy"]))
+        return _let(total, lambda t: F.when(is_area(s) & (t["a"] != 0), F.struct(*[
+            (origin[c] + t[c] / (3 * t["a"])).alias(c) for c in "xy"])).otherwise(
+            F.struct(origin["x"].alias("x"), origin["y"].alias("y"))))
+
+    return F.when(shape.isNotNull(), _let(shape, centre))
 
 
 def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterations: int = 15) -> Column:

@@ -67,10 +67,3 @@ def latest_batch(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
               .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_newest"))
     cond = [F.col(k) == F.col(r) for k, r in zip(keys, renamed)] + [F.col("_version") >= F.col("_newest")]
     return versioned.join(newest, cond, "left_semi").drop("_version")
-
-
-def mutual_latest(df: DataFrame, a: str, b: str, order: str) -> DataFrame:
-    """Rows that are the newest both for their ``a`` value and for their ``b`` value."""
-    newest_a = latest_per_key(df, [a], [order])
-    newest_b = latest_per_key(df, [b], [order])
-    return newest_a.join(newest_b.select(a, b, order), [a, b, order], "left_semi")

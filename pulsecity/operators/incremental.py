@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecity.operators.dedup import latest_batch
-from pulsecity.operators.joins import broadcast_if_small
 from pulsecity.sources.tables import write_table
 
 
@@ -114,7 +113,7 @@ def update_matched(spark: SparkSession, target_path: str, patch: DataFrame, keys
     keys, cols = list(keys), list(cols)
     target = spark.read.parquet(target_path)
     new = patch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
-    joined = target.join(broadcast_if_small(new), keys, "left")
+    joined = target.join(new, keys, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     out = []
     for f in target.schema.fields:
@@ -171,7 +170,7 @@ def merge_partitions(spark: SparkSession, fresh: DataFrame, target_path: str, ke
         stored = read_or_none(spark, target_path, fresh.schema)
         both = fresh
         if stored is not None:
-            touched = broadcast_if_small(fresh.select(*parts).distinct())
+            touched = fresh.select(*parts).distinct()
             both = stored.select(*fresh.columns).join(touched, parts, "left_semi").unionByName(fresh)
         merged = latest_batch(both, keys, [version])
         write_table(merged, stage_path, partition_by=parts)

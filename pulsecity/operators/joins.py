@@ -1,42 +1,10 @@
-"""Lookups, anti and semi joins, and the size check behind every broadcast."""
+"""Calendars for joins."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Registries and code tables (vehicle types, aliases, districts, contexts) are
-# broadcast only after a row count shows they fit this bound.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is proven to be at most ``max_rows``.
-
-    Above the bound the frame is returned as it is and Spark plans a shuffle join.
-    The count runs on the (small) registry only.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left join to a dimension table, broadcasting it when its size is proven small."""
-    return df.join(broadcast_if_small(dim, max_rows), on, how)
-
-
-def exclude(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` with no match in ``other`` (anti join)."""
-    return df.join(broadcast_if_small(other), on, "left_anti")
-
-
-def keep_matching(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` with a match in ``other`` (semi join)."""
-    return df.join(broadcast_if_small(other), on, "left_semi")
-
 
 def date_spine(keys: DataFrame, start: str, end: str, name: str = "date") -> DataFrame:
     """Every key row times every day from ``start`` to ``end`` inclusive.
@@ -46,9 +14,3 @@ def date_spine(keys: DataFrame, start: str, end: str, name: str = "date") -> Dat
     s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     days = F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY"))).otherwise(F.array())
     return keys.withColumn(name, F.explode(days))
-
-
-def union_prefer(new: DataFrame, old: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``new`` plus the rows of ``old`` whose key is absent from ``new``."""
-    keep_old = old.join(new.select(*keys).distinct(), list(keys), "left_anti")
-    return new.unionByName(keep_old.select(*new.columns))

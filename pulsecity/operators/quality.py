@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsecity.operators.joins import broadcast_if_small
 
 ERROR = "error"
 WARN = "warn"
@@ -110,7 +109,7 @@ def references(col: str, parent: DataFrame, key: str, severity: str = ERROR,
 
     def failing(df: DataFrame) -> DataFrame:
         present = df.filter(F.col(col).isNotNull())
-        return present.join(broadcast_if_small(keys), present[col] == keys["_ref"], "left_anti")
+        return present.join(keys, present[col] == keys["_ref"], "left_anti")
 
     return Check(name or f"{col}_references", severity, failing=failing)
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsecity.functions.geo import EARTH_RADIUS_M, bbox, contains, haversine_m, parse_wkt
-from pulsecity.operators.joins import broadcast_if_small
 
 
 def _cell(v, size: float):
@@ -37,27 +36,25 @@ def assign_region(points: DataFrame, lat: str, lon: str, polygons: DataFrame, ge
                   name: str, out: str, cell_deg: float = 0.05) -> DataFrame:
     """Left point-in-polygon join: ``out`` is ``name`` of the polygon containing the point.
 
-    Points with a NULL coordinate, or inside no polygon, get NULL.  The polygon side
-    is exploded to grid cells and joined on the point's cell, then tested exactly.
+    Points with a NULL coordinate, or inside no polygon, get NULL; where polygons overlap, the
+    first name in order counts.  Each grid cell has one row with the polygons that touch it, so the
+    join keeps every point once; the polygons are then tested exactly.
     """
-    cells = broadcast_if_small(polygon_cells(polygons, geometry, cell_deg)
-                               .select(F.col(name).alias(out), "_shape", "_cx", "_cy"))
+    near = (polygon_cells(polygons, geometry, cell_deg)
+            .groupBy(F.col("_cx").alias("_pcx"), F.col("_cy").alias("_pcy"))
+            .agg(F.sort_array(F.collect_list(F.struct(F.col(name).alias("name"), "_shape"))).alias("_near")))
     pts = points.withColumn("_pcx", _cell(F.col(lon), cell_deg)).withColumn("_pcy", _cell(F.col(lat), cell_deg))
-    cond = ((pts["_pcx"] == cells["_cx"]) & (pts["_pcy"] == cells["_cy"])
-            & contains(cells["_shape"], pts[lon], pts[lat]))
-    return pts.join(cells, cond, "left").drop("_pcx", "_pcy", "_cx", "_cy", "_shape")
+    inside = F.filter("_near", lambda p: contains(p["_shape"], F.col(lon), F.col(lat)))
+    return (pts.join(near, ["_pcx", "_pcy"], "left").withColumn(out, F.get(inside, F.lit(0))["name"])
+            .drop("_pcx", "_pcy", "_near"))
 
 
 def inside_any(points: DataFrame, lat: str, lon: str, polygons: DataFrame, geometry: str,
                out: str, cell_deg: float = 0.05) -> DataFrame:
     """Add boolean ``out``: the point lies inside at least one polygon (NULL coordinates: false)."""
-    cells = broadcast_if_small(polygon_cells(polygons, geometry, cell_deg).select("_shape", "_cx", "_cy"))
-    pts = points.withColumn("_pcx", _cell(F.col(lon), cell_deg)).withColumn("_pcy", _cell(F.col(lat), cell_deg))
-    cond = ((pts["_pcx"] == cells["_cx"]) & (pts["_pcy"] == cells["_cy"])
-            & contains(cells["_shape"], pts[lon], pts[lat]))
-    hits = pts.join(cells, cond, "left_semi").withColumn(out, F.lit(True))
-    misses = pts.join(cells, cond, "left_anti").withColumn(out, F.lit(False))
-    return hits.unionByName(misses).drop("_pcx", "_pcy")
+    named = polygons.select(F.lit("").alias("_name"), F.col(geometry))
+    found = assign_region(points, lat, lon, named, geometry, "_name", out, cell_deg)
+    return found.withColumn(out, F.col(out).isNotNull())
 
 
 # --------------------------------------------------------------------------- nearest
@@ -80,10 +77,9 @@ def nearest(left: DataFrame, left_key: Sequence[str], left_lat: str, left_lon: s
     broken by ``right_key``) and ``distance_m``.  Rows with NULL coordinates are
     skipped on both sides.
 
-    Candidates come from a square ring of grid cells around the query cell.  A query
-    is settled once its k-th candidate lies within the distance the ring is known to
-    cover (or the ring covers the cap, or every right row); the others are retried
-    with a ring twice as wide.  The per-round candidate sets are checkpointed to the
+    Candidates come from the query's grid cell and the eight around it.  A query is settled
+    once its k-th candidate lies within the distance these are known to cover (or they
+    cover the cap, or every right row); the others are retried with cells twice as wide.  The per-round candidate sets are checkpointed to the
     shared folder so each round is computed once.
     """
     left_key = list(left_key)
@@ -105,31 +101,28 @@ def nearest(left: DataFrame, left_key: Sequence[str], left_lat: str, left_lon: s
         # About k right rows per cell on average, so the first ring usually settles a query.
         area = max((stats["b"] - stats["a"]) * (stats["d"] - stats["c"]), 1e-6)
         cell_deg = min(max(math.sqrt(area * k / stats["n"]), 0.002), 1.0)
-    cams = cams.withColumn("_cx", _cell(F.col("_rlon"), cell_deg)).withColumn("_cy", _cell(F.col("_rlat"), cell_deg))
-    span = (math.floor(stats["a"] / cell_deg), math.floor(stats["b"] / cell_deg),
-            math.floor(stats["c"] / cell_deg), math.floor(stats["d"] / cell_deg))
-    cams = broadcast_if_small(cams)
-
-    pending = (queries.withColumn("_qcx", _cell(F.col("_qlon"), cell_deg))
-               .withColumn("_qcy", _cell(F.col("_qlat"), cell_deg)))
-    results = []
-    r = 1
+    pending, results, size = queries, [], cell_deg
     while True:
-        ring = (pending
-                .withColumn("_cx", F.explode(F.sequence(F.col("_qcx") - r, F.col("_qcx") + r)))
-                .withColumn("_cy", F.explode(F.sequence(F.col("_qcy") - r, F.col("_qcy") + r))))
-        cand = ring.join(cams, ["_cx", "_cy"]).withColumn(
+        span = [math.floor(stats[c] / size) for c in "abcd"]
+        placed = (pending.withColumn("_qcx", _cell(F.col("_qlon"), size))
+                  .withColumn("_qcy", _cell(F.col("_qlat"), size)))
+        ring = (placed
+                .withColumn("_cx", F.explode(F.sequence(F.col("_qcx") - 1, F.col("_qcx") + 1)))
+                .withColumn("_cy", F.explode(F.sequence(F.col("_qcy") - 1, F.col("_qcy") + 1))))
+        celled = (cams.withColumn("_cx", _cell(F.col("_rlon"), size))
+                  .withColumn("_cy", _cell(F.col("_rlat"), size)))
+        cand = ring.join(celled, ["_cx", "_cy"]).withColumn(
             "distance_m", haversine_m(F.col("_qlat"), F.col("_qlon"), F.col("_rlat"), F.col("_rlon")))
         if max_m is not None:
             cand = cand.filter(F.col("distance_m") <= max_m)
         w = Window.partitionBy("_lk").orderBy("distance_m", "_rk")
         top = (cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
                .select("_lk", *out_cols).checkpoint())
-        covers_all = ((F.col("_qcx") - r <= span[2]) & (F.col("_qcx") + r >= span[3])
-                      & (F.col("_qcy") - r <= span[0]) & (F.col("_qcy") + r >= span[1]))
-        covered = _covered_m(F.col("_qlat"), r, cell_deg)
+        covers_all = ((F.col("_qcx") - 1 <= span[2]) & (F.col("_qcx") + 1 >= span[3])
+                      & (F.col("_qcy") - 1 <= span[0]) & (F.col("_qcy") + 1 >= span[1]))
+        covered = _covered_m(F.col("_qlat"), 1, size)
         summary = top.groupBy("_lk").agg(F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_kth"))
-        status = (pending.join(summary, "_lk", "left")
+        status = (placed.join(summary, "_lk", "left")
                   .withColumn("_done", F.coalesce(
                       covers_all
                       | ((F.col("_n") == k) & (F.col("_kth") <= covered))
@@ -140,7 +133,7 @@ def nearest(left: DataFrame, left_key: Sequence[str], left_lat: str, left_lon: s
         pending = status.filter(~F.col("_done")).select(*pending.columns)
         if pending.limit(1).count() == 0:
             break
-        r *= 2
+        size *= 2
     out = results[0]
     for extra in results[1:]:
         out = out.unionByName(extra)

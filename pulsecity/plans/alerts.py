@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pulsecity.operators.dedup import first_per_key
 from pulsecity.operators.enrich import ClientFactory
 from pulsecity.operators.incremental import only_new, read_or_none
-from pulsecity.operators.joins import broadcast_if_small
 from pulsecity.plans import enrichment as E
 from pulsecity.plans.contexts import context_nearby_events, report_context_matches
 from pulsecity.sources.tables import write_table
@@ -32,7 +31,7 @@ def _lookback(ts: Column, now_utc: str, minutes: int) -> Column:
 
 
 def _subscribers(contexts: DataFrame) -> DataFrame:
-    return broadcast_if_small(contexts.select("id_contexto", "nome", "city_wide", "solicitantes"))
+    return contexts.select("id_contexto", "nome", "city_wide", "solicitantes")
 
 
 def group_alerts(judged: DataFrame, assessed: DataFrame, contexts: DataFrame, run_at_utc: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulsecity.functions.text import squish, strip_accents, trim_ws
 from pulsecity.functions.timecols import file_load_time, from_local, parse_wall
 from pulsecity.operators.dedup import latest_batch
-from pulsecity.operators.incremental import append_new, upsert
+from pulsecity.operators.incremental import append_new, read_or_none, upsert
 from pulsecity.operators.spatial import inside_any
 from pulsecity.plans.incidents import REPORT_COLUMNS, TIPO_SUBTIPO
 from pulsecity.session import LOCAL_TZ, scratch_path
@@ -294,9 +294,14 @@ def run_complaint_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_keyword_alerts(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
-    """Keyword alerts appended to an outbox, each complaint once."""
-    alerts = keyword_alerts(load_complaints(spark, data_dir))
+    """Keyword alerts appended to an outbox, each complaint once.
+
+    A run starts after the greatest load time in the outbox.
+    """
     path = outbox or scratch_path(spark, "keyword_alert_outbox")
+    sent = read_or_none(spark, path)
+    cursor = keyword_cursor(sent).first()["cursor"] if sent is not None else None
+    alerts = keyword_alerts(load_complaints(spark, data_dir), str(cursor or KEYWORD_CURSOR_LOCAL))
     return append_new(spark, alerts, path, ["id_denuncia"])
 
 

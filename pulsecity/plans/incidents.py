@@ -14,7 +14,7 @@ from pulsecity.functions.delaytext import delay_text
 from pulsecity.functions.text import trim_ws
 from pulsecity.functions.timecols import from_local, to_local
 from pulsecity.operators.dedup import first_per_key
-from pulsecity.operators.incremental import append_new
+from pulsecity.operators.incremental import append_new, read_or_none, upsert
 from pulsecity.operators.spatial import nearest
 from pulsecity.plans.registry import NEAREST_K, cameras_clean
 from pulsecity.session import LOCAL_TZ, scratch_path
@@ -236,10 +236,13 @@ def run_incident_nearest_cameras(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_incident_alerts(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
-    """Alert rows appended to an outbox; the next cursor is the greatest load time alerted."""
-    alerts = incident_alerts(load_incidents(spark, data_dir),
-                             cameras_clean(load(spark, data_dir, "city_cameras")))
+    """Alert rows appended to an outbox; each run starts after the greatest load time there."""
     path = outbox or scratch_path(spark, "incident_alert_outbox")
+    sent = read_or_none(spark, path)
+    cursor = next_alert_cursor(sent).first()["cursor"] if sent is not None else None
+    alerts = incident_alerts(load_incidents(spark, data_dir),
+                             cameras_clean(load(spark, data_dir, "city_cameras")),
+                             cursor_local=str(cursor or ALERT_CURSOR_LOCAL))
     stored = append_new(spark, alerts, path, ["id_ocorrencia"])
     return stored.drop("timestamp_insercao")
 
@@ -249,8 +252,10 @@ def next_alert_cursor(outbox: DataFrame) -> DataFrame:
     return outbox.agg(F.max("timestamp_insercao").alias("cursor"))
 
 
-def run_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incident_reports(load_incidents(spark, data_dir))
+def run_incident_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Incident reports merged into the stored report table by id_report."""
+    path = target or scratch_path(spark, "incident_reports")
+    return upsert(spark, incident_reports(load_incidents(spark, data_dir)), path, ["id_report"])
 
 
 # --------------------------------------------------------------------------- reference SQL

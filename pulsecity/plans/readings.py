@@ -16,7 +16,7 @@ from pulsecity.functions.timecols import (from_local, hours_between, local_date,
                                           seconds_between, to_local)
 from pulsecity.operators.dedup import latest_per_key
 from pulsecity.operators.incremental import read_or_none, since_watermark
-from pulsecity.operators.joins import broadcast_if_small, date_spine
+from pulsecity.operators.joins import date_spine
 from pulsecity.session import LOCAL_TZ, scratch_path
 from pulsecity.sources.tables import load, read_back, write_table
 
@@ -80,7 +80,7 @@ def resolve_device_id(df: DataFrame, aliases: DataFrame, with_rule: bool = False
 
     A legacy number with several alias codes yields one row per code.
     """
-    pairs = broadcast_if_small(alias_pairs(aliases).withColumnRenamed("codcet", "_alias"))
+    pairs = alias_pairs(aliases).withColumnRenamed("codcet", "_alias")
     out = df.join(pairs, "camera_numero", "left")
     padded = padded_code(F.col("camera_numero"))
     out = out.withColumn("codcet", F.coalesce(F.col("_alias"), padded))
@@ -92,7 +92,7 @@ def resolve_device_id(df: DataFrame, aliases: DataFrame, with_rule: bool = False
 
 def normalize_readings(df: DataFrame, types: DataFrame) -> DataFrame:
     """Placeholder for unread plates, southern/western coordinates, mapped vehicle type."""
-    vt = broadcast_if_small(vehicle_type_lookup(types))
+    vt = vehicle_type_lookup(types)
     out = (df.withColumn("_vt_key", F.upper(trim_ws(F.col("tipoveiculo"))))
            .join(vt, "_vt_key", "left"))
     return (out
@@ -106,8 +106,7 @@ def normalize_readings(df: DataFrame, types: DataFrame) -> DataFrame:
 
 def drop_quarantined(df: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Remove readings of devices under quarantine (by code, or by raw id when unresolved)."""
-    codes = broadcast_if_small(
-        quarantine.select(F.col("codigo_equipamento").alias("_q")).distinct())
+    codes = (quarantine.select(F.col("codigo_equipamento").alias("_q")).distinct())
     key = F.coalesce(F.col("codcet"), F.col("camera_numero"))
     return df.join(codes, key == F.col("_q"), "left_anti")
 
@@ -279,23 +278,21 @@ def device_inactivity(clean: DataFrame, start: str = INACTIVITY_START, end: str
                     "max_datahora_captura"))
 
 
-def previous_next(clean: DataFrame, start: str = INACTIVITY_START, end: str = INACTIVITY_END,
-                  tz: str = LOCAL_TZ) -> DataFrame:
+def previous_next(clean: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Previous and next reading time of every reading; silent days get a midnight row.
 
     Readings are ordered by time within small (device, minute) buckets; the first
     and last reading of a bucket take their outer neighbour from a window over the
     bucket aggregates.  A device sending a tenth of all rows thus sorts one minute of
-    its readings per window partition, never an hour or a day of them.  A day without readings gets a row at local midnight whose
-    previous reading is the last one before that day and whose next reading is the
-    first one after it.
+    its readings per window partition, never an hour or a day of them.  From the first to
+    the last day of all readings, a device's day without readings gets a row at local
+    midnight whose previous reading is the last one before that day and whose next
+    reading is the first one after it.
     """
     device = ["codcet", "empresa"]
-    s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     rows = (clean.filter(F.col("codcet").isNotNull())
             .select(*device, "datahora")
             .withColumn("date", local_date(F.col("datahora"), tz))
-            .filter((F.col("date") >= s) & (F.col("date") <= e))
             .withColumn("_minute", F.date_trunc("minute", F.col("datahora"))))
 
     buckets = (rows.groupBy(*device, "date", "_minute")
@@ -316,7 +313,8 @@ def previous_next(clean: DataFrame, start: str = INACTIVITY_START, end: str = IN
 
     days = rows.groupBy(*device, "date").agg(F.min("datahora").alias("_dmin"),
                                                F.max("datahora").alias("_dmax"))
-    spine = date_spine(days.select(*device).distinct(), start, end)
+    first, last = days.agg(F.min("date")).scalar(), days.agg(F.max("date")).scalar()
+    spine = days.select(*device).distinct().withColumn("date", F.explode(F.sequence(first, last)))
     wd = Window.partitionBy(*device).orderBy("date")
     silent = (spine.join(days, device + ["date"], "left")
               .withColumn("_before", F.last("_dmax", ignorenulls=True)
@@ -349,7 +347,7 @@ def radar_network_readings(raw: DataFrame, types: DataFrame, aliases: DataFrame,
     out = resolve_device_id(normalize_readings(latest, types), aliases)
     return drop_quarantined(out, quarantine).select(
         *[c for c in CLEAN_COLUMNS if c not in ("camera_numero", "codcet")],
-        F.col("codcet").alias("device"), F.lit(RADAR_NETWORK).alias("rede"))
+        F.coalesce("codcet", "camera_numero").alias("device"), F.lit(RADAR_NETWORK).alias("rede"))
 
 
 def lpr_network_readings(raw: DataFrame, blocked=BLOCKED_PLATES, skew_s: int = SKEW_LIMIT_S) -> DataFrame:
@@ -381,7 +379,7 @@ def all_readings(radar: DataFrame, lpr: DataFrame | None, bridge: DataFrame,
                    site_rows["latitude"].alias("_site_lat"), site_rows["longitude"].alias("_site_lon"),
                    site_rows["local"].alias("localidade"), site_rows["district"].alias("district"),
                    bridge["sentido"].alias("sentido")))
-    out = feed.join(broadcast_if_small(dim), "device", "left")
+    out = feed.join(dim, "device", "left")
     return out.select(
         "datahora_captura", "placa", "tipoveiculo", "velocidade", "datahora",
         F.col("device").alias("camera_numero"), "id_ponto_coleta",
@@ -467,11 +465,11 @@ def run_hourly_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_device_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return device_inactivity(load_clean_readings(spark, data_dir))
+    return device_inactivity(run_clean_readings(spark, data_dir))
 
 
 def run_previous_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    return previous_next(load_clean_readings(spark, data_dir))
+    return previous_next(run_clean_readings(spark, data_dir))
 
 
 def run_device_liveness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pulsecity.functions.text import blank_to_null, squish, strip_accents, strip_all_ws, trim_ws
 from pulsecity.operators.dedup import latest_per_key
-from pulsecity.operators.joins import broadcast_if_small
 from pulsecity.operators.spatial import assign_region, nearest
 from pulsecity.plans import readings as R
 from pulsecity.plans.readings import REPORT_NOW_UTC, load_clean_readings
@@ -162,7 +161,7 @@ def device_sites(devices: DataFrame, ids: DataFrame) -> DataFrame:
     cond = [links["origem"].eqNullSafe(ids["origem_equipamento"]),
             links["codigo_ponto_coleta"].eqNullSafe(ids["codigo_ponto_coleta"]),
             links["sentido"].eqNullSafe(ids["sentido"])]
-    return links.join(broadcast_if_small(ids), cond).select(
+    return links.join(ids, cond).select(
         links["codcet"], ids["id_ponto_coleta"], links["origem"], links["codigo_ponto_coleta"],
         links["sentido"])
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pulsecity.functions.timecols import from_local
 from pulsecity.operators.dedup import latest_per_key
 from pulsecity.operators.incremental import only_new, overwrite_partitions, read_or_none, upsert
-from pulsecity.operators.joins import broadcast_if_small
 from pulsecity.plans import complaints as C
 from pulsecity.plans import incidents as I
 from pulsecity.plans.incidents import REPORT_COLUMNS, TIPO_SUBTIPO
@@ -102,7 +101,7 @@ def media_increment(items: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is None:
         return items
     marks = stored.groupBy("feed").agg(F.max("datetime").alias("_mark"))
-    return (items.join(broadcast_if_small(marks), "feed", "left")
+    return (items.join(marks, "feed", "left")
             .filter(F.coalesce(F.col("datetime") >= F.col("_mark"), F.lit(True)))
             .drop("_mark"))
 

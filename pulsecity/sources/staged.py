@@ -10,6 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pulsecity.functions.timecols import file_load_time
 
+# Edge spaces, quotes and line breaks come back as they were written.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_date_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> None:
     """Write CSV with a header under ``part=value`` folders.
@@ -18,13 +21,13 @@ def write_date_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> Non
     partition value is NULL go to Spark's default-partition folder.
     """
     (df.sortWithinPartitions(*parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True)
+     .option("partitionOverwriteMode", "dynamic").options(**_CSV)
      .partitionBy(*parts).csv(path))
 
 
 def read_date_partitions(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read folders written by :func:`write_date_partitions` with ``like``'s schema."""
-    return (spark.read.schema(like.schema).option("header", True).csv(path)
+    return (spark.read.schema(like.schema).options(**_CSV, multiLine=True).csv(path)
             .select(*like.columns))
 
 
@@ -34,7 +37,6 @@ def read_staged_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     Quoted fields may span lines.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
-    df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
-          .option("escape", '"').csv(path))
+    df = (spark.read.schema(schema).options(**_CSV, multiLine=True).csv(path))
     return (df.withColumn("file_name", F.col("_metadata.file_name"))
             .withColumn("loaded_at", file_load_time(F.col("_metadata.file_name"))))

@@ -76,9 +76,9 @@ def test_safety_blank_and_errors_are_false(spark):
 def test_labels_drop_unknown_and_fall_back(spark):
     fenced = "```json\n" + json.dumps({"categorias": ["Terrorismo", "Inventada", "Terrorismo"]}) + "\n```"
     got = {r["id_report"]: r["categorias"] for r in
-           E.classify_labels(_reports(spark), lambda: Fixed(fenced), wait_s=0).collect()}
+           E.classify_labels(_reports(spark), lambda: Fixed(fenced), ["Terrorismo", "Outros"], "Outros", wait_s=0).collect()}
     assert got["r1"] == ["Terrorismo"]
-    assert got["r2"] == [E.FALLBACK_CATEGORY] and got["r3"] == [E.FALLBACK_CATEGORY]
+    assert got["r2"] == ["Outros"] and got["r3"] == ["Outros"]
 
 
 def test_entities_are_clean_arrays(spark):

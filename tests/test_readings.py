@@ -40,17 +40,18 @@ def test_latency_summary_matches_reference_sql(spark, request, which):
     assert_same(df, sql, data_dir)
 
 
-def _previous_next_by_hand(clean_rows, start, end):
+def _previous_next_by_hand(clean_rows):
     """Sorted readings per device; silent days get local midnight with the outer neighbours."""
     import datetime as dt
     from zoneinfo import ZoneInfo
 
     tz = ZoneInfo(R.LOCAL_TZ)
     local = lambda t: t.replace(tzinfo=dt.timezone.utc).astimezone(tz)
-    lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    dates = [local(r["datahora"]).date() for r in clean_rows if r["codcet"] is not None]
+    lo, hi = min(dates), max(dates)
     per_device = {}
     for r in clean_rows:
-        if r["codcet"] is None or not lo <= local(r["datahora"]).date() <= hi:
+        if r["codcet"] is None:
             continue
         per_device.setdefault((r["codcet"], r["empresa"]), []).append(r["datahora"])
     out = []
@@ -77,6 +78,5 @@ def test_previous_next_matches_brute_force(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = R.run_previous_next(spark, data_dir)
     cols = ["codcet", "empresa", "date", "datahora", "ultima_leitura_anterior", "proxima_leitura_futura", "leitura"]
-    want = _previous_next_by_hand(R.load_clean_readings(spark, data_dir).collect(),
-                                  R.INACTIVITY_START, R.INACTIVITY_END)
+    want = _previous_next_by_hand(R.load_clean_readings(spark, data_dir).collect())
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == want
