@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from pulsecity.functions.text import squish, strip_accents, trim_ws
 from pulsecity.functions.timecols import file_load_time, from_local, parse_wall
-from pulsecity.operators.dedup import latest_batch
+from pulsecity.operators.dedup import latest_batch, latest_per_key
 from pulsecity.operators.incremental import append_new, read_or_none, upsert
 from pulsecity.operators.spatial import inside_any
 from pulsecity.plans.incidents import REPORT_COLUMNS, TIPO_SUBTIPO
 from pulsecity.session import LOCAL_TZ, scratch_path
 from pulsecity.sources.staged import read_date_partitions, write_date_partitions
-from pulsecity.sources.tables import load
+from pulsecity.sources.tables import load, load_list, read_back, write_table
 from pulsecity.sources.xml import read_complaint_xml
 
 COMPLAINT_DATE_FORMAT = "dd/MM/yyyy HH:mm"
@@ -36,7 +36,7 @@ UPSERT_SPLIT_LOCAL = "2024-01-16 00:00:00"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
-def _coord(c: Column) -> Column:
+def coordinate(c: Column) -> Column:
     t = trim_ws(c)
     return F.when(t.rlike(_NUMBER), t.cast("double"))
 
@@ -66,8 +66,11 @@ def newest_versions(feed: DataFrame) -> DataFrame:
     return latest_batch(staged, ["id"], ["loaded_at", "_difusao"])
 
 
-def _nest_subjects(subjects: Column) -> Column:
-    """Subjects grouped by class, each with its distinct (type id, type, main flag) list."""
+def nest_subjects(subjects: Column, main: str = "S") -> Column:
+    """Subjects grouped by class, each with its distinct (type id, type, main flag) list.
+
+    ``main`` is the value of ``ass_principal`` that marks a main subject.
+    """
     classes = F.array_sort(F.array_distinct(F.transform(
         subjects, lambda a: F.struct(a["cla_cd"].alias("id_classe"), a["classe"].alias("classe")))))
     return F.transform(classes, lambda c: F.struct(
@@ -76,7 +79,7 @@ def _nest_subjects(subjects: Column) -> Column:
             F.filter(subjects, lambda a: a["cla_cd"].eqNullSafe(c["id_classe"])
                      & a["classe"].eqNullSafe(c["classe"])),
             lambda a: F.struct(a["tpa_cd"].alias("id_tipo"), a["tipo"].alias("tipo"),
-                               (a["ass_principal"] == "S").alias("principal"))))).alias("tipos")))
+                               (a["ass_principal"] == main).alias("principal"))))).alias("tipos")))
 
 
 def complaints_wide(feed: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def complaints_wide(feed: DataFrame) -> DataFrame:
         F.coalesce(s("imediata") == "S", F.lit(False)).alias("imediata"),
         F.array_sort(F.transform("_orgaos", lambda o: F.struct(o["id"].alias("id"), o["nome"].alias("nome"),
                                                               o["tipo"].alias("tipo")))).alias("orgaos"),
-        _nest_subjects(F.col("_assuntos")).alias("assuntos"),
+        nest_subjects(F.col("_assuntos")).alias("assuntos"),
         F.array_sort("_envolvidos").alias("envolvidos"),
         "status",
         squish(s("logradouro_tipo")).alias("logradouro_tipo"),
@@ -110,7 +113,7 @@ def complaints_wide(feed: DataFrame) -> DataFrame:
         squish(s("numero_logradouro")).alias("numero_logradouro"),
         squish(s("bairro")).alias("bairro"), squish(s("municipio")).alias("municipio"),
         squish(s("estado")).alias("estado"),
-        _coord(s("latitude")).alias("latitude"), _coord(s("longitude")).alias("longitude"),
+        coordinate(s("latitude")).alias("latitude"), coordinate(s("longitude")).alias("longitude"),
         s("relato").alias("relato"), s("loaded_at").alias("loaded_at"))
 
 
@@ -187,6 +190,92 @@ def ingest_complaints_xml(spark: SparkSession, xml_path: str, staging_path: str)
     return stage_export_rows(spark, read_complaint_xml(spark, xml_path), staging_path)
 
 
+# --------------------------------------------------------------------------- sheet rows
+
+LIST_SEPARATOR = ",\n"
+
+
+def _cell_list(children: Column, text) -> Column:
+    """The distinct texts of a child list in order, joined into one cell."""
+    texts = F.filter(F.transform(children, text), lambda t: t.isNotNull())
+    return F.array_join(F.array_sort(F.array_distinct(texts)), LIST_SEPARATOR)
+
+
+def _person_text(e: Column) -> Column:
+    labels = {"env_cd": "id: ", "nome": ", nome: ", "vulgo": ", vulgo: ", "sexo": ", sexo: ",
+              "idade": ", idade: ", "pele": ", pele: "}
+    return F.concat(*[F.coalesce(F.concat(F.lit(label), e[field]), F.lit("")) for field, label in labels.items()])
+
+
+def _plain_number(c: Column) -> Column:
+    """A double as decimal text without an exponent, its value unchanged."""
+    text = c.cast("string")
+    full = F.regexp_replace(F.format_string("%.20f", c), r"\.?0+\z", "")
+    return F.when(text.contains("E"), full).otherwise(text)
+
+
+def complaint_sheet_rows(nested: DataFrame) -> DataFrame:
+    """Complaints as text columns for a spreadsheet, each child list joined into one cell."""
+    stamp = lambda c: F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    cells = {
+        "id_denuncia": F.col("id_denuncia"),
+        "data_denuncia": stamp("data_denuncia"), "data_difusao": stamp("data_difusao"),
+        "bairro": F.col("bairro"),
+        "latitude": _plain_number(F.col("latitude")), "longitude": _plain_number(F.col("longitude")),
+        "orgaos": _cell_list(F.col("orgaos"), lambda o: F.concat(o["id"], F.lit(" - "), o["nome"], F.lit(" - "),
+                                                                 o["tipo"])),
+        "assuntos": _cell_list(F.col("assuntos"), lambda a: a["classe"]),
+        "envolvidos": _cell_list(F.col("envolvidos"), _person_text),
+        "relato": F.col("relato"),
+    }
+    return nested.select(*[F.coalesce(c, F.lit("")).alias(name) for name, c in cells.items()])
+
+
+# --------------------------------------------------------------------------- historical export
+
+HISTORY_MAIN_SUBJECT = "1"
+FULL_COLUMNS = ["id_denuncia", "fonte", "numero_denuncia", "data_denuncia", "data_difusao", "orgaos", "assuntos",
+                "latitude", "longitude", "relato"]
+
+
+def _code_names(codes: DataFrame, kind: str, code: str, name: str) -> DataFrame:
+    return (codes.filter(F.col("lista") == kind).groupBy(F.col("codigo").alias(code))
+            .agg(F.min(trim_ws(F.col("descricao"))).alias(name)))
+
+
+def historical_complaints(history: DataFrame, agencies: DataFrame, subjects: DataFrame, codes: DataFrame,
+                          city: str = CITY) -> DataFrame:
+    """The city's complaints of the old export, newest version each, with named agencies and subjects."""
+    newest = latest_per_key(history, ["den_cd"], ["den_dt_alt"])
+    kept = newest.filter(F.lower(trim_ws(F.col("den_logr_mun"))) == city.lower())
+    kind = F.when(F.col("dex_dit_cd") == "1", "OPERACIONAL").when(F.col("dex_dit_cd") == "2", "INFORMATIVA")
+    sent_to = (agencies.join(_code_names(codes, "orgao", "dex_ext_cd", "nome"), "dex_ext_cd", "left")
+               .groupBy(F.col("dex_den_cd").alias("den_cd"))
+               .agg(F.array_sort(F.collect_set(F.struct(F.col("dex_ext_cd").alias("id"), "nome",
+                                                        kind.alias("tipo")))).alias("orgaos")))
+    about = (subjects.join(_code_names(codes, "classe", "ass_cla_cd", "classe"), "ass_cla_cd", "left")
+             .join(_code_names(codes, "tipo", "ass_tpa_cd", "tipo"), "ass_tpa_cd", "left")
+             .groupBy(F.col("ass_den_cd").alias("den_cd"))
+             .agg(F.collect_set(F.struct(F.col("ass_cla_cd").alias("cla_cd"), "classe",
+                                         F.col("ass_tpa_cd").alias("tpa_cd"), "tipo", "ass_principal")).alias("_a")))
+    number = F.concat_ws(".", "den_numero", F.month("den_dt_rec").cast("string"), F.year("den_dt_rec").cast("string"))
+    return (kept.join(sent_to, "den_cd", "left").join(about, "den_cd", "left")
+            .withColumn("_a", F.coalesce("_a", F.array()))
+            .select(F.col("den_cd").alias("id_denuncia"), F.lit("historico").alias("fonte"),
+                    number.alias("numero_denuncia"), F.col("den_dt_rec").alias("data_denuncia"),
+                    F.col("den_dt_alt").alias("data_difusao"), F.coalesce("orgaos", F.array()).alias("orgaos"),
+                    nest_subjects(F.col("_a"), HISTORY_MAIN_SUBJECT).alias("assuntos"),
+                    coordinate(F.col("den_gps_lat")).alias("latitude"),
+                    coordinate(F.col("den_gps_long")).alias("longitude"),
+                    trim_ws(F.col("den_texto")).alias("relato")))
+
+
+def complaints_full(nested: DataFrame, historical: DataFrame) -> DataFrame:
+    """Live complaints, and those of the old export that the live feed does not hold."""
+    live = nested.withColumn("fonte", F.lit("api")).select(*FULL_COLUMNS)
+    return live.unionByName(historical.join(nested.select("id_denuncia"), "id_denuncia", "left_anti"))
+
+
 # --------------------------------------------------------------------------- addresses
 
 def _part(c: Column) -> Column:
@@ -289,6 +378,24 @@ def run_complaint_table_upsert(spark: SparkSession, data_dir: str, target: str |
     return upsert(spark, complaints_nested(new), path, ["id_denuncia"]).select(*UPSERT_COLUMNS)
 
 
+def run_complaint_sheet_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append complaints whose id is not there yet to the export table, and return the table."""
+    path = target or scratch_path(spark, "complaint_sheet")
+    return append_new(spark, complaint_sheet_rows(load_complaints(spark, data_dir)), path, ["id_denuncia"])
+
+
+def run_complaints_full(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """First full load of the complaint table, partitioned by month of the complaint."""
+    records = lambda name: load_list(spark, data_dir, "city_records", name)
+    old = historical_complaints(records("complaint_history"), records("history_agencies"),
+                                records("history_subjects"), load_list(spark, data_dir, "city_lists", "history_codes"))
+    table = (complaints_full(load_complaints(spark, data_dir), old)
+             .withColumn("mes", F.date_format("data_denuncia", "yyyy-MM")))
+    path = target or scratch_path(spark, "complaints_full")
+    write_table(table, path, partition_by=["mes"])
+    return read_back(spark, path, table).drop("mes")
+
+
 def run_complaint_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaint_addresses(complaints_wide(load(spark, data_dir, "complaint_feed")))
 

@@ -7,7 +7,7 @@ only shuffle is the one-row-per-id selection, which is a partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecity.functions.delaytext import delay_text
@@ -140,26 +140,61 @@ def matches_reasons(reasons=WATCHED_REASONS):
             | F.exists("motivos_complementares", lambda x: norm(x).isin(*watched)))
 
 
-def incident_alerts(nested: DataFrame, cameras: DataFrame, now_local: str = ALERT_NOW_LOCAL,
-                    cursor_local: str = ALERT_CURSOR_LOCAL, reasons=WATCHED_REASONS) -> DataFrame:
-    """Alert rows for incidents loaded after the cursor whose reasons are watched.
+def _alerted(nested: DataFrame, cameras: DataFrame, now_local: str, cursor_local: str, reasons) -> DataFrame:
+    """Incidents loaded after the cursor whose reasons are watched, with age text, route and cameras.
 
     Nearest cameras are searched for the alerted incidents only.
     """
     now = F.to_timestamp_ntz(F.lit(now_local))
     fresh = nested.filter((F.col("timestamp_insercao") > F.to_timestamp_ntz(F.lit(cursor_local)))
                           & matches_reasons(reasons))
-    near = incident_nearest_cameras(fresh, cameras)
-    cams = (near.groupBy("id_ocorrencia")
-            .agg(F.array_sort(F.collect_list(F.struct("rank", "codigo_camera"))).alias("_c"))
-            .select("id_ocorrencia", F.transform("_c", lambda c: c["codigo_camera"]).alias("cameras")))
+    cams = (incident_nearest_cameras(fresh, cameras).groupBy("id_ocorrencia")
+            .agg(F.array_sort(F.collect_list(F.struct("rank", "codigo_camera", "nome_camera", "distance_m")))
+                 .alias("_cameras")))
     secs = F.timestamp_diff("SECOND", F.col("data_ocorrencia"), now)
     return (fresh.join(cams, "id_ocorrencia", "left")
-            .select("id_ocorrencia", "data_ocorrencia", "motivo_principal", "n_vitimas",
-                    delay_text(secs).alias("atraso"),
-                    F.when(F.to_date("data_ocorrencia") == F.to_date(now), "hoje")
-                    .otherwise("retroativo").alias("canal"),
-                    F.coalesce("cameras", F.array().cast("array<string>")).alias("cameras"),
+            .withColumn("atraso", delay_text(secs))
+            .withColumn("canal", F.when(F.to_date("data_ocorrencia") == F.to_date(now), "hoje")
+                        .otherwise("retroativo"))
+            .withColumn("_cameras", F.coalesce("_cameras", F.array())))
+
+
+def incident_alerts(nested: DataFrame, cameras: DataFrame, now_local: str = ALERT_NOW_LOCAL,
+                    cursor_local: str = ALERT_CURSOR_LOCAL, reasons=WATCHED_REASONS) -> DataFrame:
+    """Alert rows for incidents loaded after the cursor whose reasons are watched."""
+    return (_alerted(nested, cameras, now_local, cursor_local, reasons)
+            .select("id_ocorrencia", "data_ocorrencia", "motivo_principal", "n_vitimas", "atraso", "canal",
+                    F.transform("_cameras", lambda c: c["codigo_camera"]).alias("cameras"),
+                    "timestamp_insercao"))
+
+
+def _line(label: str, items: Column) -> Column:
+    """``label`` and the non-NULL items on one line; NULL without any item."""
+    kept = F.transform(F.filter(items, lambda x: x.isNotNull()), lambda x: F.regexp_replace(x, r"\r\n|\r|\n", " "))
+    return F.when(F.size(kept) > 0, F.concat(F.lit(label), F.array_join(kept, ", ")))
+
+
+def incident_alert_messages(nested: DataFrame, cameras: DataFrame, now_local: str = ALERT_NOW_LOCAL,
+                            cursor_local: str = ALERT_CURSOR_LOCAL, reasons=WATCHED_REASONS) -> DataFrame:
+    """The message to send for each alerted incident: reasons, flags, victims and nearest cameras."""
+    yes_no = lambda c: F.array(F.when(F.col(c), "sim").otherwise("não"))
+    one = lambda c: F.array(F.col(c))
+    head = F.array(
+        _line("Atraso: ", one("atraso")),
+        _line("Data: ", F.array(F.date_format("data_ocorrencia", "yyyy-MM-dd HH:mm:ss"))),
+        _line("Local: ", one("endereco")),
+        _line("Motivo principal: ", one("motivo_principal")),
+        _line("Motivos secundários: ", F.col("motivos_complementares")),
+        _line("Ação policial: ", yes_no("acao_policial")),
+        _line("Presença de agentes: ", yes_no("presenca_agente")))
+    victims = F.transform("vitimas", lambda v: _line(
+        "Vítima: ", F.array(v["situacao"], v["genero"], v["idade"].cast("string"))))
+    near = F.transform("_cameras", lambda c: _line(
+        "Câmera: ", F.array(c["rank"].cast("string"), c["codigo_camera"], F.upper(c["nome_camera"]),
+                            F.format_string("%.2f", c["distance_m"]))))
+    # array_join leaves out NULL lines.
+    return (_alerted(nested, cameras, now_local, cursor_local, reasons)
+            .select("id_ocorrencia", "canal", F.array_join(F.concat(head, victims, near), "\n").alias("mensagem"),
                     "timestamp_insercao"))
 
 
@@ -235,16 +270,24 @@ def run_incident_nearest_cameras(spark: SparkSession, data_dir: str) -> DataFram
                                     cameras_clean(load(spark, data_dir, "city_cameras")))
 
 
-def run_incident_alerts(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
-    """Alert rows appended to an outbox; each run starts after the greatest load time there."""
-    path = outbox or scratch_path(spark, "incident_alert_outbox")
+def _append_alerts(spark: SparkSession, data_dir: str, path: str, build) -> DataFrame:
+    """Append alerts built by ``build``; each run starts after the greatest load time in the outbox."""
     sent = read_or_none(spark, path)
     cursor = next_alert_cursor(sent).first()["cursor"] if sent is not None else None
-    alerts = incident_alerts(load_incidents(spark, data_dir),
-                             cameras_clean(load(spark, data_dir, "city_cameras")),
-                             cursor_local=str(cursor or ALERT_CURSOR_LOCAL))
-    stored = append_new(spark, alerts, path, ["id_ocorrencia"])
-    return stored.drop("timestamp_insercao")
+    alerts = build(load_incidents(spark, data_dir), cameras_clean(load(spark, data_dir, "city_cameras")),
+                   cursor_local=str(cursor or ALERT_CURSOR_LOCAL))
+    return append_new(spark, alerts, path, ["id_ocorrencia"]).drop("timestamp_insercao")
+
+
+def run_incident_alerts(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
+    """Alert rows appended to an outbox, each incident once."""
+    return _append_alerts(spark, data_dir, outbox or scratch_path(spark, "incident_alert_outbox"), incident_alerts)
+
+
+def run_incident_alert_messages(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
+    """Messages appended to an outbox, each incident once."""
+    return _append_alerts(spark, data_dir, outbox or scratch_path(spark, "incident_message_outbox"),
+                          incident_alert_messages)
 
 
 def next_alert_cursor(outbox: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ _PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def _decimal(c, pattern: str = _PLAIN_DECIMAL):
+def plain_decimal(c, pattern: str = _PLAIN_DECIMAL):
+    """Trimmed text as a double, NULL unless it matches the number pattern."""
     t = trim_ws(c)
     return F.when(t.rlike(pattern), t.cast("double"))
 
@@ -60,8 +61,8 @@ def radar_registry_clean(raw: DataFrame, min_contract: int = MIN_CONTRACT) -> Da
                     code.alias("codcet"),
                     _label(F.col("locequip")).alias("local"),
                     _label(F.col("bairro")).alias("bairro"),
-                    _decimal(F.col("latitude")).alias("latitude"),
-                    _decimal(F.col("longitude")).alias("longitude"),
+                    plain_decimal(F.col("latitude")).alias("latitude"),
+                    plain_decimal(F.col("longitude")).alias("longitude"),
                     _label(F.col("logradouro")).alias("logradouro"),
                     _label(F.col("sentido")).alias("sentido"),
                     _flag(F.col("suspenso")).alias("suspenso"),
@@ -196,8 +197,8 @@ def id_gaps(ids: DataFrame, id_col: str = "id_ponto_coleta") -> DataFrame:
 
 def cameras_clean(raw: DataFrame) -> DataFrame:
     """Typed city cameras; coordinates stored times 10,000 are scaled back."""
-    lat = _decimal(F.col("Latitude"), _NUMBER)
-    lon = _decimal(F.col("Longitude"), _NUMBER)
+    lat = plain_decimal(F.col("Latitude"), _NUMBER)
+    lon = plain_decimal(F.col("Longitude"), _NUMBER)
     url = blank_to_null(trim_ws(F.col("Streamming")))
     return raw.select(
         trim_ws(F.col("CameraCode")).alias("codigo"),

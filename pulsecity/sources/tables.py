@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,16 +13,25 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def load_list(spark: SparkSession, data_dir: str, table: str, name: str) -> DataFrame:
+    """The list ``name`` of a landed table whose struct columns each hold the rows of one list."""
+    return load(spark, data_dir, table).filter(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = (), mode: str = "overwrite",
                 fmt: str = "parquet") -> None:
     """Write a table, optionally partitioned by value and clustered within files.
 
+    Rows of one partition value are brought together before the write, and adaptive execution
+    splits large values and merges small ones, so the number of files follows the data and
+    not the number of tasks.
     Clustering is a sort inside each task (no extra shuffle); it gives the Parquet
     min/max statistics that let later filters skip row groups.  With dynamic
     partition overwrite, ``overwrite`` replaces only the partitions present in ``df``.
     """
-    out = df.sortWithinPartitions(*partition_by, *sort_by) if (partition_by or sort_by) else df
+    out = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+    out = out.sortWithinPartitions(*partition_by, *sort_by) if (partition_by or sort_by) else out
     w = out.write.mode(mode).format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
