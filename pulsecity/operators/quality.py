@@ -159,9 +159,20 @@ def quality_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def store_failing_rows(df: DataFrame, checks: Sequence[Check], path: str) -> None:
-    """Write each check's failing rows under ``path/check=<name>`` (same columns as ``df``)."""
+    """Write each check's failing rows under ``path/check=<name>`` (same columns as ``df``).
+
+    ``path`` is a folder of this run alone.  Row rules are written in one pass over ``df``, a row
+    once for each rule that it breaks; set-based rules are small jobs of their own.
+    """
+    root = path.rstrip("/")
+    row_checks = [c for c in checks if c.fails is not None]
+    if row_checks:
+        broken = F.array(*[F.when(c.fails if c.where is None else c.fails & c.where, c.name) for c in row_checks])
+        (df.withColumn("check", F.explode(F.filter(broken, lambda name: name.isNotNull())))
+         .write.mode("append").partitionBy("check").parquet(root))
     for c in checks:
-        (c.rows(df).write.mode("overwrite").parquet(f"{path.rstrip('/')}/check={c.name}"))
+        if c.fails is None:
+            c.rows(df).write.mode("append").parquet(f"{root}/check={c.name}")
 
 
 def enforce(report: DataFrame) -> DataFrame:

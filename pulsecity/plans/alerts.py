@@ -89,8 +89,9 @@ def dedupe_reports(reports: DataFrame) -> DataFrame:
 def relevance_digests(rows: DataFrame, contexts: DataFrame) -> DataFrame:
     """One digest per subscriber and report, listing its contexts; high risk on gunfire."""
     fan = rows.join(_subscribers(contexts), "id_contexto").withColumn("subscriber", F.explode("solicitantes"))
+    where = F.when(F.col("distancia_m").isNull(), "cidade inteira").otherwise(F.format_string("%d m", "distancia_m"))
     per = (fan.groupBy("subscriber", "id_report")
-           .agg(F.array_sort(F.collect_set(F.concat_ws(" — ", "nome", F.format_string("%d m", "distancia_m"))))
+           .agg(F.array_sort(F.collect_set(F.concat_ws(" — ", "nome", where)))
                 .alias("contextos"),
                 F.first("descricao").alias("descricao"), F.min("data_report").alias("data_report"),
                 F.first("event_types").alias("event_types")))
@@ -110,7 +111,7 @@ def relevance_digests(rows: DataFrame, contexts: DataFrame) -> DataFrame:
 def relevance_alerts(reports: DataFrame, contexts: DataFrame, model: ClientFactory, geocoder: ClientFactory,
                      run_at_utc: str, lookback_min: int = LOOKBACK_MINUTES, sent: DataFrame | None = None,
                      **call) -> DataFrame:
-    """De-duplicate, geocode, classify, extract, match nearby contexts, judge and digest."""
+    """De-duplicate, geocode, classify, extract, match nearby and city-wide contexts, judge and digest."""
     recent = dedupe_reports(reports.filter(_lookback(F.col("data_report"), run_at_utc, lookback_min)))
     missing = recent.filter(F.col("latitude").isNull() | F.col("longitude").isNull())
     found = E.geocode_addresses(missing.filter(F.col("logradouro").isNotNull()), "logradouro", geocoder,
@@ -120,7 +121,10 @@ def relevance_alerts(reports: DataFrame, contexts: DataFrame, model: ClientFacto
               .select("id_report").checkpoint())
     safe = located.join(safety, "id_report", "left_semi").checkpoint()
     entities = E.extract_entities(safe, model, **call).select("id_report", "event_types").checkpoint()
-    near = context_nearby_events(safe, contexts)
+    everywhere = (report_context_matches(safe, contexts.filter("city_wide"))
+                  .select("id_report", "id_contexto", F.lit(None).cast("bigint").alias("distancia_m")))
+    near = (context_nearby_events(safe, contexts).unionByName(everywhere)
+            .groupBy("id_report", "id_contexto").agg(F.min("distancia_m").alias("distancia_m")))
     judged = E.judge_pairs(near, safe, contexts, model, **call).filter(F.col("is_related")).checkpoint()
     rows = (near.join(judged.select("id_report", "id_contexto"), ["id_report", "id_contexto"])
             .join(safe.select("id_report", "descricao", "data_report"), "id_report")

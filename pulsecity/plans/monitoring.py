@@ -74,11 +74,11 @@ def table_freshness(newest: DataFrame, now_utc: str = FRESHNESS_NOW_UTC,
     return newest.select("table_name", "newest", age.alias("age_hours"), status.alias("status"))
 
 
-def run_readings_quality_report(spark: SparkSession, data_dir: str, failing_rows_path: str | None = None,
-                                enforce: bool = False) -> DataFrame:
-    """Check the stored cleaned readings; with ``enforce`` a failed error check raises.
+def check_readings(spark: SparkSession, data_dir: str, failing_rows_path: str | None = None,
+                   enforce: bool = True) -> DataFrame:
+    """Check the stored cleaned readings; a failed error check fails the job unless ``enforce`` is off.
 
-    Failing rows of every check are written under ``failing_rows_path``.
+    Failing rows of every check are written under ``failing_rows_path`` either way.
     """
     clean = run_clean_readings(spark, data_dir)
     registry = radar_registry_clean(load(spark, data_dir, "radar_registry"))
@@ -87,6 +87,11 @@ def run_readings_quality_report(spark: SparkSession, data_dir: str, failing_rows
     return Q.enforce(report) if enforce else report
 
 
+def run_readings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status of every check, also when some fail."""
+    return check_readings(spark, data_dir, enforce=False)
+
+
 def run_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_freshness(feed_load_times(spark, data_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsecity.functions.text import trim_ws
 from pulsecity.functions.timecols import (from_local, hours_between, local_date,
                                           seconds_between, to_local)
-from pulsecity.operators.dedup import latest_per_key
+from pulsecity.operators.dedup import first_per_key, latest_per_key
 from pulsecity.operators.incremental import read_or_none, since_watermark
 from pulsecity.operators.joins import date_spine
 from pulsecity.session import LOCAL_TZ, scratch_path
@@ -367,19 +367,20 @@ def all_readings(radar: DataFrame, lpr: DataFrame | None, bridge: DataFrame,
     ``bridge`` maps device code to site id (with the site key), ``site_rows`` holds one row
     per site.  Site coordinates win over the ones a reading carries.  Readings of a
     device without a site are kept, with NULL site attributes.  The site dimension is
-    registry-sized and joined by broadcast, so a device sending a third of all rows costs
-    no shuffle.
+    registry-sized, so Spark can join it without shuffling the readings.
     """
     feed = radar if lpr is None else radar.unionByName(lpr)
     dim = (bridge.join(site_rows.withColumnRenamed("origem", "_o"),
                        [bridge["origem"].eqNullSafe(F.col("_o")),
                         bridge["codigo_ponto_coleta"].eqNullSafe(site_rows["codigo_ponto_coleta"]),
                         bridge["sentido"].eqNullSafe(site_rows["sentido"])])
-           .select(bridge["codcet"].alias("device"), "id_ponto_coleta",
+           .select(bridge["codcet"].alias("device"), bridge["origem"].alias("rede"), "id_ponto_coleta",
                    site_rows["latitude"].alias("_site_lat"), site_rows["longitude"].alias("_site_lon"),
                    site_rows["local"].alias("localidade"), site_rows["district"].alias("district"),
                    bridge["sentido"].alias("sentido")))
-    out = feed.join(dim, "device", "left")
+    # A device listed at several sites counts at one, so that no reading is repeated.
+    dim = first_per_key(dim, ["device", "rede"], ["id_ponto_coleta"])
+    out = feed.join(dim, ["device", "rede"], "left")
     return out.select(
         "datahora_captura", "placa", "tipoveiculo", "velocidade", "datahora",
         F.col("device").alias("camera_numero"), "id_ponto_coleta",

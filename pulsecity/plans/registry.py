@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from pulsecity.functions.text import blank_to_null, squish, strip_accents, strip_all_ws, trim_ws
 from pulsecity.operators.dedup import latest_per_key
+from pulsecity.operators.incremental import only_new, read_or_none
 from pulsecity.operators.spatial import assign_region, nearest
 from pulsecity.plans import readings as R
 from pulsecity.plans.readings import REPORT_NOW_UTC, load_clean_readings
 from pulsecity.session import scratch_path
-from pulsecity.sources.tables import load, read_back, write_table
+from pulsecity.sources.tables import load, write_table
 
 # Contracts numbered below this carry devices that never send readings.
 MIN_CONTRACT = 48
@@ -277,14 +278,19 @@ def run_devices_with_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_devices(spark, data_dir)
 
 
-def run_site_ids(spark: SparkSession, data_dir: str, existing_path: str | None = None,
-                 out: str | None = None) -> DataFrame:
-    """Build or extend the stored site id map and return it."""
-    existing = spark.read.parquet(existing_path) if existing_path else None
-    df = site_ids(load_devices(spark, data_dir), existing)
-    path = out or scratch_path(spark, "site_ids")
-    write_table(df, path)
-    return read_back(spark, path, df)
+SITE_IDS_SCHEMA = "id_ponto_coleta string, origem_equipamento string, codigo_ponto_coleta string, sentido string"
+
+
+def extend_site_ids(spark: SparkSession, devices: DataFrame, path: str) -> DataFrame:
+    """Append ids of new sites to the map stored at ``path``; rows already there are never rewritten."""
+    existing = read_or_none(spark, path, SITE_IDS_SCHEMA)
+    write_table(only_new(site_ids(devices, existing), existing, ["id_ponto_coleta"]), path, mode="append")
+    return spark.read.schema(SITE_IDS_SCHEMA).parquet(path)
+
+
+def run_site_ids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the stored site id map, or extend it in place, and return it."""
+    return extend_site_ids(spark, load_devices(spark, data_dir), target or scratch_path(spark, "site_ids"))
 
 
 def _stored_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,19 +315,6 @@ def run_site_id_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_gaps(_stored_site_ids(spark, data_dir))
 
 
-def run_all_readings(spark: SparkSession, data_dir: str, lpr_raw: DataFrame | None = None) -> DataFrame:
-    """The radar feed (and a plate-reader feed when one is given) with site attributes."""
-    radar = R.radar_network_readings(load(spark, data_dir, "plate_readings"),
-                                     load(spark, data_dir, "vehicle_types"),
-                                     load(spark, data_dir, "device_aliases"),
-                                     load(spark, data_dir, "quarantine_devices"))
-    devices = load_devices(spark, data_dir)
-    ids = _stored_site_ids(spark, data_dir)
-    bridge = device_sites(devices, ids)
-    lpr = R.lpr_network_readings(lpr_raw) if lpr_raw is not None else None
-    return R.all_readings(radar, lpr, bridge, sites(devices))
-
-
 def run_cameras_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cameras_clean(load(spark, data_dir, "city_cameras"))
 

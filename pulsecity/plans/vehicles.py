@@ -1,4 +1,4 @@
-"""Vehicle products: the licence registry and travel times between collection sites."""
+"""Vehicle products: readings of both networks, licence registry and travel times between sites."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecity.operators.dedup import latest_per_key
+from pulsecity.plans import readings as R
+from pulsecity.plans.cameras import run_lpr_lanes_clean
 from pulsecity.plans.readings import PLATE_PLACEHOLDER, load_clean_readings
-from pulsecity.plans.registry import load_devices
+from pulsecity.plans.registry import device_sites, extend_site_ids, load_devices, sites
 from pulsecity.session import scratch_path
-from pulsecity.sources.tables import load_list, read_back, write_table
+from pulsecity.sources.tables import load, load_list, read_back, write_table
 
 REGISTRY_COLUMNS = ["placa", "modo", "ano_fabricacao", "carroceria", "nome_chassi", "tipo_combustivel",
                     "tipo_veiculo", "datetime_ultima_atualizacao"]
@@ -70,8 +72,30 @@ def site_travel_times(trips: DataFrame) -> DataFrame:
             .groupBy(*pair, "viagens").agg(F.avg("seconds").alias("mediana_s")))
 
 
+def lanes_as_devices(lanes: DataFrame) -> DataFrame:
+    """Plate-reader lanes with the columns of the device list."""
+    none = F.lit(None).cast("string")
+    return lanes.select(F.col("id_camera").alias("codcet"), "codigo_ponto_coleta",
+                        F.lit(R.LPR_NETWORK).alias("origem"), "local", none.alias("bairro"), none.alias("logradouro"),
+                        "sentido", "latitude", "longitude",
+                        F.when(F.col("ativo"), "ATIVO").otherwise("INATIVO").alias("status"), "district")
+
+
 # --------------------------------------------------------------------------- jobs
 
+def run_all_readings(spark: SparkSession, data_dir: str, site_map: str | None = None) -> DataFrame:
+    """Readings of the radar and plate-reader networks with the attributes of their sites."""
+    table = lambda name: load(spark, data_dir, name)
+    radar = R.radar_network_readings(table("plate_readings"), table("vehicle_types"), table("device_aliases"),
+                                     table("quarantine_devices"))
+    # The second network names no operator.
+    lpr = R.lpr_network_readings(table("lpr_readings").withColumn("empresa", F.lit(None).cast("string")))
+    devices = load_devices(spark, data_dir).unionByName(lanes_as_devices(run_lpr_lanes_clean(spark, data_dir)))
+    ids = extend_site_ids(spark, devices, site_map or scratch_path(spark, "site_ids"))
+    return R.all_readings(radar, lpr, device_sites(devices, ids), sites(devices))
+
+
+
 def run_vehicle_registry(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the registry partitioned by day of last update and return it."""
     registry = vehicle_registry(load_list(spark, data_dir, "city_records", "vehicle_licences"))

@@ -61,3 +61,10 @@ def test_stored_failing_rows(spark, tmp_path):
     Q.store_failing_rows(df, [Q.not_null("id")], str(tmp_path))
     back = spark.read.parquet(str(tmp_path / "check=id_not_null"))
     assert back.filter(F.col("id").isNull()).count() == 1 and back.count() == 1
+
+
+def test_failing_rows_of_row_and_set_rules(spark, tmp_path):
+    df = spark.createDataFrame([(1, 5), (1, 900), (None, 900)], "id int, v int")
+    Q.store_failing_rows(df, [Q.not_null("id"), Q.between("v", 0, 300), Q.unique(["id"])], str(tmp_path))
+    stored = lambda name: spark.read.parquet(str(tmp_path / f"check={name}")).count()
+    assert (stored("id_not_null"), stored("v_range"), stored("id_unique")) == (1, 2, 2)

@@ -66,6 +66,18 @@ def test_site_ids_are_stable_and_gapless(spark, sf001):
     assert again == first
 
 
+def test_stored_site_map_is_extended_in_place(spark, sf001, tmp_path):
+    devices, path = G.load_devices(spark, sf001), str(tmp_path / "sites")
+    key = lambda r: (r.origem_equipamento, r.codigo_ponto_coleta, r.sentido)
+    first = {key(r): r.id_ponto_coleta for r in G.extend_site_ids(
+        spark, devices.filter("codigo_ponto_coleta < 'RJ00004'"), path).collect()}
+    second = {key(r): r.id_ponto_coleta for r in G.extend_site_ids(spark, devices, path).collect()}
+    third = G.extend_site_ids(spark, devices, path)
+    assert 0 < len(first) < len(second) == third.count()
+    assert first.items() <= second.items()
+    assert sorted(map(int, second.values())) == list(range(1, len(second) + 1))
+
+
 def test_site_ids_extend_existing_map(spark):
     keys = spark.createDataFrame(
         [("radar", "A", "N"), ("radar", "B", None), ("radar", "C", "S")],

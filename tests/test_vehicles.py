@@ -5,11 +5,12 @@ from collections import defaultdict
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsecity.plans import vehicles as V
 from pulsecity.plans.readings import load_clean_readings
 from pulsecity.plans.registry import load_devices
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -58,3 +59,16 @@ def test_trips_at_slot_edges_ties_and_repeats(spark):
     sites = spark.createDataFrame([("a", "A"), ("b", "B")], "codcet string, site string")
     got = V.site_travel_times(V.site_trips(clean, sites)).collect()
     assert [(r.origem, r.destino, r.viagens, r.mediana_s) for r in got] == [("A", "B", 2, 5.125)]
+
+
+def test_all_readings_keep_every_reading_once(spark, sf001):
+    out = V.run_all_readings(spark, sf001)
+    rows = {(r.rede, r.sited): r["count"]
+            for r in out.groupBy("rede", F.col("id_ponto_coleta").isNotNull().alias("sited")).count().collect()}
+    assert rows["radar", True] and rows["lpr", True]
+    assert out.filter(F.col("camera_numero").isNull()).count() <= rows.get(("radar", False), 0)
+    con = duck(sf001)
+    lpr, = con.execute("SELECT count(*) FROM (SELECT DISTINCT datahora, placa, camera_numero FROM lpr_readings "
+                       "WHERE datahora_captura > datahora - INTERVAL 300 SECOND "
+                       "AND placa NOT IN ('P0L1C14', 'POL1C14'))").fetchone()
+    assert sum(n for (net, _), n in rows.items() if net == "lpr") == lpr
