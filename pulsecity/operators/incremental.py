@@ -1,8 +1,7 @@
-"""Incremental loads on plain Parquet tables: high-water marks, appends and merges.
+"""Incremental loads on plain Parquet tables: high-water marks, appends and partition merges.
 
-Merges are single-writer: the merged table is first written to a staging folder
-(the target is one of its inputs), then copied over the target.  Only the keys
-in the batch are replaced; everything else is carried over unchanged.
+Partition merges are single-writer: the merged partitions are first written to a staging
+folder (the target is one of their inputs), then copied over the target.
 """
 
 from __future__ import annotations
@@ -62,75 +61,6 @@ def append_new(spark: SparkSession, delta: DataFrame, target_path: str, keys: Se
     return spark.read.schema(delta.schema).parquet(target_path).select(*delta.columns)
 
 
-def merge_by_key(target: DataFrame | None, delta: DataFrame, keys: Sequence[str],
-                 preserve: Sequence[str] = ()) -> DataFrame:
-    """Every delta row, plus target rows whose key the delta does not carry.
-
-    Columns in ``preserve`` keep the target's value for keys present in both.
-    """
-    if target is None:
-        return delta
-    target = target.select(*delta.columns)
-    kept = target.join(delta.select(*keys).distinct(), list(keys), "left_anti")
-    if preserve:
-        old = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in preserve])
-        delta = delta.join(old, list(keys), "left")
-        for c in preserve:
-            delta = delta.withColumn(c, F.coalesce(F.col(f"_old_{c}"), F.col(c))).drop(f"_old_{c}")
-        delta = delta.select(*target.columns)
-    return delta.unionByName(kept)
-
-
-def upsert(spark: SparkSession, delta: DataFrame, target_path: str, keys: Sequence[str],
-           partition_by: Sequence[str] = (), preserve: Sequence[str] = (),
-           staging_root: str | None = None) -> DataFrame:
-    """Insert or replace rows by key in the Parquet table at ``target_path``.
-
-    Re-running with the same batch leaves the table unchanged.
-    """
-    target = read_or_none(spark, target_path, delta.schema)
-    merged = merge_by_key(target, delta, keys, preserve)
-    if target is None:
-        write_table(merged, target_path, partition_by=partition_by)
-    else:
-        stage = f"{staging_root or target_path + '_staging'}/{uuid.uuid4().hex}"
-        write_table(merged, stage, partition_by=partition_by)
-        staged = spark.read.schema(merged.schema).parquet(stage).select(*merged.columns)
-        write_table(staged, target_path, partition_by=partition_by, mode="overwrite")
-    return spark.read.schema(delta.schema).parquet(target_path).select(*delta.columns)
-
-
-def update_matched(spark: SparkSession, target_path: str, patch: DataFrame, keys: Sequence[str],
-                   cols: Sequence[str], stamp: tuple[str, Column] | None = None,
-                   partition_by: Sequence[str] = (), staging_root: str | None = None) -> DataFrame:
-    """Update-only merge: rows whose key is in ``patch`` take its values of ``cols``.
-
-    ``patch`` holds one row per key; its keys missing from the table are ignored.
-    ``stamp`` = (column, value) also sets that column on the updated rows, such as the
-    time of the patch.  The patch is broadcast when small, so the table is not shuffled;
-    the table is rewritten through a staging folder.  Returns the stored table.
-    """
-    keys, cols = list(keys), list(cols)
-    target = spark.read.parquet(target_path)
-    new = patch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
-    joined = target.join(new, keys, "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    out = []
-    for f in target.schema.fields:
-        if f.name in cols:
-            out.append(F.when(hit, F.col(f"_new_{f.name}")).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name))
-        elif stamp is not None and f.name == stamp[0]:
-            out.append(F.when(hit, stamp[1]).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name))
-        else:
-            out.append(F.col(f.name))
-    merged = joined.select(*out)
-    stage = f"{staging_root or target_path + '_staging'}/{uuid.uuid4().hex}"
-    write_table(merged, stage, partition_by=partition_by)
-    staged = spark.read.schema(target.schema).parquet(stage).select(*target.columns)
-    write_table(staged, target_path, partition_by=partition_by, mode="overwrite")
-    return spark.read.schema(target.schema).parquet(target_path)
-
-
 def mark_done(spark: SparkSession, stage_path: str) -> None:
     """Record that the partitions staged at ``stage_path`` were copied over their target.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pulsecity.functions.text import squish, strip_accents, trim_ws
 from pulsecity.functions.timecols import file_load_time, from_local, parse_wall
 from pulsecity.operators.dedup import latest_batch, latest_per_key
-from pulsecity.operators.incremental import append_new, read_or_none, upsert
+from pulsecity.operators.incremental import append_new, read_or_none
+from pulsecity.operators.merged import upsert
 from pulsecity.operators.spatial import inside_any
 from pulsecity.plans.incidents import REPORT_COLUMNS, TIPO_SUBTIPO
 from pulsecity.session import LOCAL_TZ, scratch_path

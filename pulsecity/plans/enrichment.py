@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecity.operators.enrich import ClientFactory, comma_list, infer, joined, parse_response, render_prompt
-from pulsecity.operators.incremental import only_new, update_matched
+from pulsecity.operators.incremental import only_new
+from pulsecity.operators.merged import update_matched
 
 SAFETY_PROMPT = (
     "Decida se o relato abaixo trata de segurança pública (crime, violência, risco à população ou ação "
@@ -242,19 +243,19 @@ def classification_summary(safety: DataFrame, entities: DataFrame) -> DataFrame:
     """Statistics of a classification run, one row per statistic (``statistic``, ``value``).
 
     Reports classified, share flagged as safety related, distinct event types found, and
-    mean places, people and event types per report.
+    mean places, people and event types per report.  Each input is read once, so models
+    that answer lazily are called once per report.
     """
-    stat = lambda name, agg: agg.alias("value").cast("double")
-    parts = [
-        safety.agg(F.lit("reports").alias("statistic"), stat("reports", F.count(F.lit(1)))),
-        safety.agg(F.lit("safety_related_share").alias("statistic"),
-                   stat("share", F.avg(F.col("is_safety_related").cast("int")))),
-        entities.select(F.explode("event_types").alias("_e"))
-        .agg(F.lit("distinct_event_types").alias("statistic"), stat("events", F.count_distinct("_e"))),
+    # A report's row is repeated for each of its event types; only the first one counts for the means.
+    events = entities.select("places", "people", "event_types", F.posexplode_outer("event_types").alias("_pos", "_event"))
+    once = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    runs = [
+        safety.agg(F.count(F.lit(1)).alias("reports"),
+                   F.avg(F.col("is_safety_related").cast("int")).alias("safety_related_share")),
+        events.agg(F.count_distinct("_event").alias("distinct_event_types"),
+                   *[F.avg(F.when(once, F.size(c))).alias(f"{c}_per_report")
+                     for c in ("places", "people", "event_types")]),
     ]
-    for c in ("places", "people", "event_types"):
-        parts.append(entities.agg(F.lit(f"{c}_per_report").alias("statistic"), stat(c, F.avg(F.size(c)))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    flat = [r.select(*[F.col(c).cast("double").alias(c) for c in r.columns])
+            .unpivot([], r.columns, "statistic", "value") for r in runs]
+    return flat[0].unionByName(flat[1])

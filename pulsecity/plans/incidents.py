@@ -14,7 +14,8 @@ from pulsecity.functions.delaytext import delay_text
 from pulsecity.functions.text import trim_ws
 from pulsecity.functions.timecols import from_local, to_local
 from pulsecity.operators.dedup import first_per_key
-from pulsecity.operators.incremental import append_new, read_or_none, upsert
+from pulsecity.operators.incremental import append_new, read_or_none
+from pulsecity.operators.merged import upsert
 from pulsecity.operators.spatial import nearest
 from pulsecity.plans.registry import NEAREST_K, cameras_clean
 from pulsecity.session import LOCAL_TZ, scratch_path

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pulsecity.functions.timecols import from_local
 from pulsecity.operators.dedup import latest_per_key
-from pulsecity.operators.incremental import only_new, overwrite_partitions, read_or_none, upsert
+from pulsecity.operators.incremental import only_new, overwrite_partitions, read_or_none
+from pulsecity.operators.merged import read_merged, upsert
 from pulsecity.plans import complaints as C
 from pulsecity.plans import incidents as I
 from pulsecity.plans.incidents import REPORT_COLUMNS, TIPO_SUBTIPO
@@ -86,10 +87,14 @@ def compose_text(feed: Column) -> Column:
             .otherwise(F.col("text")))
 
 
+def newest_items(items: DataFrame) -> DataFrame:
+    """Items with text, newest load per (feed, id)."""
+    return latest_per_key(items.filter(F.col("text").isNotNull()), ["feed", "id"], ["timestamp_insercao"])
+
+
 def media_messages(items: DataFrame) -> DataFrame:
     """Items with text, newest load per (feed, id), with composed text and typed coordinates."""
-    latest = latest_per_key(items.filter(F.col("text").isNotNull()), ["feed", "id"], ["timestamp_insercao"])
-    return latest.select(
+    return newest_items(items).select(
         "feed", "id", compose_text(F.col("feed")).alias("texto"), "is_relevant", "tags", "datetime",
         "locations", "main_location_city", "main_location_neighborhood", "main_location_street",
         _text_double(F.col("latitude")).alias("latitude"),
@@ -108,7 +113,7 @@ def media_increment(items: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 def refresh_media_messages(spark: SparkSession, items: DataFrame, target: str) -> DataFrame:
     """One incremental run: read past each feed's mark and upsert by (feed, id)."""
-    stored = read_or_none(spark, target)
+    stored = read_merged(spark, target)
     fresh = media_messages(media_increment(items, stored))
     return upsert(spark, fresh, target, ["feed", "id"])
 

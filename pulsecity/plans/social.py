@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecity.operators.dedup import first_per_key, latest_per_key
-from pulsecity.operators.incremental import read_or_none, since_watermark, upsert
+from pulsecity.operators.incremental import since_watermark
+from pulsecity.operators.merged import read_merged, upsert
 from pulsecity.session import scratch_path
 from pulsecity.sources.tables import load_list
 
@@ -27,7 +28,7 @@ def social_messages(posts: DataFrame, channels: DataFrame, state: str = STATE) -
 def run_social_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge messages past the stored table's high-water mark into it by id."""
     path = target or scratch_path(spark, "social_messages")
-    fresh = since_watermark(load_list(spark, data_dir, "city_records", "social_posts"), read_or_none(spark, path),
+    fresh = since_watermark(load_list(spark, data_dir, "city_records", "social_posts"), read_merged(spark, path),
                             "timestamp_creation")
     return upsert(spark, social_messages(fresh, load_list(spark, data_dir, "city_lists", "social_channels")), path,
                   ["id"])

@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from pulsecity.operators.incremental import update_matched
+from pulsecity.operators.merged import update_matched, upsert
 from pulsecity.sources.pages import PAGE_NOT_A_LIST, fetch_pages
 from pulsecity.sources.xml import read_complaint_xml
 
@@ -105,14 +105,13 @@ def test_read_complaint_xml(spark, tmp_path):
 
 def test_update_matched_patches_only_matched_keys(spark, tmp_path):
     path = str(tmp_path / "t")
-    spark.createDataFrame([("a", None, None, "2024-01-01 00:00:00"), ("b", 1.0, 2.0, "2024-01-01 00:00:00"),
-                           ("c", None, None, "2024-01-01 00:00:00")],
-                          "k string, lat double, lon double, at string") \
-        .withColumn("at", F.to_timestamp_ntz("at")).write.parquet(path)
+    rows = spark.createDataFrame([("a", None, None, "2024-01-01 00:00:00"), ("b", 1.0, 2.0, "2024-01-01 00:00:00"),
+                                  ("c", None, None, "2024-01-01 00:00:00")],
+                                 "k string, lat double, lon double, at string")
+    upsert(spark, rows.withColumn("at", F.to_timestamp_ntz("at")), path, ["k"])
     patch = spark.createDataFrame([("a", -1.0, -2.0), ("z", 5.0, 5.0)], "k string, lat double, lon double")
     out = update_matched(spark, path, patch, ["k"], ["lat", "lon"],
-                         stamp=("at", F.to_timestamp_ntz(F.lit("2024-02-01 00:00:00"))),
-                         staging_root=str(tmp_path / "stage"))
+                         stamp=("at", F.to_timestamp_ntz(F.lit("2024-02-01 00:00:00"))))
     got = {r["k"]: (r["lat"], r["lon"], str(r["at"])) for r in out.collect()}
     assert got == {"a": (-1.0, -2.0, "2024-02-01 00:00:00"), "b": (1.0, 2.0, "2024-01-01 00:00:00"),
                    "c": (None, None, "2024-01-01 00:00:00")}
