@@ -295,10 +295,11 @@ def previous_next(clean: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
             .withColumn("date", local_date(F.col("datahora"), tz))
             .withColumn("_minute", F.date_trunc("minute", F.col("datahora"))))
 
-    buckets = (rows.groupBy(*device, "date", "_minute")
-               .agg(F.min("datahora").alias("_first"), F.max("datahora").alias("_last")))
+    # Neighbours, days and the calendar all start from these, so they are computed once.
+    minutes = (rows.groupBy(*device, "date", "_minute")
+               .agg(F.min("datahora").alias("_first"), F.max("datahora").alias("_last"))).checkpoint()
     wb = Window.partitionBy(*device).orderBy("date", "_minute")
-    buckets = buckets.select(*device, "date", "_minute",
+    buckets = minutes.select(*device, "date", "_minute",
                              F.lag("_last").over(wb).alias("_prev_bucket"),
                              F.lead("_first").over(wb).alias("_next_bucket"))
 
@@ -311,8 +312,7 @@ def previous_next(clean: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
                         F.coalesce("_n", "_next_bucket").alias("proxima_leitura_futura"),
                         F.lit(True).alias("leitura")))
 
-    days = rows.groupBy(*device, "date").agg(F.min("datahora").alias("_dmin"),
-                                               F.max("datahora").alias("_dmax"))
+    days = minutes.groupBy(*device, "date").agg(F.min("_first").alias("_dmin"), F.max("_last").alias("_dmax"))
     first, last = days.agg(F.min("date")).scalar(), days.agg(F.max("date")).scalar()
     spine = days.select(*device).distinct().withColumn("date", F.explode(F.sequence(first, last)))
     wd = Window.partitionBy(*device).orderBy("date")
