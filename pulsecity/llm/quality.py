@@ -120,7 +120,11 @@ def _groups(vectors: DataFrame) -> DataFrame:
 
 
 def _estimate(vectors: DataFrame) -> DataFrame:
-    """Per cell: centre, inverse scatter and the median distance, by concentration steps."""
+    """Per cell: centre, inverse scatter and the median distance, by concentration steps.
+
+    What is computed per cell is stored, so that Spark knows how small it is and does not bring all
+    vectors of a cell together to join them with it.
+    """
     quarters = vectors.groupBy("cell").agg(*[
         F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in _X])
     start = {f"m{i}": F.get(x, 1) for i, x in enumerate(_X)}
@@ -130,7 +134,7 @@ def _estimate(vectors: DataFrame) -> DataFrame:
     cells = stored(quarters.select("cell", *[c.alias(n) for n, c in start.items()]), "cells")
     for _ in range(STEPS):
         near = vectors.join(cells, "cell").select("cell", *_X, _distance().alias("far"))
-        cut = near.groupBy("cell").agg(F.percentile_approx("far", CORE, 1000).alias("cut"))
+        cut = stored(near.groupBy("cell").agg(F.percentile_approx("far", CORE, 1000).alias("cut")), "cuts")
         core = near.join(cut, "cell").where("far <= cut").groupBy("cell").agg(
             *[F.avg(x).alias(f"m{i}") for i, x in enumerate(_X)],
             *[(F.covar_pop(_X[i], _X[j]) + (SPREAD**2 if i == j else 0)).alias(_entry(i, j))
@@ -138,7 +142,7 @@ def _estimate(vectors: DataFrame) -> DataFrame:
         cells = stored(_inverse(core), "cells")
     middle = (vectors.join(cells, "cell").groupBy("cell")
               .agg(F.percentile_approx(_distance(), 0.5, 1000).alias("middle")))
-    return cells.join(middle, "cell")
+    return stored(cells.join(middle, "cell"), "estimates")
 
 
 def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str,
