@@ -7,28 +7,49 @@ several in a row repeat earlier ones, together they cover the run to both its en
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecity.llm.texts import row_key, stored
 from pulsecity.sources.tables import load
 
-#: Lines in a window: the shortest run that is sure to be found.
+#: Lines in a window: any run of so many lines is found, however short they are.
 WINDOW = 3
+#: Words that make a run of fewer lines long enough to be found.
+LONG = 50
+#: A word; in scripts that put no spaces between words, each character counts.
+_ALONE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{_ALONE}]|[^\s{_ALONE}]+"
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
-    """Every window of lines with a word: fingerprint, hash, and the numbers of its lines."""
+    """Every window of lines with a word: fingerprint, hash, and the numbers of its lines.
+
+    Fewer lines are a window too if they have ``LONG`` words together or are the whole text.
+    """
     line = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(
-        F.xxhash64(F.trim(x)).alias("h"), i.alias("i"), x.rlike(r"\S").alias("full")))
+        F.xxhash64(F.trim(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("words")))
     lines = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"),
-                        F.filter(line, lambda x: x["full"]).alias("lines"))
-    lines = lines.where(F.size("lines") >= window).withColumn("hashes", F.col("lines.h"))
-    starts = F.sequence(F.lit(0), F.size("hashes") - window)
-    return lines.select("id", "row", F.explode(F.transform(starts, lambda at: F.struct(
-        F.array_min(F.slice("hashes", at + 1, window)).alias("fingerprint"),
-        F.xxhash64(F.slice("hashes", at + 1, window)).alias("window"),
-        F.slice("lines.i", at + 1, window).alias("lines")))).alias("w")).select("id", "row", "w.*")
+                        F.filter(line, lambda x: x["words"] > 0).alias("lines"))
+    lines = lines.where(F.size("lines") > 0).select(
+        "id", "row", "lines", F.col("lines.h").alias("hashes"), F.col("lines.words").alias("words"))
+
+    def windows(size: int) -> Column:
+        def counts(at: Column) -> Column:
+            fits = at + size <= F.size("lines")
+            if size == window:
+                return fits
+            words = sum((F.get("words", at + i) for i in range(1, size)), F.get("words", at))
+            return fits & ((words >= LONG) | (F.size("lines") == size))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), counts)
+        return F.transform(starts, lambda at: F.struct(
+            F.array_min(F.slice("hashes", at + 1, size)).alias("fingerprint"),
+            F.xxhash64(F.slice("hashes", at + 1, size)).alias("window"),
+            F.slice("lines.i", at + 1, size).alias("lines")))
+
+    every = F.concat(*[windows(size) for size in range(1, window + 1)])
+    return lines.select("id", "row", F.explode(every).alias("w")).select("id", "row", "w.*")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -52,8 +73,7 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        window: int = WINDOW) -> DataFrame:
     """All rows and columns of ``docs``, the text without its repeated runs of lines.
 
-    A text that stood earlier as a whole becomes empty; a null stays null; texts of fewer lines
-    than a window stay as they are.
+    A text that stood earlier as a whole becomes empty; a null stays null.
     """
     lost = repeated_lines(docs, id_col, text_col, window)
     names = {c: f"c{i}" for i, c in enumerate(docs.columns)}

@@ -104,11 +104,12 @@ def test_repeated_runs_of_lines_go(docs, rows, empty):
     for i, text, *_ in rows:
         full = [(j, x.strip(" ")) for j, x in enumerate((text or "").split("\n")) if re.search(r"[^ \t\n\x0b\f\r]", x)]
         lost = set()
-        for k in range(len(full) - 2):
-            window = tuple(x for _, x in full[k: k + 3])
-            if window in seen:
-                lost |= {j for j, _ in full[k: k + 3]}
-            seen.add(window)
+        for k, n in [(k, n) for k in range(len(full)) for n in (1, 2, 3) if k + n <= len(full)]:
+            window = tuple(x for _, x in full[k: k + n])
+            if n == 3 or n == len(full) or len(spaced(" ".join(window))) >= 50:
+                if window in seen:
+                    lost |= {j for j, _ in full[k: k + n]}
+                seen.add(window)
         want = None if text is None else "\n".join(
             x for j, x in enumerate(text.split("\n")) if j not in lost)
         assert got[i] == want
@@ -116,6 +117,16 @@ def test_repeated_runs_of_lines_go(docs, rows, empty):
     assert lines.drop_repeated_runs(empty).isEmpty()
 
 
+def test_long_lines_and_short_texts_count_as_runs(spark):
+    long, half = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(25))
+    texts = [f"a\n{long}\nb", f"c\n{long}\nd", f"e\n{half}\n{half} x\nf", f"{half}\n{half} x\ng", f"h\n{half}\ni",
+             "one\ntwo", "one\ntwo", "one", "one", "one\nthree", "\u6c34" * 50 + "\nj", "k\n" + "\u6c34" * 50]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_runs(rows).collect()}
+    changed = {1: "c\nd", 3: "g", 6: "", 8: "", 11: "k"}
+    assert got == {i: changed.get(i, text) for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("hot_share", [0.001, 2.0])
 def test_repeated_passages_go(docs, rows, empty, monkeypatch, hot_share):
     monkeypatch.setattr(repeats, "HOT_SHARE", hot_share)  # with and without hot minimisers
