@@ -18,9 +18,9 @@ from pulsecity.sources.tables import load
 PHRASES = (("mit", "mit", "under the mit license"),
            ("apache-2", "apache", "apache license version 2"),
            ("cc-by-nc", "nc", "cc by nc"))
-#: A text without any of these words has no notice.
+#: A text without any of these words has no notice: every phrase and template needs one of them.
 GATE = ("license", "licence", "licensed", "licenced", "spdx", "copyright", "cc", "creative",
-        "copyleft")
+        "copyleft", "terms", "released", "distributed", "published", "available", "provided")
 #: Label, the word that must occur, and a pattern of the licence's names in normalised words.
 LICENSES = (
     ("mit", "mit", "mit|expat"),

@@ -208,6 +208,13 @@ def test_licence_rules_and_containment(spark, docs, empty):
     assert len(licenses.rules()) > 200 and licenses.find_licenses(empty).isEmpty()
 
 
+def test_licence_notices_without_the_word_licence(spark):
+    texts = [f"{word} under GPL v3" for word in ("Released", "Distributed", "Published", "Available", "Provided")]
+    rows = spark.createDataFrame(list(enumerate([*texts, "under the terms of the MIT"])), "doc_id int, text string")
+    got = {r["doc_id"]: {x["label"] for x in r["found"]} for r in licenses.find_licenses(rows).collect()}
+    assert got == {**{i: {"gpl-3"} for i in range(5)}, 5: {"mit"}}
+
+
 def test_near_duplicate_groups(docs, rows, empty):
     got = {r["doc_id"]: r for r in neardup.near_duplicates(docs, words=3, similarity=0.85).collect()}
     sets = {}
