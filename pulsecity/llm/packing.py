@@ -1,7 +1,8 @@
 """Pack documents into training sequences, related ones together.
 
-Documents are dealt into shards by the columns that group them; a shard builds a BM25 index block
-by block.  A window starts with a seed document and takes the seed's best unused neighbours until
+Documents are dealt into shards by the columns that group them, and in a group by the least hashes
+of their words, rare words first, so that related ones lie side by side however large the group is.
+A shard builds a BM25 index block by block.  A window starts with a seed document and takes the seed's best unused neighbours until
 it is full; a document that does not fit is cut, and its rest seeds the next window.
 """
 
@@ -16,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from pulsecity.llm.texts import word_chunks
+from pulsecity.llm.texts import mix, stored, word_chunks
 from pulsecity.sources.tables import load
 
 LENGTH = 4096
@@ -27,6 +29,10 @@ BLOCK_BYTES = 4 << 20
 #: A document is looked up by its most telling words.
 QUERY_WORDS = 32
 K1, B = 1.2, 0.75
+#: Least hashes that order a group.
+ORDER_KEYS = 3
+#: Counters that words share by hash when the texts that have them are counted.
+COUNTERS = 1 << 20
 #: Words whose ids a task remembers before it starts anew; this bounds memory only.
 _REMEMBERED = 1_000_000
 
@@ -167,6 +173,42 @@ def _fill(tokens: np.ndarray, index: _Index, length: int) -> Iterator[tuple[int,
                 doc = None
 
 
+def _word_weights(texts: DataFrame) -> np.ndarray:
+    """How telling the words of each counter are; those of a single text are not, as none shares them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having, n = np.zeros(COUNTERS, dtype=np.int64), 0
+        for b in batches:
+            n += b.num_rows
+            for words in word_chunks(b["text"], lower=True):
+                at = (words.hash % np.uint64(COUNTERS)).astype(np.int64)
+                pairs = np.unique(words.rows() * COUNTERS + at)
+                having += np.bincount(pairs % COUNTERS, minlength=COUNTERS)
+        at = np.flatnonzero(having)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(having[at], n))],
+                                         names=["at", "n"])
+
+    counts = (texts.select("text").mapInArrow(count, "at bigint, n bigint").groupBy("at")
+              .agg(F.sum("n").alias("n")).toPandas())
+    at, n = counts["at"].to_numpy(dtype=np.int64), counts["n"].to_numpy(dtype=np.int64)
+    having = np.zeros(COUNTERS, dtype=np.int64)
+    having[at[at >= 0]] = n[at >= 0]
+    return np.where(having > 1, np.log1p(n[at < 0].sum() / np.maximum(having, 1)), 1e-9)
+
+
+def _order_keys(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """Weighted MinHash: two texts share a key as often as the weight of their words is shared."""
+    keys = np.full((ORDER_KEYS, len(texts)), np.inf)
+    for words in word_chunks(texts, lower=True):
+        full = np.flatnonzero(np.diff(words.bounds))
+        if len(full):
+            weight = weights[(words.hash % np.uint64(len(weights))).astype(np.int64)]
+            for k in range(ORDER_KEYS):
+                chance = ((mix(words.hash + np.uint64(k + 1)) >> np.uint64(11)) + 0.5) / 2.0**53
+                keys[k, words.first + full] = np.minimum.reduceat(
+                    -np.log(chance) / weight, words.bounds[full])
+    return keys
+
+
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
          group_cols: Sequence[str] = ("lang", "source"), length: int = LENGTH) -> DataFrame:
     """Pieces of documents in sequences of at most ``length`` tokens.
@@ -204,7 +246,18 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
     groups = [F.col(c).alias(f"group{i}") for i, c in enumerate(group_cols)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *groups)
-    order = [*(f"group{i}" for i in range(len(groups))), "id", F.xxhash64("text")]
+    weights = _word_weights(rows)
+    keys = [f"key{k}" for k in range(ORDER_KEYS)]
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays(
+                [*b.columns, *map(pa.array, _order_keys(b["text"], weights))],
+                names=[*b.schema.names, *keys])
+
+    schema = StructType([*rows.schema, *(StructField(k, DoubleType()) for k in keys)])
+    rows = stored(rows.mapInArrow(keyed, schema), "packing_order")
+    order = [*(f"group{i}" for i in range(len(groups))), *keys, "id", F.xxhash64("text")]
     return (rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
             .mapInArrow(shards, f"id {kind}, start bigint, length bigint, doc_tokens bigint, "
                                 "sequence_id bigint, offset bigint, ids binary")

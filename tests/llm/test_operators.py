@@ -246,3 +246,12 @@ def test_packing_is_an_exact_round_trip(docs, rows, empty):
     size = got.groupby("sequence_id").length.sum()
     assert ((size & (size - 1)) == 0).all() and size.max() <= packing.LENGTH
     assert packing.pack(empty, packing.word_tokenizer()).isEmpty()
+
+
+def test_related_texts_with_distant_ids_are_packed_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 1000)  # about ten of these texts
+    texts = [" ".join([*(f"topic{i % 100}x{j}" for j in range(8)), "and", "the", f"own{i}"]) for i in range(200)]
+    rows = spark.createDataFrame([(i, text, "en", "s", 1, "") for i, text in enumerate(texts)], SCHEMA)
+    got = packing.pack(rows, packing.word_tokenizer()).toPandas()
+    where = got.groupby("doc_id").sequence_id.agg(set)
+    assert np.mean([bool(where[i] & where[i + 100]) for i in range(100)]) > 0.6
