@@ -18,8 +18,9 @@ WINDOW = 3
 #: Words that make a run of fewer lines long enough to be found.
 LONG = 50
 #: A word; in scripts that put no spaces between words, each character counts.
-_ALONE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{_ALONE}]|[^\s{_ALONE}]+"
+_ALONE = (r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+          r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}")
+WORD = rf"[{_ALONE}]|[^\s{_ALONE}]++"
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
@@ -31,7 +32,7 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFr
         F.xxhash64(F.trim(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("words")))
     lines = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"),
                         F.filter(line, lambda x: x["words"] > 0).alias("lines"))
-    lines = lines.where(F.size("lines") > 0).select(
+    lines = lines.select(
         "id", "row", "lines", F.col("lines.h").alias("hashes"), F.col("lines.words").alias("words"))
 
     def windows(size: int) -> Column:
@@ -42,14 +43,16 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFr
             words = sum((F.get("words", at + i) for i in range(1, size)), F.get("words", at))
             return fits & ((words >= LONG) | (F.size("lines") == size))
 
-        starts = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), counts)
+        starts = F.filter(F.transform("hashes", lambda _, at: at), counts)
         return F.transform(starts, lambda at: F.struct(
             F.array_min(F.slice("hashes", at + 1, size)).alias("fingerprint"),
             F.xxhash64(F.slice("hashes", at + 1, size)).alias("window"),
             F.slice("lines.i", at + 1, size).alias("lines")))
 
     every = F.concat(*[windows(size) for size in range(1, window + 1)])
-    return lines.select("id", "row", F.explode(every).alias("w")).select("id", "row", "w.*")
+    # A plain explode makes Spark build the windows twice, first to filter out empty arrays.
+    return (lines.select("id", "row", F.explode_outer(every).alias("w")).where("w is not null")
+            .select("id", "row", "w.*"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
