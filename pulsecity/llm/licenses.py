@@ -66,6 +66,13 @@ LICENSES = (
     ("cc-by-sa", "sharealike", "creative commons attribution sharealike(?: [1234] [05])?"),
     ("cc-by-nc", "noncommercial", "creative commons attribution noncommercial(?: [1234] [05])?"),
 )
+#: As above, for full names that give their version after the word licence.
+VERSIONED = tuple((label, "gnu", f"gnu {name} general public licen[sc]e(?: {short})? (?:version |v ?)?"
+                                 f"{version}(?: only| or later)?".replace("  ", " "))
+                  for label, name, short, version in (
+                      ("gpl-2", "", "gpl", "2(?: 0)?"), ("gpl-3", "", "gpl", "3(?: 0)?"),
+                      ("lgpl", "(?:lesser|library)", "lgpl", "(?:2(?: [01])?|3(?: 0)?)"),
+                      ("agpl-3", "affero", "agpl", "3(?: 0)?")))
 #: How surely a wording states a licence, and the wording around its name, surest first.
 TEMPLATES = (
     (1.0, "spdx licen[sc]e identifier (?:{0})"),
@@ -85,7 +92,10 @@ def rules() -> list[tuple[str, str, str, float, bool]]:
     """``(word, pattern, label, rank, always)`` of every rule; patterns match whole words."""
     out = [(word, phrase, label, 0.9, True) for label, word, phrase in PHRASES]
     out += [(word, template.format(names), label, rank, False)
-            for label, word, names in LICENSES for rank, template in TEMPLATES]
+            for label, word, names in LICENSES + VERSIONED for rank, template in TEMPLATES]
+    # These names hold the word licence, so they count alone, and outdo the same without a version.
+    out += [(word, f"(?:licen[sc]e (?:is )?|under (?:the |a )?)?(?:{names})", label, 0.7, False)
+            for label, word, names in VERSIONED]
     return [(w, f"(?<= )(?:{p})(?= )", *rest) for w, p, *rest in out]
 
 

@@ -215,6 +215,15 @@ def test_licence_notices_without_the_word_licence(spark):
     assert got == {**{i: {"gpl-3"} for i in range(5)}, 5: {"mit"}}
 
 
+def test_versions_after_full_licence_names(spark):
+    texts = ["GNU General Public License, version 3", "under the GNU General Public License (GPL) v2 or later",
+             "licensed under the GNU General Public License, version 3.0", "the GNU General Public License",
+             "GNU Lesser General Public License, version 2.1", "GNU Affero General Public License version 3"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: [x["label"] for x in r["found"]] for r in licenses.find_licenses(rows).collect()}
+    assert got == dict(enumerate([["gpl-3"], ["gpl-2"], ["gpl-3"], ["gpl"], ["lgpl"], ["agpl-3"]]))
+
+
 def test_near_duplicate_groups(docs, rows, empty):
     got = {r["doc_id"]: r for r in neardup.near_duplicates(docs, words=3, similarity=0.85).collect()}
     sets = {}
