@@ -93,8 +93,17 @@ class Words(NamedTuple):
         return np.repeat(np.arange(self.last - self.first), np.diff(self.bounds))
 
 
-def word_chunks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Split whole texts at white space; a null has no words.  ``lower`` folds A-Z first."""
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all ranges, one after another."""
+    skipped = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    return skipped + np.arange(len(skipped))
+
+
+def word_chunks(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Iterator[Words]:
+    """Split whole texts at white space, or at the bytes that ``between`` marks; a null has no words.
+
+    ``lower`` folds A-Z first.
+    """
     texts = pc.fill_null(texts, "")
     wide = pa.types.is_large_string(texts.type)
     _, offsets, data = texts.buffers()
@@ -110,7 +119,7 @@ def word_chunks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         rows = offsets[first: last + 1] - offsets[first]
         edge = np.zeros(len(part) + 1, dtype=bool)
         edge[rows] = True
-        gap = np.concatenate([[True], SPACE[part], [True]])
+        gap = np.concatenate([[True], between[part], [True]])
         start = np.flatnonzero(~gap[1:-1] & (gap[:-2] | edge[:-1]))
         end = np.flatnonzero(~gap[1:-1] & (gap[2:] | edge[1:])) + 1
         yield Words(first, last, part, start, end,
