@@ -31,8 +31,8 @@ QUERY_WORDS = 32
 K1, B = 1.2, 0.75
 #: Least hashes that order a group.
 ORDER_KEYS = 3
-#: Counters that words share by hash when the texts that have them are counted.
-COUNTERS = 1 << 20
+#: Counters that words share by hash when their occurrences are counted, and those of one packed part.
+COUNTERS, _PART = 1 << 20, 1 << 14
 #: Words whose ids a task remembers before it starts anew; this bounds memory only.
 _REMEMBERED = 1_000_000
 
@@ -174,25 +174,30 @@ def _fill(tokens: np.ndarray, index: _Index, length: int) -> Iterator[tuple[int,
 
 
 def _word_weights(texts: DataFrame) -> np.ndarray:
-    """How telling the words of each counter are; those of a single text are not, as none shares them."""
+    """How telling the words of each counter are; those that occur once are not, as no texts share them.
+
+    The driver gets the counters as packed parts of fixed size, however many words there are.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        having, n = np.zeros(COUNTERS, dtype=np.int64), 0
+        times = np.zeros(COUNTERS, dtype=np.int64)
         for b in batches:
-            n += b.num_rows
             for words in word_chunks(b["text"], lower=True):
-                at = (words.hash % np.uint64(COUNTERS)).astype(np.int64)
-                pairs = np.unique(words.rows() * COUNTERS + at)
-                having += np.bincount(pairs % COUNTERS, minlength=COUNTERS)
-        at = np.flatnonzero(having)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(having[at], n))],
-                                         names=["at", "n"])
-
-    counts = (texts.select("text").mapInArrow(count, "at bigint, n bigint").groupBy("at")
-              .agg(F.sum("n").alias("n")).toPandas())
-    at, n = counts["at"].to_numpy(dtype=np.int64), counts["n"].to_numpy(dtype=np.int64)
-    having = np.zeros(COUNTERS, dtype=np.int64)
-    having[at[at >= 0]] = n[at >= 0]
-    return np.where(having > 1, np.log1p(n[at < 0].sum() / np.maximum(having, 1)), 1e-9)
+                times += np.bincount((words.hash % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(at // _PART), pa.array(at), pa.array(times[at])],
+                                         names=["part", "at", "n"])
+
+    def packed(table: pa.Table) -> pa.Table:
+        times = np.bincount(table["at"].to_numpy() % _PART, weights=table["n"].to_numpy(), minlength=_PART)
+        return pa.table({"part": table["part"][:1], "times": [times.tobytes()]})
+
+    counts = (texts.select("text").mapInArrow(count, "part bigint, at bigint, n bigint").groupBy("part", "at")
+              .agg(F.sum("n").alias("n")).groupBy("part").applyInArrow(packed, "part bigint, times binary"))
+    times = np.zeros((COUNTERS // _PART, _PART))
+    for row in counts.collect():
+        times[row["part"]] = np.frombuffer(row["times"])
+    times = times.reshape(-1)
+    return np.where(times > 1, np.log1p(times.sum() / np.maximum(times, 1)), 1e-9)
 
 
 def _order_keys(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
