@@ -10,10 +10,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -21,10 +23,12 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from pulsecity.llm.texts import ragged, word_chunks
 from pulsecity.sources.tables import load
 
-#: Distinct words a worker remembers before it starts anew; this bounds memory only.
-REMEMBERED = 1_000_000
+#: Distinct words, and pieces of words, a worker remembers before it starts anew; this bounds memory only.
+REMEMBERED = 500_000
 #: New words that are normalised together, and that are merged together.
-_TOGETHER, _MERGED = 500, 8000
+_TOGETHER, _MERGED = 500, 20_000
+#: Tokens and texts that are decoded at once.
+_DECODED, _ROWS = 1 << 18, 1000
 #: Characters of the byte alphabet lie below this; added tokens stand for themselves above it.
 _ADDED = 0x200
 _NO_RANK = np.iinfo(np.int64).max
@@ -89,10 +93,11 @@ class Tokenizer:
         import tokenizers
 
         self.rules = tokenizers.Tokenizer.from_file(path)
-        spec = json.loads(self.rules.to_str())
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
         model, added = spec["model"], spec["added_tokens"]
         suffix = model.get("end_of_word_suffix")
-        if model["type"] != "BPE" or not suffix or spec["decoder"] or any(t["normalized"] for t in added):
+        if model["type"] != "BPE" or not suffix or any(t["normalized"] for t in added):
             raise ValueError(f"{path} is not a byte-pair tokenizer with marked word ends")
         vocabulary = model["vocab"]
         ids = lambda names: np.array([vocabulary[x] for x in names], dtype=np.int64)
@@ -107,49 +112,39 @@ class Tokenizer:
         self.inner[_ADDED:] = self.last[_ADDED:] = [t["id"] for t in added]
         self.added = {t["content"]: chr(_ADDED + i) for i, t in enumerate(added)}
         self.added_parts = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if added else None
-        names = vocabulary | {t["content"]: t["id"] for t in added}
-        text = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            text[i] = name.encode() + b" "
-        self.text = np.frombuffer(b"".join(text), dtype=np.uint8)
-        self.text_size = np.array(list(map(len, text)))
-        self.text_start = np.cumsum(self.text_size) - self.text_size
-        self.forget()
+        self.cut = _plain_cut(spec["pre_tokenizer"])
+        self.pieces, self.words = _Lists(), _Lists()
 
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(0, dtype=np.int32)
-        self.start = self.size = np.zeros(0, dtype=np.int64)
-
-    def _normal(self, text: str) -> list[tuple[str, tuple[int, int]]]:
-        return self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))
-
-    def _pieces(self, words: list[str]) -> tuple[list[str], list[int]]:
+    def _pieces(self, words: list[str]) -> tuple[list[str], np.ndarray]:
         """The pieces that words are cut into before merging, and each piece's word."""
-        pieces, owner, plain = [], [], []
+        pieces, owner = [], []
+        plain: tuple[list[int], list[int]] = [], []
         for i, w in enumerate(words):
-            if len(w.split()) == 1 and not (self.added_parts and self.added_parts.search(w)):
-                plain.append(i)
+            if len(w.split()) == 1 and not ("<" in w and self.added_parts and self.added_parts.search(w)):
+                plain[w.isascii() and w.isprintable()].append(i)
                 continue
             for part in self.added_parts.split(w) if self.added_parts else [w]:
-                new = [self.added[part]] if part in self.added else [p for p, _ in self._normal(part)]
+                new = [self.added[part]] if part in self.added else [
+                    p for p, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
                 pieces += new
-                owner += [i] * len(new)
-        for at in range(0, len(plain), _TOGETHER):
-            some = plain[at: at + _TOGETHER]
+                owner.append(np.full(len(new), i))
+        for simple, at in ((s, at) for s in (0, 1) for at in range(0, len(plain[s]), _TOGETHER)):
+            some = np.array(plain[simple][at: at + _TOGETHER])
             text = self.rules.normalizer.normalize_str(" ".join(words[i] for i in some))
-            cut = self.rules.pre_tokenizer.pre_tokenize_str(text)
-            ends = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) == 0x20)
-            which = np.searchsorted(ends, np.array([s for _, (s, _) in cut], dtype=np.int64))
-            pieces += [p for p, _ in cut]
-            owner += np.array(some)[which].tolist()
-        return pieces, owner
-
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, one after another, and how many each word has."""
-        pieces, owner = self._pieces(words)
-        by = np.argsort(owner, kind="stable")
-        pieces, owner = [pieces[i] for i in by], np.array(owner, dtype=np.int64)[by]
+            if simple and self.cut and text.isascii() and text.isprintable():
+                cut = self.cut.findall(text)
+                gap = np.fromiter((c == " " for c in cut), bool, len(cut))
+                pieces += [c for c in cut if c != " "]
+                owner.append(some[np.cumsum(gap)[~gap]])
+            else:
+                cut = self.rules.pre_tokenizer.pre_tokenize_str(text)
+                ends = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) == 0x20)
+                pieces += [p for p, _ in cut]
+                owner.append(some[np.searchsorted(ends, np.array([s for _, (s, _) in cut], dtype=np.int64))])
+        return pieces, np.concatenate([np.zeros(0, dtype=np.int64), *owner])
+
+    def _merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after another, and how many each has."""
         length = np.array(list(map(len, pieces)), dtype=np.int64)
         code = np.frombuffer("".join(pieces).encode("utf-32-le"), dtype=np.uint32)
         symbols = self.inner[code]
@@ -158,50 +153,95 @@ class Tokenizer:
         if (symbols < 0).any():
             raise ValueError("the tokenizer's vocabulary lacks some bytes")
         ids, piece = self.merges.apply(symbols, np.repeat(np.arange(len(pieces)), length))
-        return ids, np.bincount(owner[piece], minlength=len(words))
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """Each word's place in ``start`` and ``size``."""
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        if new:
-            ids, size = (np.concatenate(x) for x in zip(*(
-                self.encode_words([w.decode() for w in new[at: at + _MERGED]])
-                for at in range(0, len(new), _MERGED))))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.start = np.append(self.start, len(self.ids) + np.cumsum(size) - size)
-            self.size = np.append(self.size, size)
-            self.ids = np.append(self.ids, ids.astype(np.int32))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return ids, np.bincount(piece, minlength=len(pieces))
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        pieces, owner = self._pieces([w.decode() for w in words])
+        by = np.argsort(owner, kind="stable")
+        piece = self.pieces.numbers(pieces, self._merge)[by]
+        size = self.pieces.size[piece]
+        return self.pieces.take(piece), np.bincount(owner[by], weights=size, minlength=len(words)).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, pa.Array]]:
         """Lists of ids for rows ``first`` to ``last`` (exclusive); a null has none."""
         for words in word_chunks(texts):
-            if len(self.known) > REMEMBERED:
-                self.forget()
+            for lists in (self.pieces, self.words):
+                if len(lists.known) > REMEMBERED:
+                    lists.forget()
             _, one, which = np.unique(words.hash, return_index=True, return_inverse=True)
-            word = self.numbers(words.take(one).to_pylist())[which]
-            ids = self.ids[ragged(self.start[word], self.size[word])]
-            ends = np.append(0, np.cumsum(self.size[word]))[words.bounds]
-            yield words.first, words.last, pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+            word = self.words.numbers(words.take(one).to_pylist(), self._encode_words)[which]
+            ends = np.append(0, np.cumsum(self.words.size[word]))[words.bounds]
+            yield words.first, words.last, pa.ListArray.from_arrays(ends.astype(np.int32), self.words.take(word))
+
+
+def _plain_cut(rules: dict):
+    """A pattern for pieces and spaces that cuts printable ASCII text as ``rules`` do, if there is one."""
+    match rules:
+        case {"type": "Sequence", "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}:
+            return regex.compile(f"{pattern}| ")
+    return None
+
+
+class _Lists:
+    """The ids of each key met so far, in one flat array."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict = {}
+        self.ids = np.zeros(0, dtype=np.int32)
+        self.start = self.size = np.zeros(0, dtype=np.int64)
+
+    def numbers(self, keys: list, encode: Callable) -> np.ndarray:
+        """Each key's place; ``encode`` gives the ids of new keys and how many each has."""
+        new = list(dict.fromkeys(k for k in keys if k not in self.known))
+        for at in range(0, len(new), _MERGED):
+            some = new[at: at + _MERGED]
+            ids, size = encode(some)
+            self.known.update(zip(some, range(len(self.known), len(self.known) + len(some))))
+            self.start = np.append(self.start, len(self.ids) + np.cumsum(size) - size)
+            self.size = np.append(self.size, size)
+            self.ids = np.append(self.ids, ids.astype(np.int32))
+        return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+
+    def take(self, at: np.ndarray) -> np.ndarray:
+        return self.ids[ragged(self.start[at], self.size[at])]
+
+
+class TokenTexts:
+    """The texts of a tokenizer file's tokens, for decoding."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        if spec["decoder"]:
+            raise ValueError(f"{path} has a decoder of its own")
+        names = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+        text = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
+            text[i] = name.encode() + b" "
+        self.text = np.frombuffer(b"".join(text), dtype=np.uint8)
+        self.size = np.array(list(map(len, text)))
+        self.start = np.cumsum(self.size) - self.size
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list, joined by spaces, as a file without a decoder asks for."""
         ends = ids.offsets.to_numpy().astype(np.int64)
         flat = ids.values.to_numpy(zero_copy_only=False)[ends[0]: ends[-1]]
-        size = self.text_size[flat]
-        data = self.text[ragged(self.text_start[flat], size)].tobytes()
+        size = self.size[flat]
+        data = b"".join(self.text[ragged(self.start[flat[at: at + _DECODED]], size[at: at + _DECODED])].tobytes()
+                        for at in range(0, len(flat), _DECODED))
         at = np.append(0, np.cumsum(size))[ends - ends[0]].tolist()
-        return pa.array([data[a: max(a, b - 1)].decode() for a, b in zip(at, at[1:])], type=pa.string())
-
-
-_tokenizers: dict[str, Tokenizer] = {}
+        return pa.array([data[a: max(a, b - 1)] for a, b in zip(at, at[1:])], type=pa.binary()).cast(pa.string())
 
 
-def _tokenizer(path: str) -> Tokenizer:
+@lru_cache(maxsize=2)
+def _tool(kind: type, path: str):
     """One for each Python worker, which many tasks share."""
-    if path not in _tokenizers:
-        _tokenizers[path] = Tokenizer(path)
-    return _tokenizers[path]
+    return kind(path)
 
 
 def _renamed(df: DataFrame, source: str, keep: Sequence[str], out: StructField) -> tuple[DataFrame, StructType]:
@@ -223,7 +263,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", keep: Sequen
     part, schema = _renamed(docs, text_col, keep, StructField("ids", ArrayType(IntegerType())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = _tokenizer(tokenizer)
+        tool = _tool(Tokenizer, tokenizer)
         for b in batches:
             for first, last, ids in tool.encode(b["source"]):
                 kept = [c.slice(first, last - first) for c in b.columns[1:]]
@@ -243,9 +283,11 @@ def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", keep: Seque
     part, schema = _renamed(ids, ids_col, keep, StructField("text", StringType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = _tokenizer(tokenizer)
+        tool = _tool(TokenTexts, tokenizer)
         for b in batches:
-            yield pa.RecordBatch.from_arrays([*b.columns[1:], tool.decode(b["source"])], names=schema.names)
+            for at in range(0, b.num_rows, _ROWS):
+                source, *kept = b.slice(at, _ROWS).columns
+                yield pa.RecordBatch.from_arrays([*kept, tool.decode(source)], names=schema.names)
 
     return part.mapInArrow(run, schema).toDF(*keep, text_col)
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def rows():
 @pytest.fixture(scope="module")
 def docs(spark, rows):
     # Columns called like those that the operators use themselves must not matter.
-    return spark.createDataFrame(rows * 1, "doc_id bigint, text string, lang string, seed string, source string, n int"
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, seed string, source string, n int"
                                  ).repartition(5)
 
 
@@ -61,7 +62,6 @@ def test_rules_out_of_order_merge_one_pair_at_a_time():
     # "ab"+"c" ranks after a rule that uses "abc", so the first "abc" takes its neighbour at once.
     a, b, c, ab, bc, abc, last = range(7)
     rules = [((b, c), bc), ((a, bc), abc), ((abc, ab), last), ((ab, c), abc)]
-    import numpy as np
     pairs, merged = np.array([p for p, _ in rules]), np.array([m for _, m in rules])
     merges = bpe.Merges(pairs, merged)
     assert not merges.ordered
