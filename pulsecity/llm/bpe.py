@@ -24,7 +24,7 @@ from pulsecity.llm.texts import ragged, word_chunks
 from pulsecity.sources.tables import load
 
 #: Distinct words, and pieces of words, a worker remembers before it starts anew; this bounds memory only.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: New words that are normalised together, and that are merged together.
 _TOGETHER, _MERGED = 500, 20_000
 #: Tokens and texts that are decoded at once.
@@ -92,7 +92,8 @@ class Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import tokenizers
 
-        self.rules = tokenizers.Tokenizer.from_file(path)
+        rules = tokenizers.Tokenizer.from_file(path)
+        self.normal, self.cut_rules = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, added = spec["model"], spec["added_tokens"]
@@ -124,20 +125,19 @@ class Tokenizer:
                 plain[w.isascii() and w.isprintable()].append(i)
                 continue
             for part in self.added_parts.split(w) if self.added_parts else [w]:
-                new = [self.added[part]] if part in self.added else [
-                    p for p, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
+                new = [self.added[part]] if part in self.added else [p for p, _ in self.cut_rules(self.normal(part))]
                 pieces += new
                 owner.append(np.full(len(new), i))
         for simple, at in ((s, at) for s in (0, 1) for at in range(0, len(plain[s]), _TOGETHER)):
             some = np.array(plain[simple][at: at + _TOGETHER])
-            text = self.rules.normalizer.normalize_str(" ".join(words[i] for i in some))
+            text = self.normal(" ".join(words[i] for i in some))
             if simple and self.cut and text.isascii() and text.isprintable():
                 cut = self.cut.findall(text)
                 gap = np.fromiter((c == " " for c in cut), bool, len(cut))
                 pieces += [c for c in cut if c != " "]
                 owner.append(some[np.cumsum(gap)[~gap]])
             else:
-                cut = self.rules.pre_tokenizer.pre_tokenize_str(text)
+                cut = self.cut_rules(text)
                 ends = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) == 0x20)
                 pieces += [p for p, _ in cut]
                 owner.append(some[np.searchsorted(ends, np.array([s for _, (s, _) in cut], dtype=np.int64))])

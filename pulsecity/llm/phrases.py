@@ -27,8 +27,8 @@ from pulsecity.sources.tables import load
 
 #: Bits of the map of frequent words and pairs, and of the parts it is built in.
 MAP_BITS, PART_BITS = 26, 20
-#: Parts that a wide stripe is cut into, by the hash of the next word.
-SLICES = 16
+#: Buckets that stripes are merged in, and slices that the stripe of one prefix is cut into.
+BUCKETS, SLICES = 1024, 16
 #: Hashes a task holds before it counts them, and phrases before it hands out its stripes.
 _HELD, _PHRASES = 4_000_000, 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -105,43 +105,44 @@ def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1
 
 
-_STRIPES = "group string, prefix string, slice int, next array<string>, n array<bigint>"
+_PACKED = "bucket int, group array<string>, prefix array<string>, next array<string>, n array<bigint>"
+_STRIPE = "group string, prefix string, next array<string>, n array<bigint>"
 
 
-def _rows(stripes: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*stripes)
-    kinds = [pa.string(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, kinds)],
-                                      names=["group", "prefix", "slice", "next", "n"])
+def _bucket(group: str, prefix: str, word: str | None) -> int:
+    """Where a prefix is merged; its stripe is cut into slices by the next word, as it may be wide."""
+    return (zlib.crc32(f"{group} {prefix}".encode()) + zlib.crc32((word or "").encode()) % SLICES) % BUCKETS
+
+
+def _packed(entries: list[tuple], n: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket with its parts of stripes, prefix by prefix."""
+    bucket = np.fromiter((_bucket(*e) for e in entries), np.int64, len(entries))
+    order = np.lexsort((np.fromiter((zlib.crc32(e[1].encode()) for e in entries), np.int64, len(entries)), bucket))
+    found, first = np.unique(bucket[order], return_index=True)
+    ends = pa.array(np.append(first, len(order)), pa.int32())
+    columns = [pa.array([e[i] for e in entries], pa.string()).take(pa.array(order)) for i in range(3)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.int32()), *(pa.ListArray.from_arrays(ends, c) for c in (*columns, pa.array(n[order])))],
+        names=["bucket", "group", "prefix", "next", "n"])
 
 
 def _stripes(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
     """Stripes of each task's texts.  The empty prefix counts all words of a group under null."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes: dict[tuple, Counter] = defaultdict(Counter)
-        place: dict[int, tuple[Counter, str]] = {}  # a phrase's stripe and its last word
-
-        def handed_out() -> Iterator[pa.RecordBatch]:
-            rows = []
-            for (group, prefix), stripe in stripes.items():
-                parts = defaultdict(list)
-                for word in stripe:
-                    parts[zlib.crc32((word or "").encode()) % SLICES].append(word)
-                rows += [(group, prefix, s, part, [stripe[w] for w in part]) for s, part in parts.items()]
-            for at in range(0, len(rows), 10_000):
-                yield _rows(rows[at: at + 10_000])
-            stripes.clear()
-            place.clear()
+        place: dict[int, int] = {}  # of each phrase in the next two
+        entries: list[tuple[str, str, str]] = []
+        times = np.zeros(0, dtype=np.int64)
+        total = Counter()
 
         for b in batches:
-            groups = b["group"]
+            groups = b["group"].to_pylist()
             for words in word_chunks(b["text"], lower=True, between=BETWEEN):
                 if not len(words.hash):
                     continue
+                for group, n in zip(groups[words.first: words.last], np.diff(words.bounds).tolist()):
+                    total[group] += n
                 key, pair = _keys(words, _seeds(b))
                 row = words.rows() + words.first
-                for count in groups.take(pa.array(row)).value_counts().to_pylist():
-                    stripes[count["values"], ""][None] += count["counts"]
                 linked = _followed(words) & _has(bitmap, pair)
                 at = np.flatnonzero(_has(bitmap, key))
                 for size in range(1, longest + 1):
@@ -155,42 +156,40 @@ def _stripes(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
                     new = [i for i, x in enumerate(found) if x not in place]
                     if new:
                         begin = at[one[new]]
-                        text = words.take((begin[:, None] + np.arange(size)).reshape(-1)).to_pylist()
-                        text = [w.decode() for w in text]
-                        for j, (i, r) in enumerate(zip(new, row[begin].tolist())):
-                            *prefix, last = text[j * size: (j + 1) * size]
-                            place[found[i]] = stripes[groups[r].as_py(), " ".join(prefix)], last
-                    for x, m in zip(found, n.tolist()):
-                        stripe, last = place[x]
-                        stripe[last] += m
-                if len(place) > _PHRASES:
-                    yield from handed_out()
-        yield from handed_out()
-
-    return texts.mapInArrow(build, _STRIPES)
-
-
-def _merged(stripes: DataFrame, least: int) -> DataFrame:
+                        text = words.take((begin[:, None] + np.arange(size)).reshape(-1)).cast(pa.string()).to_pylist()
+                        place.update(zip((found[i] for i in new), range(len(entries), len(entries) + len(new))))
+                        entries += [(groups[r], " ".join(text[j: j + size - 1]), text[j + size - 1])
+                                    for j, r in zip(range(0, len(text), size), row[begin].tolist())]
+                        times = np.append(times, np.zeros(len(new), dtype=np.int64))
+                    times[np.fromiter(map(place.__getitem__, found), np.int64, len(found))] += n
+                if len(entries) > _PHRASES:
+                    yield _packed(entries, times)
+                    place, entries, times = {}, [], times[:0]
+        entries += [(group, "", None) for group in total]
+        if entries:
+            yield _packed(entries, np.append(times, np.array(list(total.values()), dtype=np.int64)))
+
+    return texts.mapInArrow(build, _PACKED)
+
+
+def _merged(packed: DataFrame, least: int) -> DataFrame:
     """Add up the stripes of each prefix word by word; words below the least count are left out."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
-        out = []
-        for key, parts in groupby(rows, key=lambda r: r[:3]):
-            stripe = Counter()
-            for *_, words, n in parts:
-                for word, m in zip(words, n):
-                    stripe[word] += m
-            kept = [(w, m) for w, m in stripe.items() if m >= least or w is None]
+        rows = (b.slice(i, 1) for b in batches for i in range(b.num_rows))
+        for _, parts in groupby(rows, key=lambda r: r["bucket"][0].as_py()):
+            stripes: dict[tuple, dict] = defaultdict(lambda: defaultdict(int))
+            for part in parts:
+                for group, prefix, word, n in zip(*(c.flatten().to_pylist() for c in part.columns[1:])):
+                    stripes[group, prefix][word] += n
+            kept = [(*key, [(w, n) for w, n in stripe.items() if n >= least or w is None])
+                    for key, stripe in stripes.items()]
+            kept = [(g, p, [w for w, _ in s], [n for _, n in s]) for g, p, s in kept if s]
             if kept:
-                out.append((*key, *map(list, zip(*kept))))
-            if len(out) == 10_000:
-                yield _rows(out)
-                out = []
-        if out:
-            yield _rows(out)
-
-    key = ["group", "prefix", "slice"]
-    return stripes.repartition(*key).sortWithinPartitions(*key).mapInArrow(merge, _STRIPES)
+                kinds = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*kept), kinds)],
+                                                 names=["group", "prefix", "next", "n"])
+
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, _STRIPE)
 
 
 def _score(a: Column, n: Column, left: Column, right: Column) -> Column:
