@@ -74,7 +74,7 @@ def length_equals(col: str, n: int, severity: str = ERROR, name: str | None = No
 def matches(col: str, patterns: Sequence[str], severity: str = ERROR, whole: bool = True,
             name: str | None = None) -> Check:
     """Value matches any of ``patterns`` (anchored to the whole value when ``whole``)."""
-    alts = [f"^(?:{p})$" if whole else p for p in patterns]
+    alts = [rf"^(?:{p})\z" if whole else p for p in patterns]
     ok = F.lit(False)
     for p in alts:
         ok = ok | F.col(col).rlike(p)

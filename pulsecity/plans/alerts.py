@@ -51,7 +51,7 @@ def group_alerts(judged: DataFrame, assessed: DataFrame, contexts: DataFrame, ru
                     F.first("threat_level").alias("threat_level"),
                     F.min("data_report").alias("data_report"),
                     F.min("predicted_time").alias("predicted_time")))
-    alert_id = F.sha2(F.concat_ws("|", "subscriber", "id_report", F.array_join("contextos", ",")), 256)
+    alert_id = F.sha2(F.concat_ws("|", "subscriber", "id_report"), 256)
     out = grouped.withColumn("id_alerta", alert_id).withColumn("run_at", F.to_timestamp(F.lit(run_at_utc)))
     return only_new(out, sent, ["id_alerta"])
 
@@ -87,7 +87,10 @@ def dedupe_reports(reports: DataFrame) -> DataFrame:
 
 
 def relevance_digests(rows: DataFrame, contexts: DataFrame) -> DataFrame:
-    """One digest per subscriber and report, listing its contexts; high risk on gunfire."""
+    """One digest per subscriber and report, listing its contexts; high risk on gunfire.
+
+    The id names subscriber and report only, so a moved report or a renamed context is not sent again.
+    """
     fan = rows.join(_subscribers(contexts), "id_contexto").withColumn("subscriber", F.explode("solicitantes"))
     where = F.when(F.col("distancia_m").isNull(), "cidade inteira").otherwise(F.format_string("%d m", "distancia_m"))
     per = (fan.groupBy("subscriber", "id_report")
@@ -103,7 +106,7 @@ def relevance_digests(rows: DataFrame, contexts: DataFrame) -> DataFrame:
                                       F.date_format("data_report", "dd/MM/yyyy HH:mm")),
                        F.concat(F.lit("Contextos: "), F.array_join("contextos", "; ")),
                        F.col("descricao"))
-    alert_id = F.sha2(F.concat_ws("|", "subscriber", "id_report", F.array_join("contextos", ",")), 256)
+    alert_id = F.sha2(F.concat_ws("|", "subscriber", "id_report"), 256)
     return per.select(alert_id.alias("id_alerta"), "subscriber", "id_report", "data_report", "contextos",
                       F.when(high, "alto").otherwise("normal").alias("risco"), text.alias("mensagem"))
 

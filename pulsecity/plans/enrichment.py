@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from pulsecity.operators.enrich import ClientFactory, comma_list, infer, joined, parse_response, render_prompt
 from pulsecity.operators.incremental import only_new
-from pulsecity.operators.merged import update_matched
+from pulsecity.operators.merged import update_matched, upsert
+from pulsecity.operators.streets import match_streets
+from pulsecity.session import scratch_path
+from pulsecity.sources.tables import load, load_list
 
 SAFETY_PROMPT = (
     "Decida se o relato abaixo trata de segurança pública (crime, violência, risco à população ou ação "
@@ -161,21 +164,35 @@ def tag_messages(messages: DataFrame, factory: ClientFactory, tagged: DataFrame
 GEOCODE_SCHEMA = "latitude double, longitude double, formatted_address string, state string"
 
 
-def geocode_addresses(addresses: DataFrame, address: str, factory: ClientFactory, miss_as_zero: bool = False,
-                      **call) -> DataFrame:
-    """Distinct addresses with coordinates, formatted address and state from the geocoder.
+def geocode_addresses(addresses: DataFrame, address: str, factory: ClientFactory | None = None,
+                      miss_as_zero: bool = False, streets: DataFrame | None = None, **call) -> DataFrame:
+    """Distinct addresses with coordinates, formatted address and state.
 
-    The geocoder answers each address with JSON (or nothing for a miss).  A miss stays
+    Addresses in ``streets``, a list of known streets, are answered from there; the geocoder is asked
+    for the others only.  It answers each address with JSON (or nothing for a miss).  A miss stays
     NULL, or becomes (0, 0) with ``miss_as_zero``.  Each distinct address is looked up once.
     """
-    distinct = addresses.select(F.col(address).alias("address")).filter(~_blank(F.col("address"))).distinct()
-    out = infer(distinct, ["address"], F.col("address"), factory, **call)
-    ans = parse_response(F.col("response"), GEOCODE_SCHEMA)
-    lat, lon = ans["latitude"], ans["longitude"]
+    out = addresses.select(F.col(address).alias("address")).filter(~_blank(F.col("address"))).distinct()
+    found = ["latitude", "longitude", "formatted_address", "state"]
+    if streets is not None:
+        known = match_streets(out, "address", streets).select(
+            "address", "latitude", "longitude", F.col("endereco_formatado").alias("formatted_address"),
+            F.col("estado").alias("state"))
+        out = out.join(known, "address", "left").withColumn("known", F.col("latitude").isNotNull())
+    else:
+        kinds = ("double", "double", "string", "string")
+        out = out.select("address", *[F.lit(None).cast(t).alias(c) for c, t in zip(found, kinds)],
+                         F.lit(False).alias("known"))
+    if factory is None:
+        out = out.withColumn("error", F.when(~F.col("known"), F.lit("unknown street")))
+    else:
+        out = infer(out, ["address", "known", *found], F.when(~F.col("known"), F.col("address")), factory, **call)
+        ans = parse_response(F.col("response"), GEOCODE_SCHEMA)
+        out = out.select("address", *[F.coalesce(F.col(c), ans[c]).alias(c) for c in found],
+                         F.when(~F.col("known"), F.col("error")).alias("error"))
     if miss_as_zero:
-        lat, lon = F.coalesce(lat, F.lit(0.0)), F.coalesce(lon, F.lit(0.0))
-    return out.select("address", lat.alias("latitude"), lon.alias("longitude"),
-                      ans["formatted_address"].alias("formatted_address"), ans["state"].alias("state"), "error")
+        out = out.fillna(0.0, ["latitude", "longitude"])
+    return out.select("address", *found, "error")
 
 
 def fill_coordinates(df: DataFrame, address: str, found: DataFrame) -> DataFrame:
@@ -189,18 +206,19 @@ def fill_coordinates(df: DataFrame, address: str, found: DataFrame) -> DataFrame
 
 
 def backfill_complaint_coordinates(spark: SparkSession, batch: DataFrame, table_path: str,
-                                   geocoder: ClientFactory, patched_at: Column, **call) -> DataFrame:
+                                   geocoder: ClientFactory | None, patched_at: Column,
+                                   streets: DataFrame | None = None, **call) -> DataFrame:
     """Geocode the batch's complaints that name a street but lack coordinates; patch the table.
 
     ``batch`` is staged complaint rows; ``table_path`` holds the nested complaint table.
-    Each distinct address is looked up once; complaints whose address the geocoder finds
+    Each distinct address is looked up once, in ``streets`` first; complaints whose address is found
     get its coordinates in the stored table and ``loaded_at`` = ``patched_at``.  Misses and
     complaints that are not stored are left alone.  Returns the stored table.
     """
     from pulsecity.plans.complaints import complaint_addresses, complaints_wide
 
     addresses = complaint_addresses(complaints_wide(batch)).filter(F.col("geocodable"))
-    found = (geocode_addresses(addresses, "endereco", geocoder, **call)
+    found = (geocode_addresses(addresses, "endereco", geocoder, streets=streets, **call)
              .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
     patch = (addresses.join(found, addresses["endereco"] == found["address"])
              .select("id_denuncia", found["latitude"], found["longitude"]))
@@ -208,6 +226,32 @@ def backfill_complaint_coordinates(spark: SparkSession, batch: DataFrame, table_
                           stamp=("loaded_at", patched_at))
 
 
+# Local wall-clock time stamped on the complaints that the backfill patches.
+PATCHED_AT_LOCAL = "2024-02-01 00:00:00"
+
+
+def run_address_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint and media addresses without coordinates, looked up in the list of known streets."""
+    from pulsecity.plans.complaints import complaint_addresses, complaints_wide
+
+    addresses = complaint_addresses(complaints_wide(load(spark, data_dir, "complaint_feed")))
+    media = load(spark, data_dir, "media_items")
+    no_place = _blank(F.col("latitude")) | _blank(F.col("longitude"))
+    both = (addresses.filter("geocodable").select(F.col("endereco").alias("address"))
+            .unionByName(media.filter(no_place).select(F.col("main_location_full_address").alias("address"))))
+    return geocode_addresses(both, "address", streets=load_list(spark, data_dir, "city_lists", "gazetteer"))
+
+
+def run_complaint_geocode_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored complaint table after its missing coordinates are filled from known streets."""
+    from pulsecity.plans.complaints import complaints_nested
+
+    feed, path = load(spark, data_dir, "complaint_feed"), scratch_path(spark, "complaint_table_geocoded")
+    upsert(spark, complaints_nested(feed), path, ["id_denuncia"])
+    return backfill_complaint_coordinates(spark, feed, path, None, F.to_timestamp_ntz(F.lit(PATCHED_AT_LOCAL)),
+                                          streets=load_list(spark, data_dir, "city_lists", "gazetteer"))
+
+
 # --------------------------------------------------------------------------- run statistics
 
 def usage_stats(results: DataFrame, price_in_per_1k: float = 0.0, price_out_per_1k: float = 0.0) -> DataFrame:

@@ -26,7 +26,7 @@ def readings_checks(registry: DataFrame) -> list[Q.Check]:
     return [
         Q.not_null("datahora", Q.ERROR),
         Q.not_null("placa", Q.ERROR),
-        Q.holds(F.col("placa").isin(PLATE_PLACEHOLDER) | F.col("placa").rlike(f"^{PLATE_PATTERN}$"),
+        Q.holds(F.col("placa").isin(PLATE_PLACEHOLDER) | F.col("placa").rlike(rf"^{PLATE_PATTERN}\z"),
                 "placa_format", Q.ERROR),
         Q.between("velocidade", *SPEED_RANGE, severity=Q.WARN, name="velocidade_range"),
         Q.column_order(F.col("datahora_captura"),
