@@ -105,7 +105,7 @@ def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1
 
 
-_PACKED = "bucket int, group array<string>, prefix array<string>, next array<string>, n array<bigint>"
+_PACKED = "bucket int, stripes binary"
 _STRIPE = "group string, prefix string, next array<string>, n array<bigint>"
 
 
@@ -115,15 +115,20 @@ def _bucket(group: str, prefix: str, word: str | None) -> int:
 
 
 def _packed(entries: list[tuple], n: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket with its parts of stripes, prefix by prefix."""
+    """One row for each bucket with its parts of stripes, prefix by prefix, compressed."""
     bucket = np.fromiter((_bucket(*e) for e in entries), np.int64, len(entries))
     order = np.lexsort((np.fromiter((zlib.crc32(e[1].encode()) for e in entries), np.int64, len(entries)), bucket))
     found, first = np.unique(bucket[order], return_index=True)
-    ends = pa.array(np.append(first, len(order)), pa.int32())
     columns = [pa.array([e[i] for e in entries], pa.string()).take(pa.array(order)) for i in range(3)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(found, pa.int32()), *(pa.ListArray.from_arrays(ends, c) for c in (*columns, pa.array(n[order])))],
-        names=["bucket", "group", "prefix", "next", "n"])
+    table = pa.RecordBatch.from_arrays([*columns, pa.array(n[order])], names=["group", "prefix", "next", "n"])
+    stripes = []
+    for begin, end in zip(first, np.append(first[1:], len(order))):
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(table.slice(begin, end - begin))
+        stripes.append(out.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(stripes, pa.binary())],
+                                      names=["bucket", "stripes"])
 
 
 def _stripes(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
@@ -175,11 +180,12 @@ def _stripes(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
 def _merged(packed: DataFrame, least: int) -> DataFrame:
     """Add up the stripes of each prefix word by word; words below the least count are left out."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (b.slice(i, 1) for b in batches for i in range(b.num_rows))
-        for _, parts in groupby(rows, key=lambda r: r["bucket"][0].as_py()):
+        rows = (row for b in batches for row in zip(b["bucket"].to_pylist(), b["stripes"]))
+        for _, parts in groupby(rows, key=lambda r: r[0]):
             stripes: dict[tuple, dict] = defaultdict(lambda: defaultdict(int))
-            for part in parts:
-                for group, prefix, word, n in zip(*(c.flatten().to_pylist() for c in part.columns[1:])):
+            for _, part in parts:
+                table = pa.ipc.open_stream(part.as_buffer()).read_all()
+                for group, prefix, word, n in zip(*(c.to_pylist() for c in table.columns)):
                     stripes[group, prefix][word] += n
             kept = [(*key, [(w, n) for w, n in stripe.items() if n >= least or w is None])
                     for key, stripe in stripes.items()]
