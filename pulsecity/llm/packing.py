@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from pulsecity.llm.texts import mix, stored, word_chunks
+from pulsecity.llm.texts import Words, mix, stored, word_chunks
 from pulsecity.sources.tables import load
 
 LENGTH = 4096
@@ -47,43 +47,51 @@ class _Encoder:
     """Token ids of texts, word by word: the tokenizer never joins what white space parts."""
 
     #: Stands between words that are encoded together.
-    _MARK = "<|startoftext|>"
+    _MARK = "\x01"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self.tokenizer.token_to_id(self._MARK)
+        mark = self._ids(self._MARK)
+        alone = len(mark) == 1 and self._ids(f"a {self._MARK} a") == [*self._ids("a"), *mark, *self._ids("a")]
+        self.mark = mark[0] if alone else None
         self.forget()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known = np.zeros(0, dtype=np.uint64)  # hashes of words, rising
+        self.place = np.zeros(0, dtype=np.int64)  # of each known word in size
         self.flat = np.array([END_ID], dtype=np.uint32)
-        self.size = np.array([1])  # of the end, then of each known word
-
-    def _encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids with a mark after each word."""
-        texts = [w.decode() for w in words]
-        if self.mark is None or self._MARK in " ".join(texts):
-            codes = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array([*c.ids, -1]) for c in codes]
-        text = self._MARK.join([*texts, ""])
-        code, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(code.ids)
-        return [np.where(ids == self.mark, -1, ids)]
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
+        self.size = np.array([1])  # of the end, then of each word as it was met
+
+    def _encode(self, words: list[bytes]) -> np.ndarray:
+        """Ids with -1 after each word."""
+        text = b"".join([w + b" \x01 " for w in words]).decode()
+        if self.mark is None or text.count(self._MARK) > len(words):
+            return np.concatenate([[*self._ids(w.decode()), -1] for w in words])
+        ids = np.array(self._ids(text))
+        return np.where(ids == self.mark, -1, ids)
+
+    def numbers(self, words: Words) -> np.ndarray:
         """Each word's place in ``size``."""
-        new = list(dict.fromkeys(w for w in words if w not in self.known))
-        if new:
-            self.known.update(zip(new, range(len(self.known) + 1, len(self.known) + len(new) + 1)))
-            ids = np.concatenate([x for at in range(0, len(new), 200)
-                                  for x in self._encode(new[at: at + 200])])
-            ends = np.flatnonzero(ids == -1)
-            self.size = np.append(self.size, np.diff(ends, prepend=-1) - 1)
+        keys, one, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, keys)
+        new = np.append(self.known, np.uint64(0))[at] != keys
+        new |= at == len(self.known)
+        if new.any():
+            fresh = words.take(one[new]).to_numpy(zero_copy_only=False).tolist()
+            ids = np.concatenate([self._encode(fresh[i: i + 200]) for i in range(0, len(fresh), 200)])
+            place = np.arange(len(fresh)) + len(self.size)
+            self.size = np.append(self.size, np.diff(np.flatnonzero(ids == -1), prepend=-1) - 1)
             self.flat = np.append(self.flat, ids[ids != -1].astype(np.uint32))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self.known = np.insert(self.known, at[new], keys[new])
+            self.place = np.insert(self.place, at[new], place)
+            at = np.searchsorted(self.known, keys)
+        return self.place[at][which] if len(keys) else np.zeros(0, dtype=np.int64)
 
     def block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All ids with an end after each text, where each text's begin, and its words."""
@@ -91,8 +99,7 @@ class _Encoder:
             self.forget()
         word, rows = [], []
         for words in word_chunks(texts):
-            _, one, which = np.unique(words.hash, return_index=True, return_inverse=True)
-            word.append(self.numbers(words.take(one).to_pylist())[which])
+            word.append(self.numbers(words))
             rows.append(words.rows() + words.first)
         word, rows = np.concatenate(word), np.concatenate(rows)
         begin = np.cumsum(self.size) - self.size
