@@ -7,6 +7,7 @@ of prompts and returns one result per prompt, either the response text or a dict
 
 Calls go through ``mapInPandas``: rows reach Python in Arrow batches, are sent in
 chunks of ``batch_size`` prompts, and each chunk is retried up to ``retries`` times.
+A task can have several calls in flight; they share its rate limit and its pauses after failures.
 A chunk that still fails yields rows with the error text instead of a response, so
 one bad call never fails the job.  The key columns travel with every row, and the
 response is parsed back on the JVM side with ``from_json``.
@@ -59,10 +60,12 @@ def joined(col: Column, sep: str = ", ") -> Column:
 
 
 def _call_partition(keys: Sequence[str], prompt: str, factory: ClientFactory, batch_size: int,
-                    retries: int, wait_s: float):
+                    retries: int, wait_s: float, in_flight: int, calls_per_s: float | None):
     # Everything the executors run is defined in here, so it is shipped with the task and
     # the executors need not import this package.
+    import threading
     import time
+    from concurrent.futures import ThreadPoolExecutor
 
     import pandas
 
@@ -72,53 +75,72 @@ def _call_partition(keys: Sequence[str], prompt: str, factory: ClientFactory, ba
                     result.get("output_tokens"))
         return (None if result is None else str(result), None, None, None)
 
+    class Gate:
+        """Lets the calls of a task start one by one, and none of them during a pause."""
+
+        def __init__(self):
+            self.lock, self.free = threading.Lock(), 0.0
+
+        def enter(self) -> None:
+            with self.lock:
+                start = max(time.monotonic(), self.free)
+                self.free = start + (1 / calls_per_s if calls_per_s else 0)
+            time.sleep(max(0.0, start - time.monotonic()))
+
+        def pause(self, seconds: float) -> None:
+            with self.lock:
+                self.free = max(self.free, time.monotonic() + seconds)
+
     def run(batches: Iterator) -> Iterator:
-        client = None
-        for pdf in batches:
-            out = {k: pdf[k].tolist() for k in keys}
-            n = len(pdf)
-            resp, finish, tin, tout = [None] * n, [None] * n, [None] * n, [None] * n
-            attempts, errors = [0] * n, [None] * n
-            prompts = pdf[prompt].tolist()
-            todo = [i for i, p in enumerate(prompts) if isinstance(p, str) and p.strip()]
-            for i in set(range(n)) - set(todo):
-                errors[i] = "empty prompt"
-            for start in range(0, len(todo), batch_size):
-                idx = todo[start:start + batch_size]
-                last_error = None
-                for attempt in range(1, retries + 1):
-                    try:
-                        if client is None:
-                            client = factory()
-                        results = client([prompts[i] for i in idx])
-                        if len(results) != len(idx):
-                            raise ValueError(f"{len(results)} results for {len(idx)} prompts")
-                        for i, r in zip(idx, results):
-                            resp[i], finish[i], tin[i], tout[i] = unpack(r)
-                            attempts[i] = attempt
-                        last_error = None
-                        break
-                    except Exception as exc:  # a failed call becomes an error row after the retries
-                        last_error = f"{type(exc).__name__}: {exc}"
-                        if attempt < retries and wait_s:
-                            time.sleep(wait_s)
-                if last_error is not None:
-                    for i in idx:
-                        errors[i], attempts[i] = last_error, retries
-            out.update(response=resp, finish_reason=finish, input_tokens=tin, output_tokens=tout,
-                       attempts=attempts, error=errors)
-            yield pandas.DataFrame(out)
+        gate, own = Gate(), threading.local()
+
+        def call(prompts: list[str]) -> list[tuple]:
+            for attempt in range(1, retries + 1):
+                gate.enter()
+                try:
+                    if not hasattr(own, "client"):
+                        own.client = factory()
+                    results = own.client(prompts)
+                    if len(results) != len(prompts):
+                        raise ValueError(f"{len(results)} results for {len(prompts)} prompts")
+                    return [(*unpack(r), attempt, None) for r in results]
+                except Exception as exc:  # a failed call becomes an error row after the retries
+                    error = f"{type(exc).__name__}: {exc}"
+                    if attempt < retries:
+                        gate.pause(wait_s)
+            return [(None, None, None, None, retries, error)] * len(prompts)
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                prompts = pdf[prompt].tolist()
+                rows = [(None, None, None, None, 0, "empty prompt")] * len(prompts)
+                todo = [i for i, p in enumerate(prompts) if isinstance(p, str) and p.strip()]
+                chunks = [todo[at:at + batch_size] for at in range(0, len(todo), batch_size)]
+                for idx, results in zip(chunks, pool.map(call, [[prompts[i] for i in idx] for idx in chunks])):
+                    for i, row in zip(idx, results):
+                        rows[i] = row
+                out = {k: pdf[k].tolist() for k in keys}
+                columns = zip(*rows) if rows else [()] * 6
+                out.update(zip(("response", "finish_reason", "input_tokens", "output_tokens", "attempts", "error"),
+                               map(list, columns)))
+                yield pandas.DataFrame(out)
 
     return run
 
 
 def infer(df: DataFrame, keys: Sequence[str], prompt: Column, factory: ClientFactory,
-          batch_size: int = 10, retries: int = 5, wait_s: float = 60.0) -> DataFrame:
-    """One row per input row: ``keys`` plus response, finish reason, token use, attempts, error."""
+          batch_size: int = 10, retries: int = 5, wait_s: float = 60.0, in_flight: int = 1,
+          calls_per_s: float | None = None) -> DataFrame:
+    """One row per input row: ``keys`` plus response, finish reason, token use, attempts, error.
+
+    Each task has up to ``in_flight`` calls open, each with a client of its own, and starts at most
+    ``calls_per_s`` a second.  After a failed call, no call of the task starts for ``wait_s`` seconds.
+    """
     keys = list(keys)
     src = df.select(*keys, prompt.alias("_prompt"))
     schema = StructType([src.schema[k] for k in keys] + RESULT_FIELDS)
-    return src.mapInPandas(_call_partition(keys, "_prompt", factory, batch_size, retries, wait_s), schema)
+    return src.mapInPandas(_call_partition(keys, "_prompt", factory, batch_size, retries, wait_s,
+                                          in_flight, calls_per_s), schema)
 
 
 def strip_fences(text: Column) -> Column:

@@ -142,3 +142,30 @@ def test_run_statistics(spark):
     stats = {r["statistic"]: r["value"] for r in E.classification_summary(safety, entities).collect()}
     assert stats == {"reports": 4.0, "safety_related_share": 0.5, "distinct_event_types": 2.0,
                      "places_per_report": 0.5, "people_per_report": 0.5, "event_types_per_report": 1.5}
+
+
+def test_calls_in_flight_keep_rows_in_place_and_share_a_rate(spark, tmp_path):
+    def slow():
+        import time
+
+        def client(prompts):
+            begin = time.time()
+            time.sleep(0.3)
+            if "p7" in prompts:
+                raise ConnectionError("busy")
+            return [f"{p} {begin} {time.time()}" for p in prompts]
+        return client
+
+    def spans(**limits):
+        src = spark.range(0, 12, 1, 1).select("id", F.concat(F.lit("p"), F.col("id")).alias("text"))
+        rows = infer(src, ["id"], F.col("text"), slow, batch_size=1, retries=2, wait_s=0, **limits).collect()
+        assert [r["id"] for r in rows if r["error"]] == [7] and rows[7]["attempts"] == 2
+        answers = [(r["id"], *r["response"].split()) for r in rows if not r["error"]]
+        assert all(p == f"p{i}" for i, p, *_ in answers) and len(answers) == 11
+        return sorted((float(a), float(b)) for *_, a, b in answers)
+
+    open_at_once = lambda calls: max(sum(a <= t < b for a, b in calls) for t, _ in calls)
+    assert open_at_once(spans()) == 1
+    assert 2 <= open_at_once(spans(in_flight=4)) <= 4
+    starts = [a for a, _ in spans(in_flight=4, calls_per_s=10)]
+    assert starts[-1] - starts[0] > 0.9
