@@ -1,8 +1,10 @@
 """Centroids, overlapping districts, far points, staged text and second runs of stored jobs."""
 
+import time
+
 from pyspark.sql import functions as F
 
-from pulsecity.functions.geo import area_centroid, parse_wkt
+from pulsecity.functions.geo import area_centroid, geodesic_m, parse_wkt
 from pulsecity.operators.spatial import assign_region, nearest
 from pulsecity.plans import complaints, incidents
 from pulsecity.session import scratch_path
@@ -61,3 +63,15 @@ def test_second_runs_add_nothing(spark, sf001):
                       (complaints.run_keyword_alerts, words)):
         first = sorted(map(str, run(spark, sf001, path).collect()))
         assert first and sorted(map(str, run(spark, sf001, path).collect())) == first
+
+
+def test_ellipsoid_distance_of_many_pairs(spark):
+    # A survey line of known length, 54,972.271 m, and the same pair shifted by hardly anything many times.
+    ends = [F.lit(x) + F.col("id") * 1e-15 for x in
+            (-(37 + 57 / 60 + 3.72030 / 3600), 144 + 25 / 60 + 29.52440 / 3600,
+             -(37 + 39 / 60 + 10.15610 / 3600), 143 + 55 / 60 + 35.38390 / 3600)]
+    began = time.monotonic()
+    low, high = (spark.range(400_000).select(geodesic_m(*ends).alias("m"))
+                 .agg(F.min("m").alias("low"), F.max("m").alias("high")).first())
+    assert abs(low - 54_972.271) < 0.01 and abs(high - 54_972.271) < 0.01
+    assert time.monotonic() - began < 20  # a few seconds; far more if terms are computed again and again
