@@ -18,9 +18,10 @@ def write_date_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> Non
     """Write CSV with a header under ``part=value`` folders.
 
     Dynamic partition overwrite replaces only the folders present in ``df``; rows whose
-    partition value is NULL go to Spark's default-partition folder.
+    partition value is NULL go to Spark's default-partition folder.  Rows of one folder are
+    brought together first, so the number of files follows the data and not the number of tasks.
     """
-    (df.sortWithinPartitions(*parts).write.mode("overwrite")
+    (df.hint("rebalance", *[F.col(c) for c in parts]).sortWithinPartitions(*parts).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**_CSV)
      .partitionBy(*parts).csv(path))
 

@@ -4,7 +4,8 @@ The complaint service exports ISO-8859-1 XML.  Scalar fields of a complaint are
 attributes of ``<denuncia>``; its agencies, extra tags, subjects, people and statuses
 are child lists; the address and the GPS point are child elements.  Each export file is
 named after its load time (``yyyyMMdd_HHmmss_ffffff...``), which becomes the staged
-``file_name`` of its complaints.
+``file_name`` of its complaints.  Exports can be bundled into larger files, as one small file
+for each load does not scale; every ``<denuncia>`` then names its export in ``arquivo``.
 
 Spark's XML source parses the export files into ``<denuncia>`` records on the
 executors, many files in parallel, under a fixed schema (no inference pass).
@@ -24,7 +25,7 @@ ROW_TAG = "denuncia"
 # leading underscore, repeated children are arrays inside their list element.
 COMPLAINT_XML_SCHEMA = """
     _id string, _numero string, _parentId string, _parentNumero string,
-    _dataDenuncia string, _dataDifusao string, _imediata string,
+    _dataDenuncia string, _dataDifusao string, _imediata string, _arquivo string,
     orgaos struct<orgao: array<struct<_id: string, _nome: string, _tipo: string>>>,
     xptos struct<xpto: array<struct<_id: string, _nome: string>>>,
     assuntos struct<assunto: array<struct<_cla_cd: string, _tpa_cd: string, _ass_principal: string,
@@ -41,7 +42,7 @@ COMPLAINT_XML_SCHEMA = """
     resultados struct<status: array<string>>
 """
 
-# The load stamp that names an export file, with the rest of that path segment.
+# The load stamp that names an export, with the rest of that path segment.
 _STAMPED_NAME = r"(\d{8}_\d{6}_\d{6}[^/]*)"
 
 
@@ -96,7 +97,7 @@ def complaints_from_xml(records: DataFrame, file_path: Column) -> DataFrame:
                   *[_stripped(p["dados"][f]).alias(f) for f in ("nome", "vulgo", "sexo", "idade")],
                   *[_stripped(p["caracteristicas"][f]).alias(f)
                     for f in ("pele", "estatura", "porte", "cabelos", "olhos", "outras")])).alias("envolvidos"),
-        F.regexp_extract(file_path, _STAMPED_NAME, 1).alias("file_name"))
+        F.regexp_extract(F.coalesce(F.col("_arquivo"), file_path), _STAMPED_NAME, 1).alias("file_name"))
 
 
 def read_complaint_xml(spark: SparkSession, path: str, charset: str = XML_CHARSET) -> DataFrame:

@@ -115,3 +115,12 @@ def test_update_matched_patches_only_matched_keys(spark, tmp_path):
     got = {r["k"]: (r["lat"], r["lon"], str(r["at"])) for r in out.collect()}
     assert got == {"a": (-1.0, -2.0, "2024-02-01 00:00:00"), "b": (1.0, 2.0, "2024-01-01 00:00:00"),
                    "c": (None, None, "2024-01-01 00:00:00")}
+
+
+def test_bundled_exports_keep_the_export_of_each_complaint(spark, tmp_path):
+    # A made-up bundle of two exports.
+    (tmp_path / "bundle.xml").write_bytes(
+        b'<denuncias><denuncia id="1" arquivo="20240103_090000_123456_a.csv"><relato>x</relato></denuncia>'
+        b'<denuncia id="2" arquivo="20240104_090000_123456_b.csv"><relato>y</relato></denuncia></denuncias>')
+    got = {r["id"]: r["file_name"] for r in read_complaint_xml(spark, str(tmp_path)).collect()}
+    assert got == {"1": "20240103_090000_123456_a.csv", "2": "20240104_090000_123456_b.csv"}
