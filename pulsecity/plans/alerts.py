@@ -74,7 +74,9 @@ def threat_alerts(reports: DataFrame, contexts: DataFrame, model: ClientFactory,
     # Model answers are checkpointed: each call is made once, and a lost executor does not
     # make the model answer again.
     assessed = E.assess_reports(recent, model, **call).checkpoint()
-    pairs = report_context_matches(recent, contexts)
+    # Only high-threat reports raise alerts, so the model judges the pairs of these.
+    high = assessed.filter(F.col("threat_level").isin(*HIGH_THREAT)).select("id_report")
+    pairs = report_context_matches(recent.join(high, "id_report", "left_semi"), contexts)
     judged = E.judge_pairs(pairs, recent, contexts, model, **call).checkpoint()
     return threat_message(group_alerts(judged, assessed, contexts, run_at_utc, lookback_min, sent=sent))
 
