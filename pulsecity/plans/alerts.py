@@ -51,7 +51,9 @@ def group_alerts(judged: DataFrame, assessed: DataFrame, contexts: DataFrame, ru
                     F.first("threat_level").alias("threat_level"),
                     F.min("data_report").alias("data_report"),
                     F.min("predicted_time").alias("predicted_time")))
-    alert_id = F.sha2(F.concat_ws("|", "subscriber", "id_report"), 256)
+    # A report can raise two alerts for a subscriber; sending one must not hold back the city-wide other.
+    city_wide = F.when(F.col("cidade_inteira"), "cidade inteira")
+    alert_id = F.sha2(F.concat_ws("|", "subscriber", "id_report", city_wide), 256)
     out = grouped.withColumn("id_alerta", alert_id).withColumn("run_at", F.to_timestamp(F.lit(run_at_utc)))
     return only_new(out, sent, ["id_alerta"])
 
