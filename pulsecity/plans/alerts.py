@@ -119,7 +119,8 @@ def relevance_alerts(reports: DataFrame, contexts: DataFrame, model: ClientFacto
                      run_at_utc: str, lookback_min: int = LOOKBACK_MINUTES, sent: DataFrame | None = None,
                      **call) -> DataFrame:
     """De-duplicate, geocode, classify, extract, match nearby and city-wide contexts, judge and digest."""
-    recent = dedupe_reports(reports.filter(_lookback(F.col("data_report"), run_at_utc, lookback_min)))
+    # Reports and pairs are used several times; building them costs as much as the calls.
+    recent = dedupe_reports(reports.filter(_lookback(F.col("data_report"), run_at_utc, lookback_min))).checkpoint()
     missing = recent.filter(F.col("latitude").isNull() | F.col("longitude").isNull())
     found = E.geocode_addresses(missing.filter(F.col("logradouro").isNotNull()), "logradouro", geocoder,
                                 **call).checkpoint()
@@ -131,7 +132,7 @@ def relevance_alerts(reports: DataFrame, contexts: DataFrame, model: ClientFacto
     everywhere = (report_context_matches(safe, contexts.filter("city_wide"))
                   .select("id_report", "id_contexto", F.lit(None).cast("bigint").alias("distancia_m")))
     near = (context_nearby_events(safe, contexts).unionByName(everywhere)
-            .groupBy("id_report", "id_contexto").agg(F.min("distancia_m").alias("distancia_m")))
+            .groupBy("id_report", "id_contexto").agg(F.min("distancia_m").alias("distancia_m"))).checkpoint()
     judged = E.judge_pairs(near, safe, contexts, model, **call).filter(F.col("is_related")).checkpoint()
     rows = (near.join(judged.select("id_report", "id_contexto"), ["id_report", "id_contexto"])
             .join(safe.select("id_report", "descricao", "data_report"), "id_report")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pulsecity.plans import alerts as A
+from pulsecity.plans.contexts import contexts_clean
 
 
 def _contexts(spark):
@@ -43,3 +44,32 @@ def test_digest_risk_and_dedupe(spark):
         [("a", "Tiro  na rua", "2024-01-02"), ("b", "tiro na rua", "2024-01-01"), ("c", " ", "2024-01-01")],
         "id_report string, descricao string, d string").withColumn("data_report", F.to_timestamp("d"))
     assert [r.id_report for r in A.dedupe_reports(reps).collect()] == ["b"]
+
+
+class _Related:
+    """Finds every report related and places every address; the answers are made up for the test."""
+
+    def __call__(self, prompts):
+        return ['{"is_related": true, "event_types": "tiro", "latitude": -22.9, "longitude": -43.2}' for _ in prompts]
+
+
+def test_relevance_alerts_build_each_report_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def street(i):
+        built.add(1)
+        return f"Rua {i}"
+
+    rows = [(f"r{i}", f"tiro na rua {i}", None, None) for i in range(5)]
+    reports = (spark.createDataFrame(rows, "id_report string, descricao string, latitude double, longitude double")
+               .withColumn("data_report", F.to_timestamp(F.lit("2024-01-31 22:00:00")))
+               .withColumn("logradouro", F.udf(street)("id_report")))
+    contexts = contexts_clean(spark.createDataFrame(
+        [("c", "evento", "Feira", "feira", None, "Rua A", "Centro", None, None, True, ["COR"], "01/01/2024 00:00:00",
+          "01/03/2024 00:00:00")],
+        "id string, tipo string, nome string, descricao string, informacoes_adicionais string, endereco string, "
+        "local string, geometria string, raio_de_busca bigint, cidade_inteira boolean, solicitantes array<string>, "
+        "datahora_inicio string, datahora_fim string"))
+    out = A.relevance_alerts(reports, contexts, _Related, _Related, "2024-02-01 00:00:00").collect()
+    assert {(r.subscriber, r.id_report, r.risco) for r in out} == {("COR", f"r{i}", "alto") for i in range(5)}
+    assert built.value == 5
