@@ -85,7 +85,8 @@ def _call_partition(keys: Sequence[str], prompt: str, factory: ClientFactory, ba
             with self.lock:
                 start = max(time.monotonic(), self.free)
                 self.free = start + (1 / calls_per_s if calls_per_s else 0)
-            time.sleep(max(0.0, start - time.monotonic()))
+            if (wait := start - time.monotonic()) > 0:
+                time.sleep(wait)
 
         def pause(self, seconds: float) -> None:
             with self.lock:
@@ -111,12 +112,14 @@ def _call_partition(keys: Sequence[str], prompt: str, factory: ClientFactory, ba
             return [(None, None, None, None, retries, error)] * len(prompts)
 
         with ThreadPoolExecutor(in_flight) as pool:
+            # Handing each call to a thread and back costs more than a fast client takes to answer.
+            call_all = map if in_flight == 1 else pool.map
             for pdf in batches:
                 prompts = pdf[prompt].tolist()
                 rows = [(None, None, None, None, 0, "empty prompt")] * len(prompts)
                 todo = [i for i, p in enumerate(prompts) if isinstance(p, str) and p.strip()]
                 chunks = [todo[at:at + batch_size] for at in range(0, len(todo), batch_size)]
-                for idx, results in zip(chunks, pool.map(call, [[prompts[i] for i in idx] for idx in chunks])):
+                for idx, results in zip(chunks, call_all(call, [[prompts[i] for i in idx] for idx in chunks])):
                     for i, row in zip(idx, results):
                         rows[i] = row
                 out = {k: pdf[k].tolist() for k in keys}

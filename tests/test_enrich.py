@@ -1,6 +1,7 @@
 """Enrichment operators with small in-test models (their answers are made up for the test)."""
 
 import json
+import threading
 
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ class Fixed:
         return [self.answer for _ in prompts]
 
 
+class Thread:
+    """Answers with the name of the thread it is called in."""
+
+    def __call__(self, prompts):
+        return [threading.current_thread().name for _ in prompts]
+
+
+def test_single_calls_stay_in_the_thread_of_their_task(spark):
+    df = spark.range(20).select("id", F.lit("x").alias("t"))
+    assert {r["response"] for r in infer(df, ["id"], F.col("t"), Thread, batch_size=4).collect()} == {"MainThread"}
+
+
 def test_infer_retries_and_keeps_keys(spark):
     df = spark.createDataFrame([(str(i), "x" * i) for i in range(1, 25)] + [("blank", " ")], "k string, t string")
     out = {r["k"]: r for r in infer(df.repartition(3), ["k"], F.col("t"), Flaky, batch_size=4,
