@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecity.llm.texts import (Backoff, batch, in_fold, range_hashes, row_key, stored,
-                                  word_chunks)
+from pulsecity.llm.texts import batch, in_fold, range_hashes, row_key, stored, word_chunks
 from pulsecity.sources.tables import load
 
 #: Bytes of context in the spelling model.
@@ -27,9 +26,11 @@ DISCOUNT, STRENGTH = 0.6, 1.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.7, 100.0
 TEXT_DISCOUNT, TEXT_STRENGTH = 0.9, 100.0
 CHAINS, BURN_IN, SWEEPS = 4, 3, 5
-#: A context has a restaurant of its own from this share of all customers on; customers of rarer
-#: ones sit with its parent.  So there are at most 1 / CONTEXT_SHARE restaurants a length.
+#: Every task holds the restaurants of contexts with this share of all customers: at most
+#: 1 / CONTEXT_SHARE a length.  Those of rarer contexts are dealt out over the tasks.
 CONTEXT_SHARE = 2.0**-19
+#: Dishes of rare contexts that a task seats at once.
+RARE_DISHES = 2**19
 #: Words that every task holds; the others are looked up by a join.
 COMMON_WORDS = 200_000
 
@@ -78,45 +79,129 @@ def _tables(customers: np.ndarray, mass: np.ndarray, discount: float,
     return tables
 
 
-def _chain(keys: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
-    """One Gibbs chain over all restaurants: the mean predictive probability of each dish.
+def _length(context: np.ndarray) -> np.ndarray:
+    return sum((context >= (1 << (8 * k))).astype(np.int64) for k in range(1, CONTEXT + 1))
 
-    ``keys`` are sorted, so that longer contexts come later.
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the wanted keys stand among sorted ones, and which of them do."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def _shorter(keys: np.ndarray) -> np.ndarray:
+    """The same dishes in their parents' restaurants; those without a context stay."""
+    context = keys >> 8
+    cut = 1 << (8 * np.maximum(_length(context) - 1, 0))
+    return (((context & (cut - 1)) + cut) << 8) | (keys & 255)
+
+
+def _parents(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each dish's place in its parent's restaurant, and whether that is among ``keys``."""
+    at, hit = _find(keys, _shorter(keys))
+    return at, hit & (keys >> 16 > 0)
+
+
+def _direct(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Customers that do not come from the restaurant of a longer context among ``keys``."""
+    parent, inside = _parents(keys)
+    direct = counts.astype(float)
+    np.subtract.at(direct, parent[inside], counts[inside])
+    return direct
+
+
+def _chain(keys: np.ndarray, direct: np.ndarray, outer: np.ndarray,
+           seed: int | list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """One Gibbs chain over restaurants: each dish's mean predictive probability and last tables.
+
+    ``keys`` are sorted, so that longer contexts come later.  ``outer`` is the probability that the
+    parent gives a dish where the parent is not among ``keys``.
     """
     rng = np.random.default_rng(seed)
-    context = keys >> 8
-    length = sum((context >= (1 << (8 * k))).astype(np.int64) for k in range(1, CONTEXT + 1))
-    cut = (1 << (8 * np.maximum(length - 1, 0))).astype(np.int64)
-    parent = np.searchsorted(keys, (((context & (cut - 1)) + cut) << 8) | (keys & 255))
-    parent[length == 0] = 0
-    _, room = np.unique(context, return_inverse=True)
+    parent, inside = _parents(keys)
+    length = _length(keys >> 8)
+    _, room = np.unique(keys >> 8, return_inverse=True)
     levels = [np.flatnonzero(length == k) for k in range(CONTEXT + 1)]
-    direct = counts.astype(float)
-    for at in levels[1:]:
-        np.subtract.at(direct, parent[at], counts[at])
-    tables, p = np.minimum(counts, 1).astype(float), np.full(len(keys), 1 / 256)
+    tables, p = np.ones(len(keys)), np.full(len(keys), 1 / 256)
     mean = np.zeros(len(keys))
     for sweep in range(BURN_IN + SWEEPS):
         customers = direct.copy()
-        for k in range(CONTEXT, -1, -1):
-            at = levels[k]
-            base = p[parent[at]] if k else np.full(len(at), 1 / 256)
+        for at in levels[::-1]:
+            base = np.where(inside[at], p[parent[at]], outer[at])
             open_ = np.bincount(room, weights=tables)[room[at]]
             tables[at] = _tables(customers[at], (STRENGTH + DISCOUNT * open_) * base, DISCOUNT, rng)
-            if k:
-                np.add.at(customers, parent[at], tables[at])
+            up = at[inside[at]]
+            np.add.at(customers, parent[up], tables[up])
         all_, open_ = (np.bincount(room, weights=x)[room] for x in (customers, tables))
-        for k, at in enumerate(levels):
-            base = p[parent[at]] if k else 1 / 256
+        for at in levels:
+            base = np.where(inside[at], p[parent[at]], outer[at])
             p[at] = (customers[at] - DISCOUNT * tables[at]
                      + (STRENGTH + DISCOUNT * open_[at]) * base) / (STRENGTH + all_[at])
         if sweep >= BURN_IN:
             mean += p / SWEEPS
-    return mean
+    return mean, tables
+
+
+def _sample_common(spark: SparkSession, keys: np.ndarray, direct: np.ndarray) -> np.ndarray:
+    """Mean probabilities of the dishes in common contexts, one task for each chain."""
+    def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for seed in frame["id"]:
+                p, _ = _chain(keys, direct, np.full(len(keys), 1 / 256), int(seed))
+                yield pd.DataFrame({"key": keys, "p": p})
+
+    return (spark.range(0, CHAINS, numPartitions=CHAINS).mapInPandas(sample, "key bigint, p double")
+            .groupBy("key").agg(F.avg("p").alias("p")).toPandas().sort_values("key")["p"].to_numpy())
+
 
+def _families(counts: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """``(key, n, part)`` of the dishes in rare contexts.
 
-def _learn_spelling(vocabulary: DataFrame) -> Backoff:
-    """The spelling of the words learnt from, each word counted once."""
+    What ends in a rare context is rare too, so rare restaurants form families that meet the common
+    ones only above their shortest context.  A family is small and stays in one part.
+    """
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("family", pa.int64())])
+        for b in batches:
+            key = b["key"].to_numpy()
+            context, family = key >> 8, np.zeros(len(key), dtype=np.int64)
+            length = _length(context)
+            for k in range(CONTEXT, 0, -1):
+                end = (context & ((1 << (8 * k)) - 1)) + (1 << (8 * k))
+                family = np.where((length >= k) & ~_find(common, end)[1], end, family)
+            rare = family > 0
+            yield batch(schema, key[rare], b["n"].to_numpy()[rare], family[rare])
+
+    return (counts.select("key", "n").mapInArrow(mark, "key bigint, n bigint, family bigint")
+            .select("key", "n", F.pmod(F.xxhash64("family"), F.lit(parts)).alias("part")))
+
+
+def _sample_rare(families: DataFrame, keys: np.ndarray, p: np.ndarray, chains: int) -> DataFrame:
+    """``(key, n, p, tables, top)`` of dishes in rare contexts, given those in common ones.
+
+    ``top`` is the dish in the common restaurant that the tables count for, or null.
+    """
+    def sample(part: pa.Table) -> pa.Table:
+        part = part.sort_by("key")
+        own, n = part["key"].to_numpy(), part["n"].to_numpy()
+        above = _shorter(own)
+        at, top = _find(keys, above)
+        outer, direct = np.where(top, p[at], 1 / 256), _direct(own, n)
+        runs = [_chain(own, direct, outer, [seed, int(own[0])]) for seed in range(chains)]
+        return pa.table({"key": own, "n": n, "p": sum(mean for mean, _ in runs) / chains,
+                         "tables": runs[0][1], "top": pa.array(above, mask=~top)})
+
+    return families.groupBy("part").applyInArrow(
+        sample, "key bigint, n bigint, p double, tables double, top bigint")
+
+
+def _learn_spelling(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The spelling of the words learnt from, each word counted once.
+
+    Gives the dishes in common contexts with their probabilities, and a table of those in rare ones.
+    """
     spark = vocabulary.sparkSession
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,28 +221,48 @@ def _learn_spelling(vocabulary: DataFrame) -> Backoff:
     kept = counts.join(rooms, "context", "left_semi").select("key", "n").toPandas()
     kept = kept.sort_values("key")
     keys, n = kept["key"].to_numpy(), kept["n"].to_numpy()
-    if not len(keys):
-        none = np.array([-1])
-        return Backoff(none, np.zeros(1), none, np.ones(1), 1 / 256)
-
-    def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for seed in frame["id"]:
-                yield pd.DataFrame({"key": keys, "p": _chain(keys, n, int(seed))})
-
-    means = (spark.range(0, CHAINS, numPartitions=CHAINS).mapInPandas(sample, "key bigint, p double")
-             .groupBy("key").agg(F.avg("p").alias("p")).toPandas().sort_values("key"))
-    p = means["p"].to_numpy()
-    # What a context leaves to bytes unseen there, over what its parent gives them.
-    context = keys >> 8
-    length = sum((context >= (1 << (8 * k))).astype(np.int64) for k in range(1, CONTEXT + 1))
-    cut = (1 << (8 * np.maximum(length - 1, 0))).astype(np.int64)
-    parent = np.searchsorted(keys, (((context & (cut - 1)) + cut) << 8) | (keys & 255))
-    base = np.where(length == 0, 1 / 256, p[np.minimum(parent, len(p) - 1)])
-    owner, room = np.unique(context, return_inverse=True)
-    seen, lower = np.bincount(room, weights=p), np.bincount(room, weights=base)
-    rest = np.where(lower < 1 - 1e-9, (1 - seen) / np.maximum(1 - lower, 1e-9), 0)
-    return Backoff(keys, p, owner, np.maximum(rest, 1e-12), 1 / 256)
+    rare = counts.count() - len(keys)
+    if not rare:
+        p = _sample_common(spark, keys, _direct(keys, n)) if len(keys) else np.zeros(0)
+        return keys, p, spark.createDataFrame([], "key bigint, p double")
+    # Customers of rare contexts first count one by one in the common ones, then by their tables.
+    families = _families(counts, np.unique(keys >> 8), -(-rare // RARE_DISHES))
+    direct = _direct(keys, n)
+    p = _sample_common(spark, keys, direct)
+    opened = (_sample_rare(families, keys, p, 1).where("top is not null").groupBy("top")
+              .agg(F.sum(F.col("tables") - F.col("n")).alias("more")).toPandas())
+    direct[np.searchsorted(keys, opened["top"].to_numpy())] += opened["more"].to_numpy()
+    p = _sample_common(spark, keys, direct)
+    return keys, p, stored(_sample_rare(families, keys, p, CHAINS).select("key", "p"), "rare")
+
+
+def _spell(vocabulary: DataFrame) -> DataFrame:
+    """``(word, n, texts, spelled)`` by hash: each learnt word with the logarithm of its spelling."""
+    keys, p, rare = _learn_spelling(vocabulary)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What common contexts give, and the dishes in rare ones."""
+        for b in batches:
+            word, levels = _spelling(b["word"])
+            dish = levels[-1][0]
+            for longer, _, exists in levels[-2::-1]:
+                dish = np.where(exists, longer, dish)
+            learnt = b["n"].to_numpy()[word] > 0
+            word, dish = word[learnt], dish[learnt]
+            at, hit = _find(keys, dish)
+            log = np.bincount(word[hit], weights=np.log(p[at[hit]]), minlength=b.num_rows)
+            cut = np.append(0, np.cumsum(np.bincount(word[~hit], minlength=b.num_rows)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_hashes(b["word"]).view(np.int64)), b["n"], b["texts"], pa.array(log),
+                 pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(dish[~hit]))],
+                names=["word", "n", "texts", "spelled", "rare"])
+
+    words = stored(vocabulary.mapInArrow(
+        spell, "word bigint, n bigint, texts bigint, spelled double, rare array<bigint>"), "spelled")
+    others = (words.select("word", F.explode("rare").alias("key")).join(rare, "key")
+              .select("word", F.lit(0).alias("n"), F.lit(0).alias("texts"), F.log("p").alias("spelled")))
+    return (words.drop("rare").unionByName(others).groupBy("word")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "texts", "spelled")]))
 
 
 def _vocabulary(rows: DataFrame) -> DataFrame:
@@ -202,7 +307,6 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
     vocabulary = stored(_vocabulary(rows), "words")
-    spelling = _learn_spelling(vocabulary)
     n, v, customers = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0),
                                      F.coalesce(F.sum("texts"), F.lit(0))).first()
 
@@ -211,15 +315,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id",
         schema = pa.schema([("word", pa.int64()), ("n", pa.int64()), ("texts", pa.int64()),
                             ("tables", pa.float64()), ("spelled", pa.float64())])
         for b in batches:
-            word, levels = _spelling(b["word"])
-            spelled = np.exp(np.bincount(word, weights=spelling.log(levels), minlength=b.num_rows))
-            times, hashes = b["texts"].to_numpy(), _hashes(b["word"])
-            rng = np.random.default_rng(int(hashes[0] % 2**32))
+            spelled, times = np.exp(b["spelled"].to_numpy()), b["texts"].to_numpy()
+            rng = np.random.default_rng(b["word"][0].as_py() % 2**32)
             mass = (WORD_STRENGTH + WORD_DISCOUNT * v) * spelled
             tables = sum(_tables(times, mass, WORD_DISCOUNT, rng) for _ in range(SWEEPS)) / SWEEPS
-            yield batch(schema, hashes.view(np.int64), b["n"], times, tables, spelled)
+            yield batch(schema, b["word"], b["n"], times, tables, spelled)
 
-    seated = stored(vocabulary.mapInArrow(
+    # In a fixed order, so that the draws do not depend on how rows arrived.
+    seated = stored(_spell(vocabulary).sortWithinPartitions("word").mapInArrow(
         seat, "word bigint, n bigint, texts bigint, tables double, spelled double"), "seating")
     tables, spelled = seated.where("n > 0").agg(
         F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("spelled"), F.lit(1.0))).first()

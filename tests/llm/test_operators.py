@@ -197,6 +197,22 @@ def test_model_beats_single_counts_on_held_out_texts(docs, rows, empty):
     assert wordmodel.score_texts(empty, F.lit(True)).isEmpty()
 
 
+def test_rare_spellings_do_not_fall_back_to_common_ones(spark, monkeypatch):
+    # Made-up words: an ending follows from the four letters before it, half of the texts have random ones.
+    rng = np.random.default_rng(3)
+    letters = lambda n: "".join(rng.choice([*"abcdefghijklmnop"], n))
+    stems = [(letters(4), letters(3)) for _ in range(30)]
+    texts = [(i, " ".join(letters(1) + "".join(stems[rng.integers(30)]) if i % 2 else letters(8) for _ in range(8)))
+             for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    scores = []
+    for share in (0, 2.0**-5):  # every context in all tasks, and only the most common ones
+        monkeypatch.setattr(wordmodel, "CONTEXT_SHARE", share)
+        scores.append(wordmodel.score_texts(docs, F.lit(True)).toPandas().set_index("doc_id").score.sort_index())
+    gap = [s[s.index % 2 == 1].mean() - s[s.index % 2 == 0].mean() for s in scores]
+    assert gap[1] == pytest.approx(gap[0], rel=0.1) and abs(scores[1] - scores[0]).mean() < 0.2
+
+
 def test_licence_rules_and_containment(spark, docs, empty):
     texts = ["Released under the MIT License.", "SPDX-License-Identifier: Apache-2.0",
              "cc-by-nc, cc by nc", "licensed under the GNU General Public License", "mit dem Haus", None]
