op6_decontamination: find leaks without shuffling the texts

Symptom: Every whole text was shuffled to meet a few thousand hits, 2.5 times the input.
Evidence: Over 0.51 GB the exchange of texts wrote 1,270 of 1,290 MB, while the hits took 18 MB.
Fix: A hit takes its words from the text while the text is at hand and is compared with the test window there; only row keys, ids and word counts are joined to the hits.
Effect: at 0.6 GB of input CPU 576 -> 489 s, shuffle 1.49 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 168 -> 69 MB; at 6 GB of input CPU 3768 -> 3205 s, shuffle 14.93 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 60 -> 63 s, peak JVM execution memory of a task 202 -> 84 MB; with hot keys, at 0.6 GB of input CPU 266 -> 276 s, shuffle 0.51 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 135 -> 69 MB.

@@ -50,37 +50,41 @@ def find_leaks(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_c
     grams = stored(_grams(items, width), "grams")
     sizes = [r["size"] for r in grams.select("size").distinct().collect()]  # at most ``width``
     keys = grams.select("hash").distinct()
-    if grams.count() <= BROADCAST_GRAMS:
-        keys = F.broadcast(keys)
+    small = grams.count() <= BROADCAST_GRAMS
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"),
-                       F.col(text_col).alias("text"))
-    split = rows.select("row", _words("text").alias("words"))
+                       _words(text_col).alias("words"))
+    out = rows.select("row", "id", F.size("words").cast("bigint").alias("n_words"))
+    split = rows.select("row", "words")
 
-    def windows(size: int) -> Column:
+    def hashes(size: int) -> Column:
         starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1))
-        return F.transform(starts, lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice("words", at, size)).alias("hash")))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, size)))
 
+    # Hashes get a column of their own, so the words stay in place, uncopied, until a window is found.
+    each = F.posexplode(F.coalesce("hashes", F.array().cast("array<bigint>"))).alias("at", "hash")
     seen = None
     for size in sizes:
-        part = (split.select("row", F.explode(windows(size)).alias("w")).select("row", "w.*")
-                .join(keys, "hash", "left_semi").withColumn("size", F.lit(size)))
+        windows = split.select("row", "words", hashes(size).alias("hashes"))
+        if small:
+            part = windows.select("row", "words", each).join(F.broadcast(keys), "hash", "left_semi")
+        else:
+            part = windows.select("row", each).join(keys, "hash", "left_semi").distinct().join(split, "row")
+        part = part.select("row", (F.col("at") + 1).alias("at"), F.lit(size).alias("size"), "hash",
+                           F.slice("words", F.col("at") + 1, size).alias("gram"))
         seen = part if seen is None else seen.union(part)
-    out = rows.withColumn("words", _words("text"))
     if seen is None:
-        return out.select("row", "id", F.size("words").cast("bigint").alias("n_words"),
-                          F.lit(0).cast("bigint").alias("n_hit"),
+        return out.select("row", "id", "n_words", F.lit(0).cast("bigint").alias("n_hit"),
                           F.array().cast("array<string>").alias("items"))
-    hits = (seen.join(grams, ["hash", "size"]).groupBy("row")
-            .agg(F.collect_set(F.struct("at", "size", "gram", "items")).alias("hits")))
-    true = F.filter("hits", lambda h: F.slice("words", h["at"], h["size"]) == h["gram"])
+    # Only ids and counts meet the hits; the texts stay where they are read.
+    hits = (seen.join(grams, ["hash", "size", "gram"]).groupBy("row")
+            .agg(F.collect_set(F.struct("at", "size", "items")).alias("hits")))
     inside = F.array_distinct(F.flatten(F.transform(
-        "true", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1))))
-    return (out.join(hits, "row", "left")
-            .withColumn("true", F.coalesce(true, F.array().cast(hits.schema["hits"].dataType)))
-            .select("row", "id", F.size("words").cast("bigint").alias("n_words"),
-                    F.size(inside).cast("bigint").alias("n_hit"),
-                    F.array_sort(F.array_distinct(F.flatten("true.items"))).alias("items")))
+        "hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1))))
+    found = hits.select("row", F.size(inside).cast("bigint").alias("n_hit"),
+                        F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"))
+    return (out.join(found, "row", "left")
+            .select("row", "id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def drop_leaks(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -158,7 +158,9 @@ def test_shards_are_even_and_keep_links(spark):
     assert sorted(r["count"] for r in got) == [11] * 6 + [12] * 2
 
 
-def test_leaks_are_found_whole(spark, docs, rows, empty):
+@pytest.mark.parametrize("most", [leaks.BROADCAST_GRAMS, 0])
+def test_leaks_are_found_whole(spark, docs, rows, empty, monkeypatch, most):
+    monkeypatch.setattr(leaks, "BROADCAST_GRAMS", most)
     items = [(1, " ".join(plain(rows[4][1])[5:30])), (2, "one"), (3, None), (4, ""), (2, "river STONE light")]
     tests = spark.createDataFrame(items, "item_id int, text string")
     windows = defaultdict(set)
@@ -182,6 +184,26 @@ def test_leaks_are_found_whole(spark, docs, rows, empty):
     assert leaks.find_leaks(docs, tests.where("false")).where("n_hit > 0").isEmpty()
 
 
+@pytest.mark.parametrize("most", [leaks.BROADCAST_GRAMS, 0])
+def test_leaks_of_null_and_repeated_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(leaks, "BROADCAST_GRAMS", most)
+    rows = [(1, "a river of light"), (1, "a river of light"), (1, "stone"), (None, "river OF river of"), (None, None),
+            (2, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    tests = spark.createDataFrame([("x", "river of"), ("y", "stone"), (None, "of light"), ("z", None)],
+                                  "item_id string, text string")
+    got = Counter((r["id"], r["n_words"], r["n_hit"], *r["items"]) for r in leaks.find_leaks(docs, tests).collect())
+    assert got == Counter([(1, 4, 3, "", "x"), (1, 4, 3, "", "x"), (1, 1, 1, "y"), (None, 4, 4, "x"), (None, 0, 0),
+                           (2, 0, 0), (3, 0, 0)])
+
+
+def test_texts_are_not_shuffled_to_find_leaks(spark, docs, capsys):
+    tests = spark.createDataFrame([(1, "the river walks")], "item_id int, text string")
+    leaks.find_leaks(docs, tests).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any(re.search(r"\b(text|words)#", columns) for columns in moved)
+
+
 def test_model_beats_single_counts_on_held_out_texts(docs, rows, empty):
     got = wordmodel.score_texts(docs, F.col("doc_id") % 5 != 0).toPandas().set_index("doc_id")
     tokens = {i: [*[w.translate(LOWER) for w in spaced(t)], ""] for i, t, *_ in rows}
