op12_phrase_mining: build stripes only for phrases of frequent triples

Symptom: Most CPU time went to phrases that were thrown away, as they are too rare.
Evidence: Over 0.51 GB, building stripes took 159 s and merging them 74 s of task time. In a third of a 0.10 GB sample, 214,000 of 252,000 phrases had three words or more, and about one in 43 of these was frequent.
Fix: Hashes of three words in a row whose pairs are frequent are counted first, as words and pairs were before; a longer phrase gets a stripe only if all its triples are frequent. This reads the texts once more. Phrases and scores stay the same.
Effect: at 0.6 GB of input CPU 1034 -> 610 s, shuffle 1.42 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 21180 -> 8381 s, shuffle 26.03 -> 19.84 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 18.18 GB, longest task 268 -> 102 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 337 -> 306 s, shuffle 0.36 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,9 +5,10 @@ single words.  Tasks build stripes from their texts, and stripes of one prefix a
 word.  The merged stripes hold all that scoring needs: how often a phrase and its parts occur, and
 how often its commonest extension does.
 
-A first pass counts hashes of words and word pairs.  Pairs below the least count cannot be part of a
-phrase, so the second pass leaves them out; a bitmap of fixed size tells them apart.  A pair that it
-lets through by chance is counted exactly like the others.
+A first pass counts hashes of words and word pairs, a second one those of three words in a row whose
+pairs are frequent.  What is below the least count cannot be part of a phrase, so no stripe is built
+for it; a bitmap of fixed size tells it apart.  What the bitmap lets through by chance is counted
+exactly like the others.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pulsecity.llm.texts import mix, stored, word_chunks
 from pulsecity.sources.tables import load
 
-#: Bits of the map of frequent words and pairs, and of the parts it is built in.
+#: Bits of the map of frequent words, pairs and triples, and of the parts it is built in.
 MAP_BITS, PART_BITS = 26, 20
 #: Buckets that stripes are merged in, and slices that the stripe of one prefix is cut into.
 BUCKETS, SLICES = 1024, 16
@@ -53,12 +54,21 @@ def _keys(words, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return word, mix(word * _STEP + np.append(words.hash[1:], words.hash[:1]))
 
 
+def _triples(words, pair: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where three words in a row are linked, and their keys."""
+    at = np.flatnonzero(linked[:-1] & linked[1:])
+    return at, mix(pair[at] * _STEP + words.hash[at + 2])
+
+
 def _seeds(b: pa.RecordBatch) -> np.ndarray:
     return b["seed"].to_numpy().view(np.uint64)
 
 
-def _frequent(texts: DataFrame, least: int) -> DataFrame:
-    """Keys of the words and pairs that occur at least ``least`` times in their group."""
+def _frequent(texts: DataFrame, least: int, pairs: np.ndarray | None = None) -> DataFrame:
+    """Keys of the words and pairs that occur at least ``least`` times in their group.
+
+    With a bitmap of frequent ``pairs``, keys of the triples that they form instead.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -69,8 +79,13 @@ def _frequent(texts: DataFrame, least: int) -> DataFrame:
         for b in batches:
             for words in word_chunks(b["text"], lower=True, between=BETWEEN):
                 word, pair = _keys(words, _seeds(b))
-                held += [word, pair[_followed(words)]]
-                size += len(held[-1]) + len(word)
+                linked = _followed(words)
+                if pairs is None:
+                    keys = [word, pair[linked]]
+                else:
+                    keys = [_triples(words, pair, linked & _has(pairs, pair))[1]]
+                held += keys
+                size += sum(map(len, keys))
                 if size > _HELD:
                     yield counted()
                     held, size = [], 0
@@ -105,6 +120,12 @@ def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1
 
 
+def _frequent_bits(texts: DataFrame, least: int, longest: int) -> np.ndarray:
+    """The bitmap of all words, pairs and, if phrases are that long, triples that are frequent."""
+    bits = _bitmap(_frequent(texts, least))
+    return bits | _bitmap(_frequent(texts, least, bits)) if longest > 2 else bits
+
+
 _PACKED = "bucket int, stripes binary"
 _STRIPE = "group string, prefix string, next array<string>, n array<bigint>"
 
@@ -149,10 +170,13 @@ def _stripes(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
                 key, pair = _keys(words, _seeds(b))
                 row = words.rows() + words.first
                 linked = _followed(words) & _has(bitmap, pair)
+                three, triple = _triples(words, pair, linked)
+                chained = np.zeros(len(linked), dtype=bool)
+                chained[three[_has(bitmap, triple)]] = True
                 at = np.flatnonzero(_has(bitmap, key))
                 for size in range(1, longest + 1):
                     if size > 1:  # begin with the phrases one word shorter that go on
-                        at = at[linked[at + size - 2]]
+                        at = at[linked[at] if size == 2 else chained[at + size - 3]]
                         key[at] = mix(key[at] * _STEP + words.hash[at + size - 1])
                     if not len(at):
                         break
@@ -217,7 +241,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     """
     group = F.coalesce(F.col(group_col).cast("string"), F.lit(no_group))
     texts = docs.select(F.col(text_col).alias("text"), group.alias("group")).withColumn("seed", F.xxhash64("group"))
-    bitmap = _bitmap(_frequent(texts, least))
+    bitmap = _frequent_bits(texts, least, longest)
     stripes = stored(_merged(_stripes(texts, bitmap, longest), least), "phrase_stripes")
 
     counts = (stripes.select("group", "prefix", F.explode(F.arrays_zip("next", "n")).alias("x"))

@@ -143,6 +143,18 @@ def test_phrases_are_those_of_a_plain_count(docs, rows, least, top):
     assert len(want) > 10 and sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_no_stripe_is_built_for_a_rare_phrase_of_frequent_pairs(spark):
+    rows = [("a b x",), ("y b c",)] * 5 + [("a b c",), (None,), ("",), ("a",)]
+    texts = spark.createDataFrame(rows, "text string").select(
+        "text", F.lit("en").alias("group"), F.lit(7).cast("bigint").alias("seed"))
+    bits = phrases._frequent_bits(texts, 5, 5)
+    built = set()
+    for row in phrases._stripes(texts, bits, 5).collect():
+        table = pa.ipc.open_stream(row["stripes"]).read_all()
+        built |= {*zip(table["prefix"].to_pylist(), table["next"].to_pylist())}
+    assert {("a", "b"), ("b", "c"), ("a b", "x"), ("y b", "c")} <= built and ("a b", "c") not in built
+
+
 def test_scores_of_a_huge_corpus_stay_exact(spark):
     a, n, l, r = 9_000_000_000_007, 90_000_000_000_000_011, 9_000_000_000_019, 9_100_000_000_000
     df = spark.createDataFrame([(a, n, l, r)], "a bigint, n bigint, l bigint, r bigint")
