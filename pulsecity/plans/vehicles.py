site_travel_times: find and shuffle the trips once

Symptom: The query shuffled several times what it reads, and read the largest shuffle twice.
Evidence: Over 0.05 GB, readings ordered by plate took 53 of the 100 MB written. Trip counts and medians each read them and looked for the trips anew, so 153 MB were read.
Fix: Trips are dealt out by pair of sites and whole second once, and counts and medians both read that. Each reading also carries one column less into the shuffle by plate.
Effect: at 1 GB of input CPU 612 -> 393 s, shuffle 1.34 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 285 -> 235 MB; at 6 GB of input CPU 2286 -> 1652 s, shuffle 8.58 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 501 -> 435 s, shuffle 1.29 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 319 -> 269 MB.

@@ -40,10 +40,10 @@ def site_trips(clean: DataFrame, site_codes: DataFrame, max_s: int = MAX_TRIP_S)
     seen = (clean.filter((F.col("placa") != PLATE_PLACEHOLDER) & F.col("codcet").isNotNull())
             .join(site_codes, "codcet").select("placa", F.unix_micros("datahora").alias("_t"), "site"))
     slot = F.floor(F.col("_t") / micros)
-    slots = (seen.withColumn("_own", slot).withColumn("_slot", F.explode(F.array(slot, slot + 1))))
+    slots = seen.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
     order = Window.partitionBy("placa", "_slot").orderBy("_t", "site")
     return (slots.withColumn("_from", F.lag("site").over(order)).withColumn("_before", F.lag("_t").over(order))
-            .filter((F.col("_own") == F.col("_slot")) & (F.col("_from") != F.col("site"))
+            .filter((slot == F.col("_slot")) & (F.col("_from") != F.col("site"))
                     & (F.col("_t") - F.col("_before") <= micros))
             .select(F.col("_from").alias("origem"), F.col("site").alias("destino"),
                     ((F.col("_t") - F.col("_before")) / 1e6).alias("seconds")))
@@ -56,7 +56,10 @@ def site_travel_times(trips: DataFrame) -> DataFrame:
     trips are then sorted, so no task sorts all trips of a busy pair.
     """
     pair = ["origem", "destino"]
-    binned = trips.withColumn("_bin", F.floor("seconds"))
+    second = F.floor("seconds")
+    # The counts and the join need the same rows, so the trips are found and shuffled once for both.  Without the
+    # filter Spark adds it for the join alone, and the two no longer share their input.
+    binned = trips.filter(second.isNotNull()).repartition(*pair, second).withColumn("_bin", second)
     counts = binned.groupBy(*pair, "_bin").agg(F.count(F.lit(1)).alias("_n"))
     whole = Window.partitionBy(*pair)
     upto = whole.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -61,6 +61,16 @@ def test_trips_at_slot_edges_ties_and_repeats(spark):
     assert [(r.origem, r.destino, r.viagens, r.mediana_s) for r in got] == [("A", "B", 2, 5.125)]
 
 
+def test_trips_are_found_once_for_counts_and_medians(spark):
+    rows = [(f"AAA{i % 9}A11", dt.datetime(2024, 1, 1, 8, i), "ab"[i % 2]) for i in range(60)]
+    clean = spark.createDataFrame(rows, "placa string, datahora timestamp, codcet string")
+    sites = spark.createDataFrame([("a", "A"), ("b", "B")], "codcet string, site string")
+    out = V.site_travel_times(V.site_trips(clean, sites))
+    assert sum(r.viagens for r in out.collect()) == 51
+    final, _, _ = out._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")
+    assert final.count("Window [lag(") == 1
+
+
 def test_all_readings_keep_every_reading_once(spark, sf001):
     out = V.run_all_readings(spark, sf001)
     rows = {(r.rede, r.sited): r["count"]
